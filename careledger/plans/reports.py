@@ -605,3 +605,34 @@ SELECT id, corporation_id, fiscal_year,
        CASE WHEN coalesce(total_assets, 0) = 0 THEN '-' ELSE '¥' || format('{:,}', total_assets) END AS total_assets_label
 FROM corporation_financials
 """
+
+
+# ---------------------------------------------------------------- sketches for dashboards
+
+def approx_distinct_corporations(spark: SparkSession, root: str, lg_config_k: int = 12) -> DataFrame:
+    """Approximate distinct operating corporations per facility prefecture.
+
+    Built on mergeable HyperLogLog sketches (``hll_sketch_agg``): partial
+    sketches combine across partitions, and can be stored per day or per
+    load and unioned later without rescanning facilities.  With
+    ``lg_config_k = 12`` the relative error is about 1.6%, and small
+    counts are kept exactly in the sketch's list mode.
+    """
+    fac = Tables(spark, root).facilities.select("prefecture", "corporation_id")
+    g = fac.groupBy("prefecture").agg(
+        F.hll_sketch_agg(F.col("corporation_id"), lg_config_k).alias("sketch"))
+    return g.select("prefecture", F.hll_sketch_estimate("sketch").cast("long").alias("corporations"))
+
+
+def approx_capacity_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile capacity per service type.
+
+    ``percentile_approx`` keeps a bounded summary per group (rank error at
+    most 1/``accuracy`` of the group size), so no group is ever sorted.
+    """
+    fac = (Tables(spark, root).facilities
+           .where(F.col("service_type").isNotNull() & F.col("capacity").isNotNull()))
+    q = F.percentile_approx("capacity", [0.5, 0.9, 0.99], accuracy)
+    g = fac.groupBy("service_type").agg(q.alias("q"))
+    return g.select("service_type", F.col("q")[0].cast("int").alias("p50"),
+                    F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99"))

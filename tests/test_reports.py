@@ -34,3 +34,28 @@ CASES = [
 def test_report_matches_sql(spark, request, which, job, sql, ordered):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql, ordered=ordered)
+
+
+def test_approx_distinct_corporations(spark, sf_mid):
+    got = {x.prefecture: x.corporations for x in r.approx_distinct_corporations(spark, sf_mid).collect()}
+    exact = dict(duck(sf_mid).sql("SELECT prefecture, count(DISTINCT corporation_id) FROM facilities "
+                                  "GROUP BY prefecture").fetchall())
+    assert got.keys() == exact.keys()
+    good = sum(1 for k, n in exact.items()
+               if (got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n))
+    assert good >= 0.95 * len(exact)
+
+
+def test_approx_capacity_quantiles(spark, odd_dir):
+    import math
+    exact = dict(duck(odd_dir).sql("SELECT service_type, list(capacity ORDER BY capacity) FROM facilities "
+                                   "WHERE service_type IS NOT NULL AND capacity IS NOT NULL GROUP BY 1").fetchall())
+    got = r.approx_capacity_quantiles(spark, odd_dir).collect()
+    assert {x.service_type for x in got} == set(exact)
+    for x in got:
+        vals = exact[x.service_type]
+        n = len(vals)
+        for q, v in ((0.5, x.p50), (0.9, x.p90), (0.99, x.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, y in enumerate(vals) if y == v]
+            assert any(abs(k - target) <= 0.01 * n + 1e-9 for k in ranks), (x.service_type, q)
