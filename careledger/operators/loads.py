@@ -79,6 +79,13 @@ def with_reject_reason(df: DataFrame, source: str, corporations: DataFrame | Non
     raise ValueError(f"unknown raw table {source!r}")
 
 
+def rejects_of(tagged: DataFrame, source: str) -> DataFrame:
+    """The rejected rows of a tagged table in the rejects layout."""
+    return tagged.where(F.col("_reason").isNotNull()).select(
+        F.lit(source).alias("source_table"), "source_file", "row_no",
+        F.col("_reason").alias("reason"))
+
+
 def split_rejects(df: DataFrame, source: str, corporations: DataFrame | None = None):
     """(accepted rows, rejects) of one raw table; rejects carry a reason."""
     tagged = with_reject_reason(df, source, corporations)
@@ -91,17 +98,27 @@ def split_rejects(df: DataFrame, source: str, corporations: DataFrame | None = N
 
 # ---------------------------------------------------------------- corporations
 
-def clean_corporation_rows(accepted: DataFrame, as_of) -> DataFrame:
-    """Accepted master rows reduced to the last row per corporation id."""
-    rows = accepted.select(
+def clean_corporation_cells(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Master rows with cleaned and parsed cells (one row per input row)."""
+    return rows.select(
         strip_ws("corporation_id").alias("corporation_id"),
-        "source_file", "row_no",
+        "source_file", "row_no", *keep,
         raw_or_null("name").alias("name"), raw_or_null("type").alias("type"),
         strip_hyphens(raw_or_null("postal_code")).alias("postal_code"),
         raw_or_null("prefecture").alias("prefecture"), raw_or_null("city").alias("city"),
         raw_or_null("address").alias("address"),
         parse_date("established_date").alias("established_date"))
-    last = _last(rows, "corporation_id", [F.col("source_file"), F.col("row_no")])
+
+
+def clean_corporation_rows(accepted: DataFrame, as_of) -> DataFrame:
+    """Accepted master rows reduced to the last row per corporation id."""
+    return latest_corporations(clean_corporation_cells(accepted), as_of)
+
+
+def latest_corporations(cells: DataFrame, as_of) -> DataFrame:
+    """Cleaned master rows reduced to the last row per corporation id."""
+    last = _last(cells.select("corporation_id", "source_file", "row_no", *CORPORATION_COLUMNS[1:-1]),
+                 "corporation_id", [F.col("source_file"), F.col("row_no")])
     return last.select(*CORPORATION_COLUMNS[:-1], _ts(as_of).alias("updated_at"))
 
 
@@ -117,16 +134,27 @@ def upsert_by_key(stored: DataFrame, batch: DataFrame, key: str | list[str]) ->
 _AMOUNTS = ("revenue", "ordinary_profit", "net_assets", "total_assets")
 
 
-def clean_financial_rows(accepted: DataFrame) -> DataFrame:
-    """Accepted financial rows parsed, reduced to the last row per key."""
-    rows = accepted.select(
+def clean_financial_cells(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Financial rows with parsed cells (one row per input row)."""
+    return rows.select(
         strip_ws("corporation_id").alias("corporation_id"),
         clean_cell("fiscal_year").try_cast("int").alias("fiscal_year"),
-        "source_file", "row_no",
+        "source_file", "row_no", *keep,
         *[parse_amount(c).alias(c) for c in _AMOUNTS],
         parse_amount("employees", "int").alias("employees"),
         raw_or_null("report_url").alias("report_url"))
-    return _last(rows, ["corporation_id", "fiscal_year"], [F.col("source_file"), F.col("row_no")])
+
+
+def clean_financial_rows(accepted: DataFrame) -> DataFrame:
+    """Accepted financial rows parsed, reduced to the last row per key."""
+    return latest_financials(clean_financial_cells(accepted))
+
+
+def latest_financials(cells: DataFrame) -> DataFrame:
+    """Parsed financial rows reduced to the last row per (corporation, year)."""
+    cols = ["corporation_id", "fiscal_year", "source_file", "row_no", *_AMOUNTS, "employees", "report_url"]
+    return _last(cells.select(*cols), ["corporation_id", "fiscal_year"],
+                 [F.col("source_file"), F.col("row_no")])
 
 
 def merge_financials(stored: DataFrame, batch: DataFrame, as_of) -> DataFrame:
@@ -160,12 +188,12 @@ def merge_financials(stored: DataFrame, batch: DataFrame, as_of) -> DataFrame:
 
 # ---------------------------------------------------------------- facilities
 
-def clean_facility_csv_rows(accepted: DataFrame, as_of) -> DataFrame:
-    """Older facility files: cleaned cells, first row per site within a file."""
+def clean_facility_csv_cells(rows: DataFrame, as_of, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Older facility files: cleaned cells (one row per input row)."""
     cell = clean_cell
     cid = blank_to_null("corporation_id")
-    rows = accepted.select(
-        cell("facility_id").alias("facility_id"), "source_file", "row_no",
+    return rows.select(
+        cell("facility_id").alias("facility_id"), "source_file", "row_no", *keep,
         cid.alias("corporation_id"),
         F.when(cell("facility_name") != "", cell("facility_name")).otherwise(cell("name")).alias("name"),
         F.when(cell("service_type") == "", F.lit(DEFAULT_SERVICE_TYPE))
@@ -178,7 +206,17 @@ def clean_facility_csv_rows(accepted: DataFrame, as_of) -> DataFrame:
         cell("address").alias("address"), cell("management_type").alias("management_type"),
         F.when(cid.isNull(), F.lit("unmatched")).otherwise(F.lit("matched")).alias("match_status"),
         _ts(as_of).alias("updated_at"))
-    return _first(rows, ["source_file", "facility_id"], [F.col("row_no")])
+
+
+def clean_facility_csv_rows(accepted: DataFrame, as_of) -> DataFrame:
+    """Older facility files: cleaned cells, first row per site within a file."""
+    return first_in_file(clean_facility_csv_cells(accepted, as_of))
+
+
+def first_in_file(cells: DataFrame) -> DataFrame:
+    """Cleaned facility rows reduced to the first row per site within each file."""
+    cols = ["facility_id", "source_file", "row_no", *FACILITY_COLUMNS[1:]]
+    return _first(cells.select(*cols), ["source_file", "facility_id"], [F.col("row_no")])
 
 
 def latest_per_facility(rows: DataFrame, first_in_file: bool) -> DataFrame:
@@ -187,7 +225,7 @@ def latest_per_facility(rows: DataFrame, first_in_file: bool) -> DataFrame:
     return _last(rows, "facility_id", [F.col("source_file"), row_order])
 
 
-def clean_registry_rows(accepted: DataFrame, as_of) -> DataFrame:
+def clean_registry_rows(accepted: DataFrame, as_of, keep: tuple[str, ...] = ()) -> DataFrame:
     """Registry release rows mapped onto the facility columns.
 
     The registry carries no opening date, detail, postal code or management
@@ -195,7 +233,7 @@ def clean_registry_rows(accepted: DataFrame, as_of) -> DataFrame:
     """
     cid = blank_to_null("corporation_id")
     return accepted.select(
-        clean_cell("facility_id").alias("facility_id"), "source_file", "row_no",
+        clean_cell("facility_id").alias("facility_id"), "source_file", "row_no", *keep,
         cid.alias("corporation_id"), clean_cell("facility_name").alias("name"),
         clean_cell("service_type").alias("service_type"),
         F.lit("").alias("service_detail"), parse_capacity("capacity").alias("capacity"),

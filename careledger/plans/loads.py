@@ -70,6 +70,20 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("records"))
 
 
+def _staged(spark: SparkSession, df: DataFrame, out: str, name: str):
+    """Write the tagged and cleaned raw rows once; later steps read the copy.
+
+    The raw scan and its per-cell parsing then run once per load instead of
+    once per output table, and the written stage cuts the lineage, so a lost
+    executor costs a re-read of the stage, not a re-parse of the files.
+    Returns (accepted rows, rejects).
+    """
+    path = f"{out}/stage_{name}.parquet"
+    write_table(df, path)
+    stage = _read(spark, path)
+    return stage.where(F.col("_reason").isNull()).drop("_reason"), ops.rejects_of(stage, name)
+
+
 # ---------------------------------------------------------------- corporation master files
 
 def corporation_master_load(spark: SparkSession, root: str, as_of=None,
@@ -85,9 +99,11 @@ def corporation_master_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "corporation_master_load")
     t = Tables(spark, root)
-    accepted, rejects = ops.split_rejects(t.corporation_rows, "corporation_rows")
+    tagged = ops.with_reject_reason(t.corporation_rows, "corporation_rows")
+    accepted, rejects = _staged(spark, ops.clean_corporation_cells(tagged, keep=("_reason",)),
+                                out, "corporation_rows")
     write_table(rejects, f"{out}/rejects.parquet")
-    batch = ops.clean_corporation_rows(accepted, as_of)
+    batch = ops.latest_corporations(accepted, as_of)
     merged = ops.upsert_by_key(t.corporations, batch, "corporation_id")
     write_table(merged, f"{out}/corporations.parquet", sort_within=["corporation_id"])
     _write_logs(t, out, "corporation_master_load", _count(accepted), as_of)
@@ -111,13 +127,15 @@ def insert_corporations(spark: SparkSession, root: str, as_of=None,
     stored = t.corporations
     flagged = batch.join(stored.select("corporation_id", F.lit(True).alias("_stored")),
                          "corporation_id", "left")
-    inserted = flagged.where(F.col("_stored").isNull()).drop("_stored")
+    outcome = flagged.withColumn("outcome", F.when(F.col("_stored"), F.lit("refused"))
+                                 .otherwise(F.lit("inserted"))).drop("_stored")
+    # the outcome (with the parsed rows) is written once and feeds the insert
+    write_table(outcome, f"{out}/outcome.parquet")
+    decided = _read(spark, f"{out}/outcome.parquet")
+    inserted = decided.where(F.col("outcome") == "inserted")
     write_table(stored.unionByName(inserted.select(*stored.columns)),
                 f"{out}/corporations.parquet", sort_within=["corporation_id"])
-    outcome = flagged.select("corporation_id", F.when(F.col("_stored"), F.lit("refused"))
-                             .otherwise(F.lit("inserted")).alias("outcome"))
-    write_table(outcome, f"{out}/outcome.parquet")
-    return _read(spark, f"{out}/outcome.parquet")
+    return decided.select("corporation_id", "outcome")
 
 
 # ---------------------------------------------------------------- financial files
@@ -135,9 +153,11 @@ def financials_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "financials_load")
     t = Tables(spark, root)
-    accepted, rejects = ops.split_rejects(t.financial_rows, "financial_rows", t.corporations)
+    tagged = ops.with_reject_reason(t.financial_rows, "financial_rows", t.corporations)
+    accepted, rejects = _staged(spark, ops.clean_financial_cells(tagged, keep=("_reason",)),
+                                out, "financial_rows")
     write_table(rejects, f"{out}/rejects.parquet")
-    batch = ops.clean_financial_rows(accepted)
+    batch = ops.latest_financials(accepted)
     merged = ops.merge_financials(t.corporation_financials, batch, as_of)
     # range partitioning keeps each year in few files without one task per year
     write_table(merged.repartitionByRange("fiscal_year", "corporation_id"),
@@ -164,9 +184,11 @@ def facility_csv_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "facility_csv_load")
     t = Tables(spark, root)
-    accepted, rejects = ops.split_rejects(t.facility_csv_rows, "facility_csv_rows")
+    tagged = ops.with_reject_reason(t.facility_csv_rows, "facility_csv_rows")
+    accepted, rejects = _staged(spark, ops.clean_facility_csv_cells(tagged, as_of, keep=("_reason",)),
+                                out, "facility_csv_rows")
     write_table(rejects, f"{out}/rejects.parquet")
-    kept = ops.clean_facility_csv_rows(accepted, as_of)
+    kept = ops.first_in_file(accepted)
     stubs = ops.stub_corporations(kept, t.corporations, as_of, name_col=None)
     write_table(t.corporations.unionByName(stubs), f"{out}/corporations.parquet",
                 sort_within=["corporation_id"])
@@ -204,8 +226,14 @@ def registry_release_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "registry_release_load")
     t = Tables(spark, root)
-    batch, stubs, rejects, accepted = registry_release_batch(t.registry_rows, t.corporations, as_of)
+    tagged = ops.with_reject_reason(t.registry_rows, "registry_rows")
+    cleaned, rejects = _staged(spark, ops.clean_registry_rows(tagged, as_of, keep=("_reason",)),
+                               out, "registry_rows")
     write_table(rejects, f"{out}/rejects.parquet")
+    stubs = ops.stub_corporations(cleaned, t.corporations, as_of, name_col="_corporation_name")
+    batch = ops.latest_per_facility(cleaned.drop("_corporation_name"), first_in_file=False) \
+        .select(*ops.FACILITY_COLUMNS)
+    accepted = cleaned
     write_table(t.corporations.unionByName(stubs), f"{out}/corporations.parquet",
                 sort_within=["corporation_id"])
     merged = ops.upsert_by_key(t.facilities, batch, "facility_id")
