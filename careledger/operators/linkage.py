@@ -30,7 +30,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,14 +39,19 @@ from careledger.functions.cleansing import clean_facility_name
 _EPS = 1e-9
 
 
-@F.pandas_udf(T.DoubleType())
-def ratcliff_obershelp(a: pd.Series, b: pd.Series) -> pd.Series:
-    """``difflib.SequenceMatcher(None, a, b).ratio()`` per row."""
+def _ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     from difflib import SequenceMatcher
 
     return pd.Series([SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
 
 
+#: ``difflib.SequenceMatcher(None, a, b).ratio()`` per row, in Arrow batches.
+#: Declared non-deterministic only so that Spark evaluates it once per row:
+#: otherwise a filter on the score is pushed below the projection and the
+#: scorer runs twice.
+ratcliff_obershelp = F.pandas_udf(_ratio, T.DoubleType()).asNondeterministic()
+
+
 def facility_candidates(facilities: DataFrame) -> DataFrame:
     """Unmatched facilities with a prefecture and a non-empty cleaned name."""
     return (facilities
@@ -74,19 +79,28 @@ def _min_overlap(length: Column, t: float) -> Column:
     return F.ceil(length * F.lit(t / (2.0 - t)) - F.lit(_EPS))
 
 
-def _prefix_tokens(df: DataFrame, id_col: str, text_col: str, t: float,
-                   rank: DataFrame) -> DataFrame:
-    """(prefecture, token, id) for the first tokens of each name, rarest first."""
-    chars = df.select(id_col, "prefecture", F.posexplode(_chars(F.col(text_col))).alias("pos", "ch"),
-                      F.char_length(text_col).alias("len"))
-    occ = F.row_number().over(Window.partitionBy(id_col, "ch").orderBy("pos"))
-    tok = chars.withColumn("occ", occ).join(F.broadcast(rank), "ch", "left")
-    keep = (F.col("len") - F.greatest(_min_overlap(F.col("len"), t), F.lit(1)) + 1) if t > 0 \
-        else F.col("len")
-    order = Window.partitionBy(id_col).orderBy(F.coalesce("freq", F.lit(0)), "ch", "occ")
-    return (tok.withColumn("_n", F.row_number().over(order))
-            .where(F.col("_n") <= keep)
-            .select("prefecture", "ch", "occ", id_col))
+def _tokens(df: DataFrame, id_col: str, text_col: str, rank: DataFrame, t: float) -> DataFrame:
+    """(prefecture, ch, occ, id, text) for the prefix tokens of each name.
+
+    A token is a character with its occurrence number in the name (the
+    second 'a' is ('a', 2)), so token overlap is multiset overlap.  Tokens
+    are ordered rarest first by the global character count; a name's tokens
+    are gathered per name (bounded by its length) to cut the prefix.
+    """
+    chars = _chars(F.col(text_col))
+    toks = F.transform(chars, lambda c, i: F.struct(
+        c.alias("ch"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).alias("occ")))
+    exploded = (df.select(id_col, "prefecture", text_col, F.explode(toks).alias("t"))
+                .select(id_col, "prefecture", text_col, "t.ch", "t.occ")
+                .join(F.broadcast(rank), "ch", "left"))
+    per_name = exploded.groupBy(id_col, "prefecture", text_col).agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"),
+                                             "ch", "occ"))).alias("toks"))
+    n = F.size("toks")
+    keep = (n - F.greatest(_min_overlap(n, t), F.lit(1)) + 1) if t > 0 else n
+    return (per_name.select(id_col, "prefecture", text_col,
+                            F.explode(F.slice("toks", 1, keep)).alias("t"))
+            .select("prefecture", "t.ch", "t.occ", id_col, text_col))
 
 
 def character_rank(*names: Column, frames: list[DataFrame]) -> DataFrame:
@@ -113,18 +127,19 @@ def scored_pairs(facilities: DataFrame, corporations: DataFrame, threshold: floa
     t = float(threshold)
     fac = facility_candidates(facilities)
     corp = corporation_names(corporations)
-    rank = character_rank(F.col("fname"), F.col("cname"), frames=[fac, corp])
     if t > 0:
-        ft = _prefix_tokens(fac, "facility_id", "fname", t, rank)
-        ct = _prefix_tokens(corp, "corporation_id", "cname", t, rank)
+        rank = character_rank(F.col("fname"), F.col("cname"), frames=[fac, corp])
+        ft = _tokens(fac, "facility_id", "fname", rank, t)
+        ct = _tokens(corp, "corporation_id", "cname", rank, t)
         keys = ["prefecture", "ch", "occ"]
     else:
-        ft = fac.select("facility_id", "prefecture", F.explode(F.array_distinct(_chars("fname"))).alias("ch"))
-        ct = corp.select("corporation_id", "prefecture", F.explode(F.array_distinct(_chars("cname"))).alias("ch"))
+        ft = fac.select("facility_id", "prefecture", "fname",
+                        F.explode(F.array_distinct(_chars(F.col("fname")))).alias("ch"))
+        ct = corp.select("corporation_id", "prefecture", "cname",
+                         F.explode(F.array_distinct(_chars(F.col("cname")))).alias("ch"))
         keys = ["prefecture", "ch"]
-    pairs = ft.join(ct, keys, "inner").select("facility_id", "corporation_id").distinct()
-    pairs = (pairs.join(fac.select("facility_id", "fname"), "facility_id")
-             .join(corp.select("corporation_id", "cname"), "corporation_id"))
+    pairs = (ft.join(ct, keys, "inner").select("facility_id", "corporation_id", "fname", "cname")
+             .dropDuplicates(["facility_id", "corporation_id"]))
     la, lb = F.char_length("fname"), F.char_length("cname")
     if t > 0:
         bound = F.floor((la + lb) * F.lit(1.0 - t) + F.lit(_EPS)).cast("int")
