@@ -64,3 +64,48 @@ def test_archive_reader_keeps_csv_members(spark, scratch_dir):
         ("release_202603_11/providers_11_00.csv", 2, "0100000002", "さくら", ""),
     ]
     assert rows[0].area_code is None
+
+
+def _land_log(spark, root, folder, parts=4):
+    """Land the log as ``parts`` files in arrival order, as a shipper would."""
+    log = read_table(spark, root, "request_log")
+    lo, hi = log.agg(F.min("received_at"), F.max("received_at")).first()
+    step = (hi - lo) / parts
+    for i in range(parts):
+        a, b = lo + step * i, (lo + step * (i + 1) if i < parts - 1 else hi + dt.timedelta(seconds=1))
+        log.where((F.col("received_at") >= F.lit(a)) & (F.col("received_at") < F.lit(b))) \
+            .coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_request_events_stream_equals_batch_and_restarts(spark, sf_small, scratch_dir):
+    from careledger.plans.operations import request_events
+    from careledger.streaming.requests import committed_events, request_events_stream
+    landing = os.path.join(scratch_dir, "log")
+    _land_log(spark, sf_small, landing)
+    out, ck = os.path.join(scratch_dir, "ev"), os.path.join(scratch_dir, "ck")
+    request_events_stream(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+    # a restart with nothing new adds nothing
+    request_events_stream(spark, landing, out, ck).awaitTermination()
+    got = committed_events(spark, out)
+    assert _rows(got.select(*request_events(spark, sf_small).columns)) == _rows(request_events(spark, sf_small))
+    from careledger.operators import requests as req
+    log = read_table(spark, sf_small, "request_log").dropDuplicates(["instance", "line"])
+    want_bad = req.quarantine(req.parse_lines(log))
+    assert _rows(committed_events(spark, out, "quarantine")) == _rows(want_bad)
+
+
+def test_windowed_metric_stream_equals_batch_on_closed_windows(spark, sf_small, scratch_dir):
+    from careledger.plans.operations import request_events, request_rate
+    from careledger.streaming.requests import windowed_metric_stream
+    landing = os.path.join(scratch_dir, "log")
+    _land_log(spark, sf_small, landing, parts=6)
+    out = os.path.join(scratch_dir, "rate")
+    windowed_metric_stream(spark, landing, out, os.path.join(scratch_dir, "ck"),
+                           max_files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() > 0
+    newest = request_events(spark, sf_small).agg(F.max("ts")).first()[0]
+    closed = newest - dt.timedelta(hours=2)
+    want = request_rate(spark, sf_small).where(F.col("window_end") <= F.lit(closed))
+    got_closed = got.where(F.col("window_end") <= F.lit(closed))
+    assert _rows(got_closed.select(*want.columns)) == _rows(want)
