@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 #: White space stripped from both ends of a cell: the Unicode White_Space
 #: characters plus the ASCII separators U+001C-U+001F, which is what
 #: Python's ``str.strip()`` removes (tabs and U+3000 included).
-_WS = (r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 #: Full-width digits and their ASCII counterparts.
 _FULL_DIGITS = "０１２３４５６７８９"
@@ -41,7 +42,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove white space (Unicode included) at both ends; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), f"^{_WS}+|{_WS}+$", "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def clean_cell(c: str | Column) -> Column:

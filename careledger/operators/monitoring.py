@@ -149,13 +149,12 @@ def sustained_alerts(conditions: DataFrame) -> DataFrame:
                     F.when(F.col("e") < F.col("last_tick"), F.col("e") + step).alias("resolved_at")))
 
 
-def firing_alert_count(conditions: DataFrame, episodes: DataFrame) -> DataFrame:
+def firing_alert_count(ticks: DataFrame, episodes: DataFrame) -> DataFrame:
     """Alerts firing at each tick: fired at or before it, not yet resolved.
 
     Each episode adds +1 at its firing tick and -1 at its resolution tick;
     a running sum over the tick grid gives the count.
     """
-    ticks = conditions.select("tick").distinct()
     deltas = (episodes.select(F.col("fired_at").alias("tick"), F.lit(1).alias("d"))
               .unionByName(episodes.where(F.col("resolved_at").isNotNull())
                            .select(F.col("resolved_at").alias("tick"), F.lit(-1).alias("d")))

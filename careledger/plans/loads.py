@@ -22,7 +22,7 @@ from careledger.functions.cleansing import (clean_cell, is_blank, prefecture_dec
                                             strip_hyphens)
 from careledger.operators import loads as ops
 from careledger.session import run_dir
-from careledger.sources.tables import STORED_TABLES, SCHEMAS, Tables, as_utc, write_table
+from careledger.sources.tables import STORED_TABLES, SCHEMAS, Tables, as_utc, spread, write_table
 
 
 def _now() -> dt.datetime:
@@ -99,7 +99,7 @@ def corporation_master_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "corporation_master_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(t.corporation_rows, "corporation_rows")
+    tagged = ops.with_reject_reason(spread(t.corporation_rows), "corporation_rows")
     accepted, rejects = _staged(spark, ops.clean_corporation_cells(tagged, keep=("_reason",)),
                                 out, "corporation_rows")
     write_table(rejects, f"{out}/rejects.parquet")
@@ -153,7 +153,7 @@ def financials_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "financials_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(t.financial_rows, "financial_rows", t.corporations)
+    tagged = ops.with_reject_reason(spread(t.financial_rows), "financial_rows", t.corporations)
     accepted, rejects = _staged(spark, ops.clean_financial_cells(tagged, keep=("_reason",)),
                                 out, "financial_rows")
     write_table(rejects, f"{out}/rejects.parquet")
@@ -184,7 +184,7 @@ def facility_csv_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "facility_csv_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(t.facility_csv_rows, "facility_csv_rows")
+    tagged = ops.with_reject_reason(spread(t.facility_csv_rows), "facility_csv_rows")
     accepted, rejects = _staged(spark, ops.clean_facility_csv_cells(tagged, as_of, keep=("_reason",)),
                                 out, "facility_csv_rows")
     write_table(rejects, f"{out}/rejects.parquet")
@@ -226,7 +226,7 @@ def registry_release_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "registry_release_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(t.registry_rows, "registry_rows")
+    tagged = ops.with_reject_reason(spread(t.registry_rows), "registry_rows")
     cleaned, rejects = _staged(spark, ops.clean_registry_rows(tagged, as_of, keep=("_reason",)),
                                out, "registry_rows")
     write_table(rejects, f"{out}/rejects.parquet")
@@ -315,7 +315,7 @@ def release_changes(spark: SparkSession, root: str) -> DataFrame:
     broadcast) and each release is full-outer-joined with the one before
     it on (release number, facility id).
     """
-    rows = Tables(spark, root).registry_rows
+    rows = spread(Tables(spark, root).registry_rows)
     accepted, _ = ops.split_rejects(rows, "registry_rows")
     cleaned = (ops.clean_registry_rows(accepted, dt.datetime(1970, 1, 1))
                .withColumn("release", F.regexp_extract("source_file", r"^release_(\d{6})", 1)))

@@ -85,8 +85,11 @@ def sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def firing_alert_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of alerts firing at each 30-second evaluation tick."""
-    cond = _conditions(spark, root)
-    return mon.firing_alert_count(cond, mon.sustained_alerts(cond))
+    t = Tables(spark, root)
+    events = _events(spark, root)
+    ticks = mon.tick_grid(t.metric_samples, events)
+    episodes = mon.sustained_alerts(mon.alert_conditions(t.metric_samples, events))
+    return mon.firing_alert_count(ticks, episodes)
 
 
 def key_usage(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -136,3 +136,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core before CPU-heavy row parsing.
+
+    Parsing raw text cells costs far more than moving them.  A scan of few
+    large files yields fewer partitions than the cluster has cores, and the
+    parse would then run on a few cores; in that case the rows are
+    redistributed round-robin first.  Scans of many files pass through
+    unchanged, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
