@@ -82,17 +82,8 @@ def _latest_at_tick(samples: DataFrame, metric: str, ticks: DataFrame) -> DataFr
     return j.select("instance", "tick", F.last("value", ignorenulls=True).over(w).alias("value"))
 
 
-def _rolling_counts(events: DataFrame, ticks: DataFrame, window_s: int, by_instance: bool) -> DataFrame:
-    """Per tick (and instance): events in (tick - window, tick], errors, fast ones."""
-    keys = ["instance"] if by_instance else []
-    per = (events.groupBy(*keys, _tick_of(F.col("ts")).alias("tick"))
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.count_if(F.col("status_code").between(500, 599)).alias("err"),
-                F.count_if(F.col("duration_ms") <= F.lit(LATENCY_MS)).alias("fast")))
-    if by_instance:
-        grid = events.select("instance").distinct().crossJoin(F.broadcast(ticks))
-    else:
-        grid = ticks
+def _rolling(per: DataFrame, grid: DataFrame, keys: list[str], window_s: int) -> DataFrame:
+    """Sums of per-tick counts over the ticks in (tick - window, tick]."""
     j = grid.join(per, keys + ["tick"], "left").fillna(0, ["n", "err", "fast"])
     span = window_s // TICK_SECONDS
     w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("tick") \
@@ -101,6 +92,14 @@ def _rolling_counts(events: DataFrame, ticks: DataFrame, window_s: int, by_insta
                     F.sum("fast").over(w).alias("fast"))
 
 
+def _event_counts(events: DataFrame) -> DataFrame:
+    """Events, server errors and fast requests per (instance, tick bucket)."""
+    return (events.groupBy("instance", _tick_of(F.col("ts")).alias("tick"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(F.col("status_code").between(500, 599)).alias("err"),
+                 F.count_if(F.col("duration_ms") <= F.lit(LATENCY_MS)).alias("fast")))
+
+
 def alert_conditions(samples: DataFrame, events: DataFrame) -> DataFrame:
     """(alert, instance, tick, firing condition) for every rule and tick."""
     ticks = tick_grid(samples, events)
@@ -109,13 +108,17 @@ def alert_conditions(samples: DataFrame, events: DataFrame) -> DataFrame:
     mem = _latest_at_tick(samples, "process_resident_memory_bytes", ticks).select(
         F.lit("HighMemoryUsage").alias("alert"), "instance", "tick",
         (F.col("value") > F.lit(float(MEMORY_BYTES))).alias("cond"))
-    rate = _rolling_counts(events, ticks, RATE_WINDOW, by_instance=False)
+    # one pass over the events; the global counts are sums of the per-instance ones
+    per_instance = _event_counts(events)
+    per_tick = per_instance.groupBy("tick").agg(*[F.sum(c).alias(c) for c in ("n", "err", "fast")])
+    rate = _rolling(per_tick, ticks, [], RATE_WINDOW)
     err = rate.select(F.lit("HighErrorRate").alias("alert"), F.lit("").alias("instance"), "tick",
                       ((F.col("n") > 0) & (F.col("err") * F.lit(1.0 / ERROR_SHARE) > F.col("n"))).alias("cond"))
     # p95 > limit exactly when fewer than 95% of the durations are <= limit
     lat = rate.select(F.lit("HighLatency").alias("alert"), F.lit("").alias("instance"), "tick",
                       ((F.col("n") > 0) & (F.col("fast") * 100 < F.col("n") * 95)).alias("cond"))
-    act = _rolling_counts(events, ticks, ACTIVITY_WINDOW, by_instance=True).select(
+    grid = per_instance.select("instance").distinct().crossJoin(F.broadcast(ticks))
+    act = _rolling(per_instance, grid, ["instance"], ACTIVITY_WINDOW).select(
         F.lit("NoDatabaseActivity").alias("alert"), "instance", "tick", (F.col("n") == 0).alias("cond"))
     out = up
     for part in (mem, err, lat, act):
@@ -134,19 +137,18 @@ def sustained_alerts(conditions: DataFrame) -> DataFrame:
     holds = F.create_map(*[x for k, v in ALERT_HOLDS.items() for x in (F.lit(k), F.lit(v))])
     w = Window.partitionBy("alert", "instance").orderBy("tick")
     prev = F.lag("cond").over(w)
-    c = conditions.withColumn("start", F.col("cond") & F.coalesce(~prev, F.lit(True)))
+    c = (conditions.withColumn("start", F.col("cond") & F.coalesce(~prev, F.lit(True)))
+         .withColumn("next_tick", F.lead("tick").over(w)))
     c = c.withColumn("run", F.sum(F.col("start").cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-    last_tick = conditions.agg(F.max("tick").alias("last_tick"))
+    # every series covers the whole tick grid, so the tick after a run's last
+    # true tick is false (the resolution), or absent at the end of the grid
     runs = (c.where("cond").groupBy("alert", "instance", "run")
-            .agg(F.min("tick").alias("s"), F.max("tick").alias("e")))
-    hold = holds[F.col("alert")]
-    fired = runs.where(F.col("e") >= F.col("s") + F.make_dt_interval(secs=hold))
-    step = F.expr(f"INTERVAL {TICK_SECONDS} SECONDS")
-    return (fired.crossJoin(last_tick)  # one global-aggregate row
-            .select("alert", "instance",
-                    (F.col("s") + F.make_dt_interval(secs=hold)).alias("fired_at"),
-                    F.when(F.col("e") < F.col("last_tick"), F.col("e") + step).alias("resolved_at")))
+            .agg(F.min("tick").alias("s"), F.max_by("next_tick", "tick").alias("resolved_at"),
+                 F.max("tick").alias("e")))
+    hold = F.make_dt_interval(secs=holds[F.col("alert")])
+    return (runs.where(F.col("e") >= F.col("s") + hold)
+            .select("alert", "instance", (F.col("s") + hold).alias("fired_at"), "resolved_at"))
 
 
 def firing_alert_count(ticks: DataFrame, episodes: DataFrame) -> DataFrame:
