@@ -214,14 +214,17 @@ FROM collection_logs ORDER BY started_at DESC, id DESC LIMIT 100
 """
 
 
-def run_log_stats(spark: SparkSession, root: str) -> DataFrame:
+def run_log_stats(spark: SparkSession, root: str, terminal_only: bool = False) -> DataFrame:
     """One-row summary of run-log events, in one pass over the table.
 
     Every event counts as a run, as the serving API counts them (a run
     writes a 'running' and a final event, so the success rate stays at or
-    below 50%).  ``latest_run`` is the event with the greatest start time.
+    below 50%).  ``terminal_only=True`` counts final events only, one per
+    finished run.  ``latest_run`` is the event with the greatest start time.
     """
     logs = Tables(spark, root).collection_logs
+    if terminal_only:
+        logs = logs.where(F.col("status") != "running")
     g = logs.agg(
         F.count(F.lit(1)).cast("long").alias("total_runs"),
         F.count_if(F.col("status") == "success").cast("long").alias("success_runs"),
@@ -285,3 +288,52 @@ SELECT r.script_name, r.started_at, coalesce(l.status, 'running') AS outcome,
        (epoch_us(l.completed_at) - epoch_us(r.started_at)) / 1e6 AS duration_seconds, r.events
 FROM runs r LEFT JOIN last l ON l.script_name = r.script_name AND l.started_at = r.started_at AND l.rn = 1
 """
+
+
+def list_corporations(spark: SparkSession, root: str, prefecture: str | None = None,
+                      corporation_type: str | None = None, skip: int = 0,
+                      limit: int = 100) -> DataFrame:
+    """One page of corporations by id, filtered by prefecture and legal form.
+
+    Filters compare exactly and are skipped when None or ''.
+    """
+    check_skip(skip)
+    check_limit(limit, 1, 1000)
+    corp = Tables(spark, root).corporations
+    corp = optional_filter(corp, "prefecture", prefecture)
+    corp = optional_filter(corp, "type", corporation_type)
+    return corp.orderBy("corporation_id").offset(skip).limit(limit)
+
+
+LIST_CORPORATIONS_SQL = "SELECT * FROM corporations ORDER BY corporation_id LIMIT 100"
+
+
+def corporation_document(spark: SparkSession, root: str, ids) -> DataFrame:
+    """Corporations with their financial rows and facilities as nested arrays.
+
+    The detail view of one or a few corporations: ``financials`` sorted by
+    fiscal year and id, ``facilities`` by id, each empty when there are
+    none.  ``ids`` (a list or a DataFrame of ids) is required: a document
+    holds all of a corporation's facilities in one value, which for a large
+    chain is big, so documents are built for the corporations asked for,
+    not for the whole table.
+    """
+    if ids is None:
+        raise ValueError("corporation_document needs the corporation ids to build")
+    t = Tables(spark, root)
+    corp = key_filter(t.corporations, "corporation_id", ids)
+    keys = corp.select("corporation_id")
+    fin = t.corporation_financials.join(keys, "corporation_id", "left_semi")
+    fac = t.facilities.join(keys, "corporation_id", "left_semi")
+    fin_cols = [c for c in fin.columns if c != "corporation_id"]
+    fac_cols = [c for c in fac.columns if c != "corporation_id"]
+    fins = fin.groupBy("corporation_id").agg(F.array_sort(F.collect_list(F.struct(
+        "fiscal_year", "id", *[c for c in fin_cols if c not in ("fiscal_year", "id")]))).alias("financials"))
+    facs = fac.groupBy("corporation_id").agg(F.array_sort(F.collect_list(F.struct(
+        "facility_id", *[c for c in fac_cols if c != "facility_id"]))).alias("facilities"))
+    doc = corp.join(fins, "corporation_id", "left").join(facs, "corporation_id", "left")
+    return doc.select(*corp.columns,
+                      F.coalesce("financials", F.array().cast(fins.schema["financials"].dataType))
+                      .alias("financials"),
+                      F.coalesce("facilities", F.array().cast(facs.schema["facilities"].dataType))
+                      .alias("facilities"))

@@ -368,14 +368,15 @@ SELECT DISTINCT fiscal_year FROM corporation_financials ORDER BY fiscal_year DES
 
 
 def corporation_profile(spark: SparkSession, root: str,
-                        corporation_id: str | None = None) -> DataFrame:
+                        corporation_id: str | None = None, fanout: bool = True) -> DataFrame:
     """Identity, facilities, capacity, newest year and largest revenue.
 
     Reproduces the published profile query, which joins facilities and
     financial rows together: capacity is multiplied by the number of
     financial rows (at least 1), and ``latest_revenue`` is the greatest
     revenue, not that of the newest year.  Computed from per-corporation
-    rollups, without building the product.
+    rollups, without building the product.  ``fanout=False`` gives the
+    true capacity and the revenue of the newest year instead.
     """
     t = Tables(spark, root)
     corp = t.corporations.select("corporation_id", "name", "type", "prefecture", "city")
@@ -386,16 +387,19 @@ def corporation_profile(spark: SparkSession, root: str,
         fac = fac.where(F.col("corporation_id") == F.lit(corporation_id))
         fin = fin.where(F.col("corporation_id") == F.lit(corporation_id))
     roll = _rollup(fac)
+    newest = (F.max_by("revenue", F.struct("fiscal_year", F.col("revenue").isNotNull(), "revenue"))
+              if not fanout else F.max("revenue"))
     fin_g = fin.groupBy("corporation_id").agg(
         F.count(F.lit(1)).alias("fin_rows"),
         F.max("fiscal_year").alias("latest_fiscal_year"),
-        F.max("revenue").alias("latest_revenue"))
+        newest.alias("latest_revenue"))
     j = corp.join(roll, "corporation_id", "left").join(fin_g, "corporation_id", "left")
     return j.select(
         "corporation_id", "name", "type", "prefecture", "city",
         F.coalesce("facility_count", F.lit(0)).cast("long").alias("facility_count"),
         (F.coalesce("total_capacity", F.lit(0)) *
-         F.greatest(F.coalesce("fin_rows", F.lit(0)), F.lit(1))).cast("long").alias("total_capacity"),
+         (F.greatest(F.coalesce("fin_rows", F.lit(0)), F.lit(1)) if fanout else F.lit(1)))
+        .cast("long").alias("total_capacity"),
         F.col("latest_fiscal_year").cast("int").alias("latest_fiscal_year"),
         F.col("latest_revenue").cast("long").alias("latest_revenue"))
 
@@ -468,7 +472,8 @@ def _growth_half_even(this, base):
 
 
 def year_compare_corporation(spark: SparkSession, root: str,
-                             corporation_id: str | None = None) -> DataFrame:
+                             corporation_id: str | None = None,
+                             chronological: bool = False) -> DataFrame:
     """Each corporation's five newest financial rows with growth.
 
     Growth compares a year with the one just newer, as the API walks years
@@ -476,6 +481,8 @@ def year_compare_corporation(spark: SparkSession, root: str,
     NULL for the newest row and when either revenue is NULL or 0.  The
     per-corporation window keeps only five rows per corporation before the
     lag (Spark applies the limit per group ahead of the shuffle).
+    ``chronological=True`` compares each year with the one before it
+    instead, as the published trend query does.
     """
     fin = Tables(spark, root).corporation_financials.select(
         "id", "corporation_id", "fiscal_year", "revenue", "ordinary_profit", "net_assets")
@@ -483,7 +490,7 @@ def year_compare_corporation(spark: SparkSession, root: str,
         fin = fin.where(F.col("corporation_id") == F.lit(corporation_id))
     w = Window.partitionBy("corporation_id").orderBy(F.col("fiscal_year").desc(), F.col("id").desc())
     top = fin.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 5)
-    nxt = F.lag("revenue", 1).over(w)
+    nxt = F.lead("revenue", 1).over(w) if chronological else F.lag("revenue", 1).over(w)
     return top.select(
         "corporation_id", "fiscal_year", "revenue",
         F.col("ordinary_profit").alias("profit"), F.col("net_assets").alias("assets"),
@@ -504,7 +511,7 @@ FROM t WHERE rn <= 5
 
 
 def year_compare_prefecture(spark: SparkSession, root: str,
-                            prefecture: str | None = None) -> DataFrame:
+                            prefecture: str | None = None, chronological: bool = False) -> DataFrame:
     """Per corporation prefecture, the five newest years of total revenue.
 
     Prefectures NULL or '' give no rows.  Growth as in
@@ -521,7 +528,7 @@ def year_compare_prefecture(spark: SparkSession, root: str,
               F.countDistinct("corporation_id").alias("corp_count")))
     w = Window.partitionBy("prefecture").orderBy(F.col("fiscal_year").desc())
     top = g.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 5)
-    nxt = F.lag("total_revenue", 1).over(w)
+    nxt = F.lead("total_revenue", 1).over(w) if chronological else F.lag("total_revenue", 1).over(w)
     return top.select(
         "prefecture", "fiscal_year", F.col("total_revenue").cast("long").alias("total_revenue"),
         F.col("corp_count").cast("long").alias("corp_count"),

@@ -42,20 +42,22 @@ def _tables(spark: SparkSession, root: str):
 
 # ---------------------------------------------------------------- corporation-year
 
-def corporation_year_summary(spark: SparkSession, root: str) -> DataFrame:
+def corporation_year_summary(spark: SparkSession, root: str, fanout: bool = True) -> DataFrame:
     """Per fiscal year and corporation: identity, revenue, facilities, capacity.
 
     One row per distinct (fiscal year, corporation, revenue); NULL revenue
     is a value of its own.  ``facility_count`` is the corporation's current
-    facilities (counted in every year); ``total_capacity`` sums capacity over
-    the group's pairs, so it is multiplied by the group's financial rows.
+    facilities (counted in every year).  As published, ``total_capacity``
+    sums capacity over the group's pairs, so it is multiplied by the group's
+    financial rows; ``fanout=False`` counts each facility once instead.
     """
     fin, corp, fac = _tables(spark, root)
     p = corporation_year_pairs(fin, corp, fac, ("corporation_id", "fiscal_year", "revenue"),
                                ("name", "prefecture", "type"))
+    rows = F.col("fin_rows") if fanout else F.lit(1)
     return p.select("fiscal_year", "corporation_id", "name", "prefecture", "type", "revenue",
                     F.col("n_fac").alias("facility_count"),
-                    (F.col("fin_rows") * F.col("cap_sum")).cast("long").alias("total_capacity"))
+                    (rows * F.col("cap_sum")).cast("long").alias("total_capacity"))
 
 
 CORPORATION_YEAR_SUMMARY_SQL = "WITH " + _PAIRS_SQL + """
@@ -66,27 +68,34 @@ FROM pairs GROUP BY fiscal_year, corporation_id, name, prefecture, type, revenue
 """
 
 
-def _regional(spark: SparkSession, root: str) -> DataFrame:
+def _regional(spark: SparkSession, root: str, fanout: bool = True) -> DataFrame:
+    """Per (fiscal year, corporation prefecture) sums, over pairs or true totals.
+
+    With ``fanout`` (the published reading) a revenue counts once per
+    facility and a capacity once per financial row; without it each
+    financial row and each facility count once.
+    """
     fin, corp, fac = _tables(spark, root)
     p = corporation_year_pairs(fin, corp, fac, ("corporation_id", "fiscal_year"), ("prefecture",))
-    w = pair_weight()
+    w = pair_weight() if fanout else F.lit(1)
+    rows = F.col("fin_rows") if fanout else F.lit(1)
     return p.groupBy("fiscal_year", "prefecture").agg(
         F.count(F.lit(1)).cast("long").alias("corporation_count"),
         F.sum("n_fac").cast("long").alias("facility_count"),
-        F.sum(F.col("fin_rows") * F.col("cap_sum")).cast("long").alias("total_capacity"),
-        F.sum(F.col("fin_rows") * F.col("cap_cnt")).alias("cap_pairs"),
+        F.sum(rows * F.col("cap_sum")).cast("long").alias("total_capacity"),
+        F.sum(rows * F.col("cap_cnt")).alias("cap_pairs"),
         F.sum(F.col("revenue_sum") * w).cast("long").alias("revenue_total"),
         F.sum(F.col("revenue_rows") * w).alias("revenue_pairs"))
 
 
-def regional_year_summary(spark: SparkSession, root: str) -> DataFrame:
+def regional_year_summary(spark: SparkSession, root: str, fanout: bool = True) -> DataFrame:
     """Per fiscal year and corporation prefecture (NULL and '' kept as groups).
 
     Distinct corporations and facilities, capacity and revenue summed over
     pairs (revenue 0 when none), and the mean known capacity over pairs,
     rounded half away from zero to 2 places (NULL when none).
     """
-    g = _regional(spark, root)
+    g = _regional(spark, root, fanout)
     return g.select(
         "fiscal_year", "prefecture", "corporation_count", "facility_count", "total_capacity",
         F.coalesce("revenue_total", F.lit(0)).cast("long").alias("total_revenue"),
@@ -103,14 +112,14 @@ FROM pairs GROUP BY fiscal_year, prefecture
 """.format(avg=sql_half_away("sum(capacity)", "count(capacity)", 2))
 
 
-def regional_yearly_stats(spark: SparkSession, root: str) -> DataFrame:
+def regional_yearly_stats(spark: SparkSession, root: str, fanout: bool = True) -> DataFrame:
     """The published regional query: known corporation prefectures only.
 
     Revenue totals stay NULL when no revenue is known; ``avg_revenue`` is
     the mean known revenue over pairs rounded half away from zero to a
     whole number.
     """
-    g = _regional(spark, root).where(F.col("prefecture").isNotNull())
+    g = _regional(spark, root, fanout).where(F.col("prefecture").isNotNull())
     return g.select(
         "fiscal_year", "prefecture", "corporation_count", "facility_count", "total_capacity",
         round_half_away(F.col("total_capacity"), F.col("cap_pairs"), 2).alias("avg_capacity"),
@@ -130,9 +139,9 @@ FROM pairs WHERE prefecture IS NOT NULL GROUP BY fiscal_year, prefecture
            avg_rev=sql_half_away_long("sum(revenue)", "count(revenue)"))
 
 
-def regional_revenue(spark: SparkSession, root: str) -> DataFrame:
+def regional_revenue(spark: SparkSession, root: str, fanout: bool = True) -> DataFrame:
     """Per fiscal year and corporation prefecture: revenue over pairs, counts."""
-    g = _regional(spark, root)
+    g = _regional(spark, root, fanout)
     return g.select(
         "fiscal_year", "prefecture",
         F.when(F.col("revenue_pairs") > 0, F.col("revenue_total")).cast("long").alias("regional_revenue"),

@@ -69,3 +69,28 @@ def test_prefecture_summary(spark, sf_mid):
     empty = reports.prefecture_summary(spark, sf_mid, prefecture="nowhere").first()
     assert (empty.facility_count, empty.total_capacity, empty.avg_capacity) == (0, 0, 0.0)
     assert empty.service_breakdown == {}
+
+
+def test_list_corporations_pages(spark, sf_mid):
+    con = duck(sf_mid)
+    assert_same(lk.list_corporations(spark, sf_mid), con, lk.LIST_CORPORATIONS_SQL, ordered=True)
+    pref = con.sql("SELECT prefecture FROM corporations WHERE prefecture <> '' LIMIT 1").fetchall()[0][0]
+    got = lk.list_corporations(spark, sf_mid, prefecture=pref, corporation_type="", limit=1000)
+    n = con.sql(f"SELECT count(*) FROM corporations WHERE prefecture = '{pref}'").fetchall()[0][0]
+    assert got.count() == n
+
+
+def test_corporation_document(spark, sf_mid):
+    con = duck(sf_mid)
+    ids = [r[0] for r in con.sql("SELECT corporation_id FROM corporations ORDER BY corporation_id LIMIT 5")
+           .fetchall()] + ["unknown"]
+    docs = {r.corporation_id: r for r in lk.corporation_document(spark, sf_mid, ids).collect()}
+    assert set(docs) == set(ids[:5])
+    for cid, d in docs.items():
+        n_fin = con.sql(f"SELECT count(*) FROM corporation_financials WHERE corporation_id = '{cid}'").fetchall()[0][0]
+        n_fac = con.sql(f"SELECT count(*) FROM facilities WHERE corporation_id = '{cid}'").fetchall()[0][0]
+        assert (len(d.financials), len(d.facilities)) == (n_fin, n_fac)
+        years = [(f.fiscal_year, f.id) for f in d.financials]
+        assert years == sorted(years)
+    with pytest.raises(ValueError):
+        lk.corporation_document(spark, sf_mid, None)
