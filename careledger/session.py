@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 
 #: Settings every careledger session relies on.  Timestamps in the stored
 #: tables are UTC wall-clock values, so the session zone is pinned to UTC.
+#: Adaptive execution sizes shuffle partitions from measured map output
+#: (about 256 MB each), splits skewed join partitions, and turns joins into
+#: broadcasts only after measuring the smaller side.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
