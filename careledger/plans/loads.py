@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from careledger.functions.cleansing import (clean_cell, is_blank, prefecture_decodes,
-                                            strip_hyphens)
+from careledger.functions.cleansing import is_blank, prefecture_decodes, strip_hyphens
 from careledger.operators import loads as ops
 from careledger.session import run_dir
 from careledger.sources.tables import STORED_TABLES, SCHEMAS, Tables, as_utc, spread, write_table

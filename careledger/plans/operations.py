@@ -6,10 +6,7 @@ same operators on arriving log lines.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from careledger.operators import monitoring as mon
 from careledger.operators import requests as req
