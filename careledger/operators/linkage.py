@@ -42,7 +42,20 @@ _EPS = 1e-9
 def _ratio(a: pd.Series, b: pd.Series) -> pd.Series:
     from difflib import SequenceMatcher
 
-    return pd.Series([SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
+    # the matcher indexes its second string; score each batch grouped by it
+    # so that the index is built once per distinct corporation name
+    firsts, seconds = a.tolist(), b.tolist()
+    by_name: dict[str, list[int]] = {}
+    for i, name in enumerate(seconds):
+        by_name.setdefault(name, []).append(i)
+    out = [0.0] * len(firsts)
+    matcher = SequenceMatcher(None)
+    for name, rows in by_name.items():
+        matcher.set_seq2(name)
+        for i in rows:
+            matcher.set_seq1(firsts[i])
+            out[i] = matcher.ratio()
+    return pd.Series(out, index=a.index, dtype="float64")
 
 
 #: ``difflib.SequenceMatcher(None, a, b).ratio()`` per row, in Arrow batches.
