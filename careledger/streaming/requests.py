@@ -103,3 +103,39 @@ def windowed_metric_stream(spark: SparkSession, source_dir: str, out_path: str,
     return (result.writeStream.outputMode("append").format("parquet")
             .option("path", out_path).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
+
+
+def latest_gauges_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
+                         query_name: str = "latest_gauges",
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Latest value per (instance, metric) of arriving samples, in update mode.
+
+    Samples arrive out of order; the state keeps, per series, the sample
+    with the greatest time (ties: greater value), so late samples never
+    replace newer ones.  Results go to an in-memory table named
+    ``query_name`` for dashboards; the state is one row per series.
+    """
+    reader = spark.readStream.schema(SCHEMAS["metric_samples"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    samples = as_utc(reader.parquet(source_dir)).where(F.col("value").isNotNull())
+    latest = (samples.groupBy("instance", "metric")
+              .agg(F.max(F.struct("ts", "value")).alias("s"))
+              .select("instance", "metric", F.col("s.ts").alias("ts"), F.col("s.value").alias("value")))
+    return (latest.writeStream.outputMode("update").format("memory").queryName(query_name)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+def key_usage_stream(spark: SparkSession, source_dir: str, keys: DataFrame, checkpoint_dir: str,
+                     query_name: str = "key_usage", delay: str = DEFAULT_DELAY,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Requests and last use per active, unexpired key over arriving lines.
+
+    A stream-static join of the events with the keys table, then a running
+    aggregate per key in update mode (one state row per key).
+    """
+    from careledger.operators.monitoring import key_usage
+    events = req.to_events(req.parse_lines(log_stream(spark, source_dir, delay, max_files_per_trigger)))
+    return (key_usage(events, keys).writeStream.outputMode("update").format("memory")
+            .queryName(query_name).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())

@@ -109,3 +109,29 @@ def test_windowed_metric_stream_equals_batch_on_closed_windows(spark, sf_small,
     want = request_rate(spark, sf_small).where(F.col("window_end") <= F.lit(closed))
     got_closed = got.where(F.col("window_end") <= F.lit(closed))
     assert _rows(got_closed.select(*want.columns)) == _rows(want)
+
+
+def test_gauge_and_key_streams_equal_batch(spark, sf_small, scratch_dir):
+    from careledger.operators.monitoring import latest_gauges as batch_gauges
+    from careledger.plans.operations import key_usage
+    from careledger.streaming.requests import key_usage_stream, latest_gauges_stream
+    samples = read_table(spark, sf_small, "metric_samples")
+    folder = os.path.join(scratch_dir, "samples")
+    # arrival out of time order: the later half of the day lands first
+    mid = samples.agg(F.expr("min(ts) + (max(ts) - min(ts)) / 2")).first()[0]
+    samples.where(F.col("ts") >= F.lit(mid)).coalesce(1).write.parquet(folder)
+    samples.where(F.col("ts") < F.lit(mid)).coalesce(1).write.mode("append").parquet(folder)
+    latest_gauges_stream(spark, folder, os.path.join(scratch_dir, "ck1"), "gauges_t",
+                         max_files_per_trigger=1).awaitTermination()
+    got = spark.table("gauges_t").groupBy("instance", "metric").agg(F.max(F.struct("ts", "value")).alias("s")) \
+        .select("instance", "metric", "s.ts", "s.value")
+    want = batch_gauges(samples).where(F.col("metric") != "uptime_seconds")
+    assert _rows(got) == _rows(want)
+    landing = os.path.join(scratch_dir, "log")
+    _land_log(spark, sf_small, landing)
+    key_usage_stream(spark, landing, read_table(spark, sf_small, "api_keys"), os.path.join(scratch_dir, "ck2"),
+                     "keys_t", max_files_per_trigger=1).awaitTermination()
+    got = spark.table("keys_t").groupBy("key_id").agg(F.max("requests").alias("requests"),
+                                                      F.max("last_used_at").alias("last_used_at"))
+    want = key_usage(spark, sf_small, out_dir=os.path.join(scratch_dir, "batch_keys"))
+    assert _rows(got) == _rows(want)
