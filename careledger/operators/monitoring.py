@@ -63,8 +63,12 @@ def _tick_of(ts: Column) -> Column:
 
 def tick_grid(samples: DataFrame, events: DataFrame) -> DataFrame:
     """Ticks every 30 s from midnight of the first day with data to the last time."""
-    bounds = (samples.select(F.col("ts")).unionByName(events.select("ts"))
-              .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")))
+    return _grid(samples.select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))
+                 .unionByName(events.select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))))
+
+
+def _grid(spans: DataFrame) -> DataFrame:
+    bounds = spans.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     return bounds.select(F.explode(F.sequence(F.date_trunc("day", "lo"), F.col("hi"),
                                               F.expr(f"INTERVAL {TICK_SECONDS} SECONDS"))).alias("tick"))
 
@@ -95,21 +99,24 @@ def _rolling(per: DataFrame, grid: DataFrame, keys: list[str], window_s: int) ->
 def _event_counts(events: DataFrame) -> DataFrame:
     """Events, server errors and fast requests per (instance, tick bucket)."""
     return (events.groupBy("instance", _tick_of(F.col("ts")).alias("tick"))
-            .agg(F.count(F.lit(1)).alias("n"),
+            .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("status_code").between(500, 599)).alias("err"),
                  F.count_if(F.col("duration_ms") <= F.lit(LATENCY_MS)).alias("fast")))
 
 
 def alert_conditions(samples: DataFrame, events: DataFrame) -> DataFrame:
     """(alert, instance, tick, firing condition) for every rule and tick."""
-    ticks = tick_grid(samples, events)
+    # the events are parsed and reduced once; the grid bounds come from the
+    # reduced rows
+    per_instance = _event_counts(events)
+    ticks = _grid(samples.select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))
+                  .unionByName(per_instance.select("lo", "hi")))
     up = _latest_at_tick(samples, "up", ticks).select(
         F.lit("BackendDown").alias("alert"), "instance", "tick", (F.col("value") == 0).alias("cond"))
     mem = _latest_at_tick(samples, "process_resident_memory_bytes", ticks).select(
         F.lit("HighMemoryUsage").alias("alert"), "instance", "tick",
         (F.col("value") > F.lit(float(MEMORY_BYTES))).alias("cond"))
-    # one pass over the events; the global counts are sums of the per-instance ones
-    per_instance = _event_counts(events)
+    # the global counts are sums of the per-instance ones
     per_tick = per_instance.groupBy("tick").agg(*[F.sum(c).alias(c) for c in ("n", "err", "fast")])
     rate = _rolling(per_tick, ticks, [], RATE_WINDOW)
     err = rate.select(F.lit("HighErrorRate").alias("alert"), F.lit("").alias("instance"), "tick",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -139,3 +139,60 @@ def key_usage_stream(spark: SparkSession, source_dir: str, keys: DataFrame, chec
     return (key_usage(events, keys).writeStream.outputMode("update").format("memory")
             .queryName(query_name).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
+
+
+def _latest_commit(spark: SparkSession, out_dir: str, before: int):
+    try:
+        commits = spark.read.parquet(f"{out_dir}/commits")
+    except Exception:  # nothing committed yet, so the folder does not exist
+        return None
+    return (commits.where(F.col("batch_id") < before)
+            .orderBy(F.col("batch_id").desc(), F.col("attempt")).first())
+
+
+def idle_periods_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                        gap_seconds: int = 3600, delay: str = DEFAULT_DELAY,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Idle spells of each instance from arriving lines.
+
+    Events are reduced in the stream to (instance, bucket of ``gap_seconds``,
+    first, last) and a bucket is emitted once the watermark closes it.  Each
+    micro-batch joins its closed buckets to the last bucket seen per
+    instance (a small state table written per batch) and emits the spells
+    between consecutive non-empty buckets, exactly as the batch job does.
+    """
+    reader = spark.readStream.schema(SCHEMAS["request_log"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    parsed = req.parse_lines(as_utc(reader.parquet(source_dir))).where(F.col("_ok"))
+    deduped = parsed.withWatermark("_ts", delay).dropDuplicatesWithinWatermark(["instance", "line"])
+    events = req.to_events(deduped)
+    width = f"{gap_seconds} seconds"
+    buckets = (events.groupBy("instance", F.window("ts", width).alias("w"))
+               .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+               .select("instance", F.col("w.start").alias("bucket"), "first", "last"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        prev = _latest_commit(spark, out_dir, batch_id)
+        rows = batch.select("instance", "bucket", "first", "last")
+        if prev is not None:
+            tail = as_utc(spark.read.parquet(
+                f"{out_dir}/tail/batch_id={prev.batch_id}/attempt={prev.attempt}"))
+            rows = rows.unionByName(tail)
+        nxt = F.lead("first").over(Window.partitionBy("instance").orderBy("bucket"))
+        spans = rows.select("instance", F.col("last").alias("idle_from"), nxt.alias("idle_until"))
+        secs = (F.unix_micros("idle_until") - F.unix_micros("idle_from")) / F.lit(1_000_000.0)
+        write_table(spans.where(F.col("idle_until").isNotNull())
+                    .select("instance", "idle_from", "idle_until", secs.alias("idle_seconds"))
+                    .where(F.col("idle_seconds") >= F.lit(float(gap_seconds))),
+                    f"{out_dir}/spells/batch_id={batch_id}/attempt={attempt}")
+        last = rows.groupBy("instance").agg(F.max_by(F.struct("bucket", "first", "last"), "bucket").alias("t"))
+        write_table(last.select("instance", "t.bucket", "t.first", "t.last"),
+                    f"{out_dir}/tail/batch_id={batch_id}/attempt={attempt}")
+        (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
+                               F.lit(attempt).alias("attempt"))
+         .write.mode("append").parquet(f"{out_dir}/commits"))
+
+    return (buckets.writeStream.outputMode("append").foreachBatch(emit)
+            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

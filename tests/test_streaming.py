@@ -135,3 +135,20 @@ def test_gauge_and_key_streams_equal_batch(spark, sf_small, scratch_dir):
                                                       F.max("last_used_at").alias("last_used_at"))
     want = key_usage(spark, sf_small, out_dir=os.path.join(scratch_dir, "batch_keys"))
     assert _rows(got) == _rows(want)
+
+
+def test_idle_periods_stream_equals_batch_on_closed_buckets(spark, sf_mid, scratch_dir):
+    from careledger.plans.operations import idle_periods, request_events
+    from careledger.streaming.requests import committed_events, idle_periods_stream
+    landing = os.path.join(scratch_dir, "log")
+    _land_log(spark, sf_mid, landing, parts=6)
+    out = os.path.join(scratch_dir, "idle")
+    idle_periods_stream(spark, landing, out, os.path.join(scratch_dir, "ck"),
+                        max_files_per_trigger=1).awaitTermination()
+    got = committed_events(spark, out, "spells")
+    newest = request_events(spark, sf_mid).agg(F.max("ts")).first()[0]
+    # a spell is final once the bucket holding its end has closed
+    closed = newest - dt.timedelta(hours=4)
+    want = idle_periods(spark, sf_mid).where(F.col("idle_until") < F.lit(closed))
+    assert _rows(got.where(F.col("idle_until") < F.lit(closed))) == _rows(want)
+    assert want.count() > 0
