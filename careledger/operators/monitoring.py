@@ -73,13 +73,19 @@ def _grid(spans: DataFrame) -> DataFrame:
                                               F.expr(f"INTERVAL {TICK_SECONDS} SECONDS"))).alias("tick"))
 
 
-def _latest_at_tick(samples: DataFrame, metric: str, ticks: DataFrame) -> DataFrame:
+def sample_ticks(samples: DataFrame) -> DataFrame:
+    """Latest non-NULL sample per (instance, metric, tick bucket), with its time span."""
+    return (samples.where(F.col("value").isNotNull())
+            .groupBy("instance", "metric", _tick_of(F.col("ts")).alias("tick"))
+            .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+                 F.max(F.struct("ts", "value")).alias("s"))
+            .select("instance", "metric", "tick", "lo", "hi", F.col("s.value").alias("value")))
+
+
+def _latest_at_tick(per_ticks: DataFrame, metric: str, ticks: DataFrame) -> DataFrame:
     """Per instance and tick, the latest non-NULL sample value at or before it."""
-    s = samples.where((F.col("metric") == metric) & F.col("value").isNotNull())
-    per_tick = (s.groupBy("instance", _tick_of(F.col("ts")).alias("tick"))
-                .agg(F.max(F.struct("ts", "value")).alias("s"))
-                .select("instance", "tick", F.col("s.value").alias("value")))
-    instances = s.select("instance").distinct()
+    per_tick = per_ticks.where(F.col("metric") == metric).select("instance", "tick", "value")
+    instances = per_tick.select("instance").distinct()
     grid = instances.crossJoin(F.broadcast(ticks))  # instances x ticks, no raw rows
     j = grid.join(per_tick, ["instance", "tick"], "left")
     w = Window.partitionBy("instance").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
@@ -96,7 +102,7 @@ def _rolling(per: DataFrame, grid: DataFrame, keys: list[str], window_s: int) ->
                     F.sum("fast").over(w).alias("fast"))
 
 
-def _event_counts(events: DataFrame) -> DataFrame:
+def event_ticks(events: DataFrame) -> DataFrame:
     """Events, server errors and fast requests per (instance, tick bucket)."""
     return (events.groupBy("instance", _tick_of(F.col("ts")).alias("tick"))
             .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"),
@@ -106,14 +112,21 @@ def _event_counts(events: DataFrame) -> DataFrame:
 
 def alert_conditions(samples: DataFrame, events: DataFrame) -> DataFrame:
     """(alert, instance, tick, firing condition) for every rule and tick."""
-    # the events are parsed and reduced once; the grid bounds come from the
-    # reduced rows
-    per_instance = _event_counts(events)
-    ticks = _grid(samples.select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))
-                  .unionByName(per_instance.select("lo", "hi")))
-    up = _latest_at_tick(samples, "up", ticks).select(
+    return alert_conditions_from(sample_ticks(samples), event_ticks(events))
+
+
+def alert_conditions_from(samples_per_tick: DataFrame, events_per_tick: DataFrame) -> DataFrame:
+    """Alert conditions from per-tick-bucket reductions of samples and events.
+
+    The inputs are what :func:`sample_ticks` and :func:`event_ticks` return,
+    whether computed in batch or kept by a stream; only these reduced rows
+    are read.
+    """
+    per_instance = events_per_tick
+    ticks = _grid(samples_per_tick.select("lo", "hi").unionByName(per_instance.select("lo", "hi")))
+    up = _latest_at_tick(samples_per_tick, "up", ticks).select(
         F.lit("BackendDown").alias("alert"), "instance", "tick", (F.col("value") == 0).alias("cond"))
-    mem = _latest_at_tick(samples, "process_resident_memory_bytes", ticks).select(
+    mem = _latest_at_tick(samples_per_tick, "process_resident_memory_bytes", ticks).select(
         F.lit("HighMemoryUsage").alias("alert"), "instance", "tick",
         (F.col("value") > F.lit(float(MEMORY_BYTES))).alias("cond"))
     # the global counts are sums of the per-instance ones

@@ -50,10 +50,10 @@ def parse_lines(log: DataFrame) -> DataFrame:
     return parsed.withColumn("_ts", ts).withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
-def to_events(parsed: DataFrame) -> DataFrame:
+def to_events(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Counted lines of :func:`parse_lines` as typed request events."""
     good = parsed.where(F.col("_ok") & ~F.col("_p.path").isin(list(UNMETERED_PATHS)))
-    return good.select(
+    return good.select(*keep,
         F.col("_ts").alias("ts"), "instance", F.col("_p.method").alias("method"),
         F.col("_p.path").alias("path"), handler_of(F.col("_p.path")).alias("handler"),
         F.col("_p.status_code").alias("status_code"), F.col("_p.duration_ms").alias("duration_ms"),

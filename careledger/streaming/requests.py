@@ -196,3 +196,51 @@ def idle_periods_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
     return (buckets.writeStream.outputMode("append").foreachBatch(emit)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+
+
+def _just_before(ts: str):
+    # a bucket (t - 30 s, t] is the window [t - 30 s, t) of the time one
+    # microsecond earlier; the window's end is the tick t
+    return F.col(ts) - F.expr("INTERVAL 1 MICROSECOND")
+
+
+def alert_inputs_stream(spark: SparkSession, log_dir: str, samples_dir: str, out_dir: str,
+                        checkpoint_dir: str, delay: str = DEFAULT_DELAY,
+                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Keep per-tick reductions of arriving lines and samples for the alert rules.
+
+    Two append-mode queries write closed 30-second buckets to Parquet:
+    ``event_ticks`` (events, errors and fast requests per instance) and
+    ``sample_ticks`` (the latest sample per instance and metric).  The
+    alert episodes are then evaluated over these small tables by
+    :func:`careledger.operators.monitoring.alert_conditions_from`.
+    """
+    reader = spark.readStream.schema(SCHEMAS["request_log"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    parsed = (req.parse_lines(as_utc(reader.parquet(log_dir))).where(F.col("_ok"))
+              .withColumn("_tb", _just_before("_ts")))
+    deduped = parsed.withWatermark("_tb", delay).dropDuplicatesWithinWatermark(["instance", "line"])
+    events = req.to_events(deduped, keep=("_tb",))
+    ev = (events.groupBy("instance", F.window("_tb", "30 seconds").alias("w"))
+          .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"),
+               F.count_if(F.col("status_code").between(500, 599)).alias("err"),
+               F.count_if(F.col("duration_ms") <= F.lit(2000.0)).alias("fast"))
+          .select("instance", F.col("w.end").alias("tick"), "lo", "hi", "n", "err", "fast"))
+    sreader = spark.readStream.schema(SCHEMAS["metric_samples"])
+    if max_files_per_trigger:
+        sreader = sreader.option("maxFilesPerTrigger", max_files_per_trigger)
+    samples = (as_utc(sreader.parquet(samples_dir)).where(F.col("value").isNotNull())
+               .withColumn("_tb", _just_before("ts")).withWatermark("_tb", delay))
+    sm = (samples.groupBy("instance", "metric", F.window("_tb", "30 seconds").alias("w"))
+          .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
+               F.max(F.struct("ts", "value")).alias("s"))
+          .select("instance", "metric", F.col("w.end").alias("tick"), "lo", "hi",
+                  F.col("s.value").alias("value")))
+    out = []
+    for name, df in (("event_ticks", ev), ("sample_ticks", sm)):
+        out.append(df.writeStream.outputMode("append").format("parquet")
+                   .option("path", f"{out_dir}/{name}")
+                   .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+                   .trigger(availableNow=True).start())
+    return out

@@ -152,3 +152,26 @@ def test_idle_periods_stream_equals_batch_on_closed_buckets(spark, sf_mid, scrat
     want = idle_periods(spark, sf_mid).where(F.col("idle_until") < F.lit(closed))
     assert _rows(got.where(F.col("idle_until") < F.lit(closed))) == _rows(want)
     assert want.count() > 0
+
+
+def test_alert_inputs_stream_gives_batch_episodes(spark, sf_small, scratch_dir):
+    from careledger.operators import monitoring as mon
+    from careledger.plans.operations import sustained_alerts
+    from careledger.streaming.requests import alert_inputs_stream
+    landing = os.path.join(scratch_dir, "log")
+    _land_log(spark, sf_small, landing, parts=4)
+    samples = read_table(spark, sf_small, "metric_samples")
+    sfolder = os.path.join(scratch_dir, "samples")
+    samples.coalesce(1).write.parquet(sfolder)
+    out = os.path.join(scratch_dir, "ticks")
+    for q in alert_inputs_stream(spark, landing, sfolder, out, os.path.join(scratch_dir, "ck"),
+                                 max_files_per_trigger=1):
+        q.awaitTermination()
+    cond = mon.alert_conditions_from(spark.read.parquet(out + "/sample_ticks"),
+                                     spark.read.parquet(out + "/event_ticks"))
+    horizon = cond.agg(F.max("tick")).first()[0]
+    got = {(r.alert, r.instance, r.fired_at, r.resolved_at)
+           for r in mon.sustained_alerts(cond).where(F.col("resolved_at").isNotNull()).collect()}
+    want = {(r.alert, r.instance, r.fired_at, r.resolved_at)
+            for r in sustained_alerts(spark, sf_small).where(F.col("resolved_at") <= F.lit(horizon)).collect()}
+    assert got == want and want
