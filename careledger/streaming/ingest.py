@@ -150,3 +150,130 @@ def facilities_after(spark: SparkSession, out_dir: str) -> DataFrame:
         raise FileNotFoundError(f"no committed batch under {out_dir}")
     return (as_utc(spark.read.parquet(_path(out_dir, "facilities", last.batch_id, last.attempt)))
             .select(*ops.FACILITY_COLUMNS))
+
+
+# ---------------------------------------------------------------- master, financial and facility files
+
+def _merge_financial_rows(batch: DataFrame, state: dict, as_of):
+    tagged = ops.with_reject_reason(batch, "financial_rows", state["corporations"])
+    cells = ops.clean_financial_cells(tagged, keep=("_reason",))
+    accepted = cells.where(F.col("_reason").isNull()).drop("_reason")
+    merged = ops.merge_financials(state["corporation_financials"], ops.latest_financials(accepted), as_of)
+    return {"corporation_financials": merged}, ops.rejects_of(cells, "financial_rows"), accepted
+
+
+def _merge_facility_csv_rows(batch: DataFrame, state: dict, as_of):
+    tagged = ops.with_reject_reason(batch, "facility_csv_rows")
+    cells = ops.clean_facility_csv_cells(tagged, as_of, keep=("_reason",))
+    kept = ops.first_in_file(cells.where(F.col("_reason").isNull()).drop("_reason"))
+    stubs = ops.stub_corporations(kept, state["corporations"], as_of, name_col=None)
+    facilities = ops.upsert_by_key(state["facilities"], ops.latest_per_facility(kept, first_in_file=True)
+                                   .select(*ops.FACILITY_COLUMNS), "facility_id")
+    return ({"corporations": state["corporations"].unionByName(stubs), "facilities": facilities},
+            ops.rejects_of(cells, "facility_csv_rows"), kept)
+
+
+def _merge_corporation_rows(batch: DataFrame, state: dict, as_of):
+    tagged = ops.with_reject_reason(batch, "corporation_rows")
+    cells = ops.clean_corporation_cells(tagged, keep=("_reason",))
+    accepted = cells.where(F.col("_reason").isNull()).drop("_reason")
+    merged = ops.upsert_by_key(state["corporations"], ops.latest_corporations(accepted, as_of),
+                               "corporation_id")
+    return {"corporations": merged}, ops.rejects_of(cells, "corporation_rows"), accepted
+
+
+#: Raw file kinds the file stream can merge, and the merge each one runs.
+FILE_MERGES = {
+    "financial_rows": _merge_financial_rows,
+    "facility_csv_rows": _merge_facility_csv_rows,
+    "corporation_rows": _merge_corporation_rows,
+}
+_STATE_TABLES = ("corporations", "facilities", "corporation_financials")
+
+
+def run_file_ingest(spark: SparkSession, kind: str, landing_dir: str, root: str, out_dir: str,
+                    checkpoint_dir: str, as_of=None, max_files_per_trigger: int | None = None) -> int:
+    """Merge newly landed master, financial or facility files, one trigger at a time.
+
+    ``kind`` names the raw layout (``financial_rows``, ``facility_csv_rows``
+    or ``corporation_rows``).  Each micro-batch applies the batch load's
+    rules to the tables as the previous batch left them, so with files
+    landing in name order the tables equal one full load of every file
+    seen.  Each batch writes the tables it changes, its rejects and its
+    run-log events under its id and a fresh attempt, then commits; a
+    trigger without new files logs 'skipped'.  Returns the last committed
+    batch id.
+    """
+    merge = FILE_MERGES[kind]
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    reader = spark.readStream.schema(SCHEMAS[kind])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_dir)
+
+    def state_of(batch_id: int) -> dict:
+        t = Tables(spark, root)
+        done = committed(spark, out_dir)
+        prev = None if done is None else (done.where(F.col("batch_id") < batch_id)
+                                          .orderBy(F.col("batch_id").desc(), "attempt").first())
+        state = {}
+        for name in _STATE_TABLES:
+            state[name] = t[name]
+            if prev is not None:
+                path = _path(out_dir, name, prev.batch_id, prev.attempt)
+                try:
+                    state[name] = as_utc(spark.read.parquet(path)).select(*t[name].columns)
+                except Exception:  # the previous batch did not change this table
+                    state[name] = _carried(spark, out_dir, name, prev.batch_id, t[name])
+        return state
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        state = state_of(batch_id)
+        changed, rejects, accepted = merge(batch, state, as_of)
+        # tables the kind does not change are carried forward by reference
+        for name in _STATE_TABLES:
+            if name in changed:
+                write_table(changed[name], _path(out_dir, name, batch_id, attempt))
+        write_table(rejects, _path(out_dir, "rejects", batch_id, attempt))
+        events = run_events(Tables(spark, root).collection_logs, f"{kind}_ingest",
+                            accepted.agg(F.count(F.lit(1)).alias("records")), as_of)
+        write_table(events.withColumn("batch_id", F.lit(batch_id)),
+                    _path(out_dir, "run_log", batch_id, attempt))
+        (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
+                               F.lit(attempt).alias("attempt"))
+         .write.mode("append").parquet(f"{out_dir}/commits"))
+
+    before = last_batch(spark, out_dir)
+    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    last = last_batch(spark, out_dir)
+    if last == before:
+        ts = F.lit(as_of).cast("timestamp")
+        skipped = (Tables(spark, root).collection_logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
+                   .select((F.col("m") + 1).alias("id"), F.lit(f"{kind}_ingest").alias("script_name"),
+                           F.lit("skipped").alias("status"), F.lit(0).alias("records_processed"),
+                           F.lit(None).cast("string").alias("error_message"),
+                           ts.alias("started_at"), ts.alias("completed_at"), ts.alias("created_at")))
+        write_table(skipped, f"{out_dir}/run_log_skipped/run={query.runId}/attempt={uuid.uuid4().hex}")
+    return last
+
+
+def _carried(spark: SparkSession, out_dir: str, name: str, before: int, base: DataFrame) -> DataFrame:
+    """The newest committed copy of ``name`` written at or before batch ``before``."""
+    done = committed(spark, out_dir)
+    for row in done.where(F.col("batch_id") <= before).orderBy(F.col("batch_id").desc(), "attempt").collect():
+        try:
+            return as_utc(spark.read.parquet(_path(out_dir, name, row.batch_id, row.attempt))) \
+                .select(*base.columns)
+        except Exception:  # that batch did not write the table either
+            continue
+    return base
+
+
+def table_after(spark: SparkSession, out_dir: str, name: str, root: str) -> DataFrame:
+    """A table as the newest committed batch left it (the stored one if unchanged)."""
+    base = Tables(spark, root)[name]
+    b = last_batch(spark, out_dir)
+    return base if b < 0 else _carried(spark, out_dir, name, b, base)

@@ -175,3 +175,36 @@ def test_alert_inputs_stream_gives_batch_episodes(spark, sf_small, scratch_dir):
     want = {(r.alert, r.instance, r.fired_at, r.resolved_at)
             for r in sustained_alerts(spark, sf_small).where(F.col("resolved_at") <= F.lit(horizon)).collect()}
     assert got == want and want
+
+
+def test_financial_file_stream_equals_full_load(spark, odd_dir, scratch_dir):
+    from careledger.streaming.ingest import run_file_ingest, table_after
+    raw = read_table(spark, odd_dir, "financial_rows")
+    files = [r.source_file for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+    landing = os.path.join(scratch_dir, "fin")
+    for f in files:  # one landed file per yearly file, in name order
+        raw.where(F.col("source_file") == f).coalesce(1).write.mode("append").parquet(landing)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    last = run_file_ingest(spark, "financial_rows", landing, odd_dir, out, ck, as_of=AS_OF,
+                           max_files_per_trigger=1)
+    assert last == len(files) - 1
+    got = table_after(spark, out, "corporation_financials", odd_dir)
+    want = L.financials_load(spark, odd_dir, as_of=AS_OF, out_dir=os.path.join(scratch_dir, "full"))
+    assert _rows(got.drop("id")) == _rows(want.drop("id"))
+    assert got.select("id").distinct().count() == got.count()
+
+
+def test_facility_file_stream_equals_full_load(spark, odd_dir, scratch_dir):
+    from careledger.streaming.ingest import run_file_ingest, table_after
+    raw = read_table(spark, odd_dir, "facility_csv_rows")
+    files = [r.source_file for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+    landing = os.path.join(scratch_dir, "fac")
+    for f in files:
+        raw.where(F.col("source_file") == f).coalesce(1).write.mode("append").parquet(landing)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    run_file_ingest(spark, "facility_csv_rows", landing, odd_dir, out, ck, as_of=AS_OF, max_files_per_trigger=1)
+    full = os.path.join(scratch_dir, "full")
+    want = L.facility_csv_load(spark, odd_dir, as_of=AS_OF, out_dir=full)
+    assert _rows(table_after(spark, out, "facilities", odd_dir)) == _rows(want)
+    assert _rows(table_after(spark, out, "corporations", odd_dir)) == \
+        _rows(spark.read.parquet(full + "/corporations.parquet"))
