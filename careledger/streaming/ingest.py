@@ -2,16 +2,18 @@
 
 Registry files land in a folder as Parquet files of raw rows (every cell
 text, with ``source_file`` and ``row_no``).  A file stream picks up what has
-landed at each trigger; ``foreachBatch`` merges the batch into the
-facilities table and writes the result under a folder named by the batch
-id, so replaying a batch after a failure rewrites the same folder with the
-same rows.  The stream checkpoint records which files were taken, so a
-restart neither loses nor repeats a file.
-
-Merging keeps, per facility, the ordering key (source file, line) of the
-row that won, and always takes the greatest key.  The table after any
-sequence of batches is therefore the same as one full load of every file
-seen, whatever the batch sizes and even if files land out of name order.
+landed at each trigger; ``foreachBatch`` writes the batch's winning row per
+site (a delta), its stub corporations, rejects and run-log events under the
+batch id and a fresh attempt folder, then a commit record.  A replayed batch
+writes an equal second attempt, and readers take one committed attempt per
+batch.  The stream checkpoint records which files were taken, so a restart
+neither loses nor repeats a file.
+
+Deltas keep the ordering key (source file, line) of their row; reading the
+table takes, per site, the row with the greatest key over the stored table
+and all deltas (merge on read).  Each batch costs what its own rows cost,
+and the table equals one full load of every file seen, whatever the batch
+sizes and even if files land out of name order.
 """
 
 from __future__ import annotations
@@ -35,54 +37,34 @@ def _path(out_dir: str, table: str, batch_id: int, attempt: str) -> str:
 
 def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, out_dir: str,
                  as_of) -> None:
+    """Write one batch's winning rows (deltas), rejects and run-log events.
+
+    A batch reads nothing but its own rows and the stored corporations, so
+    its cost follows the batch, not the table; the tables are assembled from
+    the deltas when read (:func:`facilities_after`).
+    """
     t = Tables(spark, root)
     # every attempt writes its own folders; nothing is overwritten or removed,
     # and the commit record names the attempt that finished
     attempt = uuid.uuid4().hex
-    done = committed(spark, out_dir)
-    prev_commit = None if done is None else (done.where(F.col("batch_id") < batch_id)
-                                              .orderBy(F.col("batch_id").desc()).first())
-    if prev_commit is None:
-        prev = t.facilities.withColumn("_src", F.lit(None).cast("string")) \
-            .withColumn("_row", F.lit(None).cast("long"))
-        prev_corp = t.corporations.withColumn("_src", F.lit(None).cast("string")) \
-            .withColumn("_row", F.lit(None).cast("long"))
-    else:
-        prev = as_utc(spark.read.parquet(_path(out_dir, "facilities", prev_commit.batch_id,
-                                               prev_commit.attempt)))
-        prev_corp = as_utc(spark.read.parquet(_path(out_dir, "corporations", prev_commit.batch_id,
-                                                    prev_commit.attempt)))
     accepted, rejects = ops.split_rejects(batch, "registry_rows")
     write_table(rejects, _path(out_dir, "rejects", batch_id, attempt))
     cleaned = ops.clean_registry_rows(accepted, as_of)
-    # facilities: the greatest (file, line) per site wins over stored and earlier batches
+    # facilities: the greatest (file, line) per site within the batch
     rows = (cleaned.drop("_corporation_name")
             .withColumnRenamed("source_file", "_src").withColumnRenamed("row_no", "_row"))
-    stored_wins = prev.select(*ops.FACILITY_COLUMNS, *_ORDER)
-    union = stored_wins.unionByName(rows.select(*ops.FACILITY_COLUMNS, *_ORDER))
-    merged = (union.groupBy("facility_id")
-              .agg(F.max_by(F.struct(*[c for c in ops.FACILITY_COLUMNS if c != "facility_id"], *_ORDER),
-                            F.struct(F.coalesce(F.col("_src"), F.lit("")),
-                                     F.coalesce(F.col("_row"), F.lit(-1)))).alias("r"))
-              .select("facility_id", "r.*"))
-    write_table(merged, _path(out_dir, "facilities", batch_id, attempt))
-    # stub corporations: the earliest (file, line) naming an unknown id wins
+    write_table(_pick(rows.select(*ops.FACILITY_COLUMNS, *_ORDER), "facility_id", latest=True),
+                _path(out_dir, "facility_deltas", batch_id, attempt))
+    # stub corporations: the earliest (file, line) naming an unknown id
     stubs = ops.stub_corporations(cleaned, t.corporations, as_of, name_col="_corporation_name")
     first_rows = (cleaned.where(F.col("corporation_id").isNotNull() & (F.col("_corporation_name") != ""))
                   .groupBy("corporation_id")
                   .agg(F.min(F.struct("source_file", "row_no")).alias("k"))
                   .select("corporation_id", F.col("k.source_file").alias("_src"),
                           F.col("k.row_no").alias("_row")))
-    new = stubs.join(first_rows, "corporation_id")
-    cols = ops.CORPORATION_COLUMNS + _ORDER
-    corp_union = prev_corp.select(*cols).unionByName(new.select(*cols))
-    corp = (corp_union.groupBy("corporation_id")
-            .agg(F.min_by(F.struct(*[c for c in cols if c != "corporation_id"]),
-                          F.struct(F.col("_src").isNotNull(), F.col("_src"), F.col("_row"))).alias("r"))
-            .select("corporation_id", "r.*"))
-    write_table(corp, _path(out_dir, "corporations", batch_id, attempt))
-    logs = t.collection_logs
-    events = run_events(logs, "incremental_registry_ingest",
+    write_table(stubs.join(first_rows, "corporation_id").select(*ops.CORPORATION_COLUMNS, *_ORDER),
+                _path(out_dir, "stub_deltas", batch_id, attempt))
+    events = run_events(t.collection_logs, "incremental_registry_ingest",
                         accepted.agg(F.count(F.lit(1)).alias("records")), as_of)
     write_table(events.withColumn("batch_id", F.lit(batch_id)), _path(out_dir, "run_log", batch_id, attempt))
     # the batch is complete: record it (a replay records a second, equal attempt)
@@ -90,6 +72,27 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
      .write.mode("append").parquet(f"{out_dir}/commits"))
 
 
+def _pick(df: DataFrame, key: str, latest: bool) -> DataFrame:
+    """Per key, the row with the greatest (``latest``) or smallest (file, line).
+
+    Stored rows carry no file and rank before every loaded row.
+    """
+    rest = [c for c in df.columns if c != key]
+    order = F.struct(F.col("_src").isNotNull(), F.col("_src"), F.col("_row"))
+    pick = F.max_by if latest else F.min_by
+    return df.groupBy(key).agg(pick(F.struct(*rest), order).alias("r")).select(key, "r.*")
+
+
+def _committed_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+    done = committed(spark, out_dir)
+    if done is None:
+        return None
+    commits = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.option("basePath", f"{out_dir}/{table}").parquet(f"{out_dir}/{table}")
+    return as_utc(rows.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
+                  .drop("batch_id", "attempt"))
+
+
 def run_registry_ingest(spark: SparkSession, landing_dir: str, root: str, out_dir: str,
                         checkpoint_dir: str, as_of=None, max_files_per_trigger: int | None = None) -> int:
     """Take every file landed so far (``availableNow``) and merge it.
@@ -142,14 +145,33 @@ def last_batch(spark: SparkSession, out_dir: str) -> int:
     return -1 if row is None or row.b is None else int(row.b)
 
 
-def facilities_after(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The facilities table after the newest committed batch."""
-    done = committed(spark, out_dir)
-    last = None if done is None else done.orderBy(F.col("batch_id").desc(), "attempt").first()
-    if last is None:
+def facilities_after(spark: SparkSession, out_dir: str, root: str | None = None) -> DataFrame:
+    """The facilities table after every committed batch.
+
+    Stored facilities (from ``root``, when given) merged with the committed
+    deltas: per site the row from the greatest (file, line) wins, a stored
+    row only when no batch touched the site.
+    """
+    deltas = _committed_rows(spark, out_dir, "facility_deltas")
+    if deltas is None:
         raise FileNotFoundError(f"no committed batch under {out_dir}")
-    return (as_utc(spark.read.parquet(_path(out_dir, "facilities", last.batch_id, last.attempt)))
-            .select(*ops.FACILITY_COLUMNS))
+    rows = deltas.select(*ops.FACILITY_COLUMNS, *_ORDER)
+    if root is not None:
+        base = (Tables(spark, root).facilities.withColumn("_src", F.lit(None).cast("string"))
+                .withColumn("_row", F.lit(None).cast("long")))
+        rows = base.select(*ops.FACILITY_COLUMNS, *_ORDER).unionByName(rows)
+    return _pick(rows, "facility_id", latest=True).select(*ops.FACILITY_COLUMNS)
+
+
+def corporations_after(spark: SparkSession, out_dir: str, root: str) -> DataFrame:
+    """Stored corporations plus the stubs the committed batches created."""
+    base = (Tables(spark, root).corporations.withColumn("_src", F.lit(None).cast("string"))
+            .withColumn("_row", F.lit(None).cast("long")))
+    stubs = _committed_rows(spark, out_dir, "stub_deltas")
+    rows = base.select(*ops.CORPORATION_COLUMNS, *_ORDER)
+    if stubs is not None:
+        rows = rows.unionByName(stubs.select(*ops.CORPORATION_COLUMNS, *_ORDER))
+    return _pick(rows, "corporation_id", latest=False).select(*ops.CORPORATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- master, financial and facility files

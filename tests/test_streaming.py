@@ -38,9 +38,12 @@ def test_registry_stream_equals_full_load_across_restarts(spark, odd_dir, scratc
             .write.mode("append").parquet(landing)
     b2 = run_registry_ingest(spark, landing, odd_dir, out, ck, as_of=AS_OF, max_files_per_trigger=1)
     assert b2 > b1
-    got = facilities_after(spark, out)
+    got = facilities_after(spark, out, odd_dir)
     want = L.registry_release_load(spark, odd_dir, as_of=AS_OF, out_dir=os.path.join(scratch_dir, "full"))
     assert _rows(got) == _rows(want)
+    from careledger.streaming.ingest import corporations_after
+    full_corp = spark.read.parquet(os.path.join(scratch_dir, "full", "corporations.parquet"))
+    assert _rows(corporations_after(spark, out, odd_dir)) == _rows(full_corp)
     # nothing new: no batch, a 'skipped' event
     b3 = run_registry_ingest(spark, landing, odd_dir, out, ck, as_of=AS_OF)
     assert b3 == b2
