@@ -635,3 +635,31 @@ UNION ALL SELECT * FROM batch
            postal=_sql_strip("postal_code"), pref=_sql_strip("prefecture"),
            city=_sql_strip("city"), addr=_sql_strip("address"),
            mgmt=_sql_strip("management_type"))
+
+CASCADE_DELETE_SQL = """
+WITH ids AS (SELECT corporation_id FROM corporations c
+             WHERE NOT EXISTS (SELECT 1 FROM facilities f WHERE f.corporation_id = c.corporation_id)),
+counts AS (
+  SELECT 'corporations' AS table_name, count(*) AS rows_before,
+         count(*) FILTER (WHERE corporation_id IN (SELECT corporation_id FROM ids)) AS rows_removed
+  FROM corporations
+  UNION ALL
+  SELECT 'facilities', count(*), count(*) FILTER (WHERE corporation_id IN (SELECT corporation_id FROM ids))
+  FROM facilities
+  UNION ALL
+  SELECT 'corporation_financials', count(*),
+         count(*) FILTER (WHERE corporation_id IN (SELECT corporation_id FROM ids))
+  FROM corporation_financials)
+SELECT table_name, rows_before::BIGINT AS rows_before, rows_removed::BIGINT AS rows_removed,
+       (rows_before - rows_removed)::BIGINT AS rows_after
+FROM counts
+"""
+
+PATCH_ROWS_SQL = """
+SELECT corporation_id, name, type,
+       CASE WHEN postal_code LIKE '%-%' THEN replace(postal_code, '-', '') ELSE postal_code END AS postal_code,
+       prefecture, city,
+       CASE WHEN length(address) > 200 THEN NULL ELSE address END AS address,
+       established_date, updated_at
+FROM corporations
+"""

@@ -332,6 +332,18 @@ def prefecture_summary(spark: SparkSession, root: str,
         "service_breakdown")
 
 
+PREFECTURE_SUMMARY_SQL = """
+WITH f AS (SELECT * FROM facilities WHERE prefecture = '{pref}'),
+per AS (SELECT coalesce(service_type, 'null') AS k, count(*) AS n FROM f GROUP BY 1),
+tot AS (SELECT count(*) AS n, coalesce(sum(capacity), 0) AS cap FROM f)
+SELECT '{pref}' AS prefecture, tot.n::BIGINT AS facility_count, tot.cap::BIGINT AS total_capacity,
+       CASE WHEN tot.n = 0 THEN 0.0 ELSE {avg} END AS avg_capacity,
+       coalesce((SELECT map(list(k ORDER BY k), list(n::BIGINT ORDER BY k)) FROM per), MAP {{}})
+         AS service_breakdown
+FROM tot
+""".format(pref=DEFAULT_PREFECTURE, avg=sql_half_even("tot.cap", "tot.n", 2))
+
+
 def match_status_share(spark: SparkSession, root: str) -> DataFrame:
     """Per link status: facilities, distinct corporations and share in percent."""
     fac = Tables(spark, root).facilities

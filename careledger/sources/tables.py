@@ -147,7 +147,9 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin first.  Scans of many files pass through
     unchanged, so large inputs pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context cannot tell; leave the scan as is
+        return df
+    return df.repartition(cores) if parts < cores else df

@@ -19,6 +19,7 @@ CASES = [
     (r.service_type_stats, r.SERVICE_TYPE_STATS_SQL, False),
     (r.count_by_service, r.COUNT_BY_SERVICE_SQL, False),
     (r.match_status_share, r.MATCH_STATUS_SHARE_SQL, False),
+    (r.prefecture_summary, r.PREFECTURE_SUMMARY_SQL, False),
     (r.available_fiscal_years, r.AVAILABLE_FISCAL_YEARS_SQL, True),
     (r.corporation_profile, r.CORPORATION_PROFILE_SQL, False),
     (r.capacity_at_fiscal_start, r.CAPACITY_AT_FISCAL_START_SQL, False),
