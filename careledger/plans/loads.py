@@ -663,3 +663,35 @@ SELECT corporation_id, name, type,
        established_date, updated_at
 FROM corporations
 """
+
+INSERT_CORPORATIONS_SQL = """
+SELECT DISTINCT {cid} AS corporation_id,
+       CASE WHEN {cid} IN (SELECT corporation_id FROM corporations) THEN 'refused' ELSE 'inserted' END
+         AS outcome
+FROM corporation_rows WHERE {cid} <> '' AND {name_ok}
+""".format(cid=_sql_strip("corporation_id"), name_ok=f"{_sql_strip('name')} <> ''")
+
+
+def _violation_sql() -> str:
+    parts = []
+    for table, key in _KEYS.items():
+        cols = [c for c, f in ((f.name, f) for f in SCHEMAS[table].fields)]
+        kv = f"CAST({key} AS VARCHAR)"
+        parts.append(f"SELECT '{table}', {kv}, 'primary_key', '{key}' FROM {table} "
+                     f"GROUP BY {key} HAVING count(*) > 1")
+        for c in _NOT_NULL[table]:
+            parts.append(f"SELECT '{table}', {kv}, 'not_null', '{c}' FROM {table} WHERE {c} IS NULL")
+        for c in cols:
+            if c in _LIMITS and isinstance(SCHEMAS[table][c].dataType, T.StringType):
+                limit = 100 if (table == "api_keys" and c == "name") else _LIMITS[c]
+                parts.append(f"SELECT '{table}', {kv}, 'max_length', '{c}' FROM {table} "
+                             f"WHERE length({c}) > {limit}")
+        if table in ("facilities", "corporation_financials"):
+            parts.append(f"SELECT '{table}', {kv}, 'foreign_key', 'corporation_id' FROM {table} t "
+                         f"WHERE corporation_id IS NOT NULL AND NOT EXISTS "
+                         f"(SELECT 1 FROM corporations c WHERE c.corporation_id = t.corporation_id)")
+    return ("SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) +
+            "\n) v(table_name, key_value, rule, column_name)")
+
+
+CONSTRAINT_VIOLATIONS_SQL = _violation_sql()

@@ -419,3 +419,10 @@ def bi_service_mix(spark: SparkSession, root: str) -> DataFrame:
 BI_SERVICE_MIX_SQL = "SELECT * FROM (" + SERVICE_PREFECTURE_SUMMARY_SQL + """) v
 ORDER BY service_type ASC, facility_count DESC, prefecture ASC NULLS LAST
 """
+
+
+REPORTING_VIEWS_SQL = """
+SELECT 'v_corporation_summary' AS view_name, (SELECT count(*) FROM ({a}))::BIGINT AS rows
+UNION ALL SELECT 'v_regional_summary', (SELECT count(*) FROM ({b}))::BIGINT
+UNION ALL SELECT 'v_service_type_summary', (SELECT count(*) FROM ({c}))::BIGINT
+""".format(a=CORPORATION_YEAR_SUMMARY_SQL, b=REGIONAL_YEAR_SUMMARY_SQL, c=SERVICE_PREFECTURE_SUMMARY_SQL)

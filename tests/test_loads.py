@@ -181,3 +181,11 @@ def test_default_cleanups_match_sql(spark, request, which, scratch_dir):
     con = duck(root)
     assert_same(L.cascade_delete(spark, root, out_dir=scratch_dir + "/d"), con, L.CASCADE_DELETE_SQL)
     assert_same(L.patch_rows(spark, root, out_dir=scratch_dir + "/p"), con, L.PATCH_ROWS_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_checks_match_sql(spark, request, which, scratch_dir):
+    root = request.getfixturevalue(which)
+    con = duck(root)
+    assert_same(L.constraint_violations(spark, root), con, L.CONSTRAINT_VIOLATIONS_SQL)
+    assert_same(L.insert_corporations(spark, root, out_dir=scratch_dir + "/i"), con, L.INSERT_CORPORATIONS_SQL)

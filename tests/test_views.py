@@ -21,6 +21,7 @@ CASES = [
     (v.bi_top_corporations, v.BI_TOP_CORPORATIONS_SQL, True),
     (v.bi_regional, v.BI_REGIONAL_SQL, True),
     (v.bi_service_mix, v.BI_SERVICE_MIX_SQL, True),
+    (v.reporting_views, v.REPORTING_VIEWS_SQL, False),
 ]
 
 
