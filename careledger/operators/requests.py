@@ -122,16 +122,17 @@ def latency_p95(events: DataFrame, width: str = "5 minutes", slide: str = "30 se
 
     ``percentile_disc`` gives the smallest duration with at least 95% of the
     window's durations at or below it.  The per-handler and overall rows are
-    one aggregate over grouping sets, so the window expansion runs once.
+    two aggregates: one grouping-sets aggregate would feed every expanded
+    row twice into the percentile's sort and was slower.
     """
     w = _windowed(events, width, slide)
-    g = (w.groupingSets([["w", "handler"], ["w"]], "w", "handler")
-         .agg(F.count(F.lit(1)).alias("requests"),
-              F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)").alias("_p95"),
-              F.grouping("handler").alias("_all")))
-    return g.select(F.col("w.start").alias("window_start"),
-                    F.when(F.col("_all") == 1, F.lit("*")).otherwise(F.col("handler")).alias("handler"),
-                    F.col("requests").cast("long"), F.col("_p95").cast("double").alias("p95_ms"))
+    p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)")
+    per_handler = w.groupBy("w", "handler").agg(F.count(F.lit(1)).alias("requests"), p95.alias("_p95"))
+    overall = (w.groupBy("w").agg(F.count(F.lit(1)).alias("requests"), p95.alias("_p95"))
+               .withColumn("handler", F.lit("*")))
+    both = per_handler.unionByName(overall)
+    return both.select(F.col("w.start").alias("window_start"), "handler",
+                       F.col("requests").cast("long"), F.col("_p95").cast("double").alias("p95_ms"))
 
 
 def approx_latency_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
