@@ -153,3 +153,23 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:  # sessions without a local context cannot tell; leave the scan as is
         return df
     return df.repartition(cores) if parts < cores else df
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, key: str | None = None,
+                        lower: int | None = None, upper: int | None = None,
+                        partitions: int = 64, properties: dict[str, str] | None = None) -> DataFrame:
+    """Scan a table of an existing relational database over JDBC.
+
+    With a numeric ``key`` and its bounds the read is split into
+    ``partitions`` range queries that run in parallel; without them one
+    task reads the whole table.  Columns and filters applied to the result
+    are pushed into the database's queries.  Needs the database's JDBC
+    driver on the classpath (not part of this library's tests).
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if key is not None and lower is not None and upper is not None:
+        reader = (reader.option("partitionColumn", key).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", partitions))
+    return reader.load()
