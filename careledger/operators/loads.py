@@ -267,3 +267,28 @@ def stub_corporations(rows: DataFrame, corporations: DataFrame, as_of,
         F.lit(None).cast("string").alias("postal_code"), "prefecture",
         F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("address"),
         F.lit(None).cast("date").alias("established_date"), _ts(as_of).alias("updated_at"))
+
+
+def insert_rows(stored: DataFrame, batch: DataFrame, key: str, defaults: dict | None = None):
+    """Bulk insert: (table with new keys added, outcome per batch key).
+
+    Batch columns missing from the table's schema are ignored; absent ones
+    take ``defaults`` (else NULL).  A key already stored is 'refused' and
+    its stored row stays; a key repeated in the batch is inserted once
+    (its first row by the batch's ``_order`` column when given).
+    """
+    defaults = defaults or {}
+    cols = []
+    for f in stored.schema.fields:
+        if f.name in batch.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    order = [F.col("_order")] if "_order" in batch.columns else [F.lit(0)]
+    rows = batch.select(*cols, *(["_order"] if "_order" in batch.columns else []))
+    rows = _first(rows.withColumn("_o", order[0]), key, [F.col("_o")]).drop("_o", "_order")
+    flagged = rows.join(stored.select(key, F.lit(True).alias("_stored")), key, "left")
+    inserted = flagged.where(F.col("_stored").isNull()).drop("_stored")
+    outcome = flagged.select(key, F.when(F.col("_stored"), F.lit("refused"))
+                             .otherwise(F.lit("inserted")).alias("outcome"))
+    return stored.unionByName(inserted.select(*stored.columns)), outcome

@@ -695,3 +695,28 @@ def _violation_sql() -> str:
 
 
 CONSTRAINT_VIOLATIONS_SQL = _violation_sql()
+
+
+def insert_facilities(spark: SparkSession, root: str, rows: DataFrame, as_of=None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Bulk-insert facility rows, refusing facility ids already stored.
+
+    ``rows`` carries any of the facility columns; absent ones take the
+    table's defaults (``match_status`` 'matched' when an owner is given,
+    'unmatched' otherwise; ``updated_at`` ``as_of``).  Writes the facilities
+    with the inserted rows added and returns the outcome per id.
+    """
+    as_of = as_of or _now()
+    out = _out(spark, out_dir, "insert_facilities")
+    stored = Tables(spark, root).facilities
+    if "match_status" not in rows.columns:
+        status = F.lit("unmatched")
+        if "corporation_id" in rows.columns:
+            status = F.when(F.col("corporation_id").isNotNull(), F.lit("matched")).otherwise(status)
+        rows = rows.withColumn("match_status", status)
+    if "updated_at" not in rows.columns:
+        rows = rows.withColumn("updated_at", F.lit(as_of).cast("timestamp"))
+    table, outcome = ops.insert_rows(stored, rows, "facility_id")
+    write_table(outcome, f"{out}/outcome.parquet")
+    write_table(table, f"{out}/facilities.parquet", sort_within=["facility_id"])
+    return _read(spark, f"{out}/outcome.parquet")

@@ -189,3 +189,18 @@ def test_checks_match_sql(spark, request, which, scratch_dir):
     con = duck(root)
     assert_same(L.constraint_violations(spark, root), con, L.CONSTRAINT_VIOLATIONS_SQL)
     assert_same(L.insert_corporations(spark, root, out_dir=scratch_dir + "/i"), con, L.INSERT_CORPORATIONS_SQL)
+
+
+def test_insert_facilities(spark, sf_small, scratch_dir):
+    import datetime as dt
+    stored_id = Tables(spark, sf_small).facilities.first().facility_id
+    # made-up rows: one new site (twice), one already stored
+    rows = spark.createDataFrame(
+        [("9999999901", "新しい事業所", None, 1), ("9999999901", "重複", None, 2), (stored_id, "既存", None, 3)],
+        "facility_id string, name string, corporation_id string, _order int")
+    out = L.insert_facilities(spark, sf_small, rows, as_of=dt.datetime(2026, 4, 1), out_dir=scratch_dir)
+    assert {r.facility_id: r.outcome for r in out.collect()} == {"9999999901": "inserted", stored_id: "refused"}
+    fac = spark.read.parquet(scratch_dir + "/facilities.parquet")
+    new = fac.where(F.col("facility_id") == "9999999901").collect()
+    assert [(r.name, r.match_status) for r in new] == [("新しい事業所", "unmatched")]
+    assert fac.count() == Tables(spark, sf_small).facilities.count() + 1
