@@ -83,11 +83,12 @@ def _pick(df: DataFrame, key: str, latest: bool) -> DataFrame:
     return df.groupBy(key).agg(pick(F.struct(*rest), order).alias("r")).select(key, "r.*")
 
 
-def _committed_rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
+def _committed_rows(spark: SparkSession, out_dir: str, table: str, after: int = -1) -> DataFrame | None:
     done = committed(spark, out_dir)
     if done is None:
         return None
-    commits = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    commits = (done.where(F.col("batch_id") > after)
+               .groupBy("batch_id").agg(F.min("attempt").alias("attempt")))
     rows = spark.read.option("basePath", f"{out_dir}/{table}").parquet(f"{out_dir}/{table}")
     return as_utc(rows.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
                   .drop("batch_id", "attempt"))
@@ -145,22 +146,61 @@ def last_batch(spark: SparkSession, out_dir: str) -> int:
     return -1 if row is None or row.b is None else int(row.b)
 
 
+def _latest_compaction(spark: SparkSession, out_dir: str):
+    try:
+        return (spark.read.parquet(f"{out_dir}/compactions")
+                .orderBy(F.col("upto").desc(), "attempt").first())
+    except Exception:  # never compacted, so the folder does not exist
+        return None
+
+
+def _facility_rows(spark: SparkSession, out_dir: str, root: str | None) -> DataFrame:
+    """Rows to merge: the newest compaction (or the stored table) and later deltas."""
+    comp = _latest_compaction(spark, out_dir)
+    if comp is not None:
+        base = as_utc(spark.read.parquet(f"{out_dir}/compacted/upto={comp.upto}/attempt={comp.attempt}"))
+        after = comp.upto
+    else:
+        base, after = None, -1
+        if root is not None:
+            base = (Tables(spark, root).facilities.withColumn("_src", F.lit(None).cast("string"))
+                    .withColumn("_row", F.lit(None).cast("long")))
+    deltas = _committed_rows(spark, out_dir, "facility_deltas", after)
+    parts = [p.select(*ops.FACILITY_COLUMNS, *_ORDER) for p in (base, deltas) if p is not None]
+    if not parts:
+        raise FileNotFoundError(f"no committed batch under {out_dir}")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def facilities_after(spark: SparkSession, out_dir: str, root: str | None = None) -> DataFrame:
     """The facilities table after every committed batch.
 
-    Stored facilities (from ``root``, when given) merged with the committed
-    deltas: per site the row from the greatest (file, line) wins, a stored
-    row only when no batch touched the site.
+    The stored facilities (from ``root``, when given) or the newest
+    compaction, merged with the later committed deltas: per site the row
+    from the greatest (file, line) wins, a stored row only when no batch
+    touched the site.
     """
-    deltas = _committed_rows(spark, out_dir, "facility_deltas")
-    if deltas is None:
-        raise FileNotFoundError(f"no committed batch under {out_dir}")
-    rows = deltas.select(*ops.FACILITY_COLUMNS, *_ORDER)
-    if root is not None:
-        base = (Tables(spark, root).facilities.withColumn("_src", F.lit(None).cast("string"))
-                .withColumn("_row", F.lit(None).cast("long")))
-        rows = base.select(*ops.FACILITY_COLUMNS, *_ORDER).unionByName(rows)
-    return _pick(rows, "facility_id", latest=True).select(*ops.FACILITY_COLUMNS)
+    return _pick(_facility_rows(spark, out_dir, root), "facility_id", latest=True) \
+        .select(*ops.FACILITY_COLUMNS)
+
+
+def compact_facilities(spark: SparkSession, out_dir: str, root: str) -> int:
+    """Fold the committed deltas into one table, so reads stop growing with batches.
+
+    Writes the merged rows (with their ordering keys) as of the newest
+    committed batch under a fresh attempt folder and records it; later reads
+    start from it and add only newer deltas.  Earlier deltas stay in place.
+    Returns the batch id the compaction covers (-1: nothing to compact).
+    """
+    upto = last_batch(spark, out_dir)
+    if upto < 0:
+        return -1
+    merged = _pick(_facility_rows(spark, out_dir, root), "facility_id", latest=True)
+    attempt = uuid.uuid4().hex
+    write_table(merged, f"{out_dir}/compacted/upto={upto}/attempt={attempt}")
+    (spark.range(1).select(F.lit(upto).cast("long").alias("upto"), F.lit(attempt).alias("attempt"))
+     .write.mode("append").parquet(f"{out_dir}/compactions"))
+    return upto
 
 
 def corporations_after(spark: SparkSession, out_dir: str, root: str) -> DataFrame:

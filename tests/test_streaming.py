@@ -32,6 +32,9 @@ def test_registry_stream_equals_full_load_across_restarts(spark, odd_dir, scratc
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     b1 = run_registry_ingest(spark, landing, odd_dir, out, ck, as_of=AS_OF, max_files_per_trigger=2)
     assert b1 >= 0
+    from careledger.streaming.ingest import compact_facilities, corporations_after
+    # fold the first batches' deltas into one table; later reads add newer deltas to it
+    assert compact_facilities(spark, out, odd_dir) == b1
     # the rest lands; the restarted query takes only the new files
     for i in range(0, len(second), 3):
         raw.where(F.col("source_file").isin(second[i:i + 3])).coalesce(1) \
@@ -41,9 +44,10 @@ def test_registry_stream_equals_full_load_across_restarts(spark, odd_dir, scratc
     got = facilities_after(spark, out, odd_dir)
     want = L.registry_release_load(spark, odd_dir, as_of=AS_OF, out_dir=os.path.join(scratch_dir, "full"))
     assert _rows(got) == _rows(want)
-    from careledger.streaming.ingest import corporations_after
     full_corp = spark.read.parquet(os.path.join(scratch_dir, "full", "corporations.parquet"))
     assert _rows(corporations_after(spark, out, odd_dir)) == _rows(full_corp)
+    assert compact_facilities(spark, out, odd_dir) == b2
+    assert _rows(facilities_after(spark, out, odd_dir)) == _rows(want)
     # nothing new: no batch, a 'skipped' event
     b3 = run_registry_ingest(spark, landing, odd_dir, out, ck, as_of=AS_OF)
     assert b3 == b2
