@@ -244,3 +244,40 @@ def alert_inputs_stream(spark: SparkSession, log_dir: str, samples_dir: str, out
                    .option("checkpointLocation", f"{checkpoint_dir}/{name}")
                    .trigger(availableNow=True).start())
     return out
+
+
+def latency_p95_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                       width: str = "5 minutes", slide: str = "30 seconds", delay: str = DEFAULT_DELAY,
+                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Exact p95 per sliding window, per handler and overall, from arriving lines.
+
+    Two append-mode queries (one aggregate each, so each keeps its own
+    watermark) write ``per_handler`` and ``overall`` below ``out_dir``;
+    :func:`latency_p95_rows` reads them as one table.  A window is written
+    once the watermark passes its end.
+    """
+    p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)")
+    queries = []
+    for name, keys in (("per_handler", ["handler"]), ("overall", [])):
+        reader = spark.readStream.schema(SCHEMAS["request_log"])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        parsed = req.parse_lines(as_utc(reader.parquet(source_dir))).where(F.col("_ok"))
+        events = req.to_events(parsed.withWatermark("_ts", delay)
+                               .dropDuplicatesWithinWatermark(["instance", "line"]))
+        g = (events.groupBy(F.window("ts", width, slide).alias("w"), *keys)
+             .agg(F.count(F.lit(1)).alias("requests"), p95.alias("p95_ms")))
+        handler = F.col("handler") if keys else F.lit("*")
+        out = g.select(F.col("w.start").alias("window_start"), handler.alias("handler"),
+                       F.col("requests").cast("long"), F.col("p95_ms").cast("double"))
+        queries.append(out.writeStream.outputMode("append").format("parquet")
+                       .option("path", f"{out_dir}/{name}")
+                       .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+                       .trigger(availableNow=True).start())
+    return queries
+
+
+def latency_p95_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows written by :func:`latency_p95_stream`, both parts."""
+    return (spark.read.parquet(f"{out_dir}/per_handler")
+            .unionByName(spark.read.parquet(f"{out_dir}/overall")))

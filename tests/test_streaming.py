@@ -215,3 +215,18 @@ def test_facility_file_stream_equals_full_load(spark, odd_dir, scratch_dir):
     assert _rows(table_after(spark, out, "facilities", odd_dir)) == _rows(want)
     assert _rows(table_after(spark, out, "corporations", odd_dir)) == \
         _rows(spark.read.parquet(full + "/corporations.parquet"))
+
+
+def test_latency_stream_equals_batch_on_closed_windows(spark, sf_small, scratch_dir):
+    from careledger.plans.operations import latency_p95, request_events
+    from careledger.streaming.requests import latency_p95_rows, latency_p95_stream
+    landing = os.path.join(scratch_dir, "log")
+    _land_log(spark, sf_small, landing, parts=4)
+    out = os.path.join(scratch_dir, "p95")
+    for q in latency_p95_stream(spark, landing, out, os.path.join(scratch_dir, "ck"), max_files_per_trigger=1):
+        q.awaitTermination()
+    newest = request_events(spark, sf_small).agg(F.max("ts")).first()[0]
+    closed = newest - dt.timedelta(hours=2, minutes=5)
+    got = latency_p95_rows(spark, out).where(F.col("window_start") < F.lit(closed))
+    want = latency_p95(spark, sf_small).where(F.col("window_start") < F.lit(closed))
+    assert _rows(got) == _rows(want) and want.count() > 0
