@@ -11,6 +11,8 @@ The ``*_SQL`` constants are the plain join-then-group statements.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from careledger.functions.numeric import (round_half_away, round_half_away_to_lo
                                          sql_half_away, sql_half_away_long)
 from careledger.operators.rollup import corporation_year_pairs, pair_weight
 from careledger.plans.common import DEFAULT_FISCAL_YEAR
+from careledger.session import run_dir
 from careledger.sources.tables import Tables, write_table
 
 #: Names under which :func:`reporting_views` publishes the three views.
@@ -343,10 +346,7 @@ def summary_snapshot_refresh(spark: SparkSession, root: str, as_of=None,
     the previous snapshot is never disturbed; the new folder replaces it
     by reference.  Returns the written snapshot.
     """
-    from careledger.session import run_dir
-    import datetime as _dt
-
-    as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     out = out_dir or run_dir(spark, "summary_snapshot")
     path = f"{out}/corporation_summary.parquet"
     write_table(summary_snapshot(spark, root, as_of), path, partition_by=None,
