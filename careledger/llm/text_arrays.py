@@ -116,6 +116,19 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all ranges of ``size`` bytes, in order of their first bytes."""
+    sums = prefix_hashes(data)
+    n = max(len(data) - size + 1, 0)
+    return mix((sums[size:] - sums[:n]) * _power(_INVERSE, n)[:n]) if n else sums[:0]
+
+
+def stretches(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``first[0], first[0] + 1, ...``: all places of consecutive stretches."""
+    ends = np.cumsum(lengths)
+    return np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def words_of(block: Block, word_bytes: np.ndarray = SPACED) -> Words:
     """Words of all texts, lower-cased, with their hashes; none crosses two texts."""
     data = lower_ascii(block.data)
