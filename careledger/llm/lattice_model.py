@@ -2,9 +2,10 @@
 
 The pieces come from an existing tokenizer; their probabilities are learned from
 the training documents.  A forward recursion adds up, in log space, the
-probabilities of every way to cut a word into pieces.  No piece spans two words,
-so a text's probability is the product over its words and its end.  Beside it
-stands a word model with add-one smoothing, as a yardstick.
+probabilities of every way to cut a word into pieces.  A word of the training
+documents is a piece by itself, too.  No piece spans two words, so a text's
+probability is the product over its words and its end.  Beside it stands a word
+model with add-one smoothing, as a yardstick.
 """
 
 from __future__ import annotations
@@ -155,25 +156,27 @@ def _counter(tokenizer: bytes):
     return count
 
 
-def _scorer(lattice: Lattice, frequent: np.ndarray, logs: np.ndarray):
-    """Lattice scores, the frequent words' part of the word model, and the rare words of each text."""
+def _scorer(lattice: Lattice, frequent: np.ndarray, counts: np.ndarray, whole: float, total: int):
+    """Scores of frequent words and ends, summed per text, and the rare words with their lattice scores."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", BLOCK):
             words = words_of(block)
             keys, at, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-            own = word_scores(lower_ascii(block.data), words.starts[at], words.ends[at], lattice)
-            near = np.minimum(np.searchsorted(frequent, keys), max(len(frequent) - 1, 0))
-            known = frequent[near] == keys if len(frequent) else np.zeros(len(keys), bool)
-            part = np.where(known, logs[near], 0.0) if len(frequent) else np.zeros(len(keys))
+            own = word_scores(lower_ascii(block.data), words.starts[at], words.ends[at], lattice) + np.log1p(-whole)
+            near = np.searchsorted(frequent[:-1], keys)
+            known = frequent[near] == keys
+            n_seen = np.where(known, counts[near], 0)
+            mixed = np.where(known, np.logaddexp(own, np.log(np.maximum(whole * n_seen / max(total, 1), 1e-300))), 0.0)
             n = len(block.rows)
-            total = lambda values, n=n, row=words.row: np.bincount(row, weights=values, minlength=n).astype(np.float64)
+            sums = lambda values, n=n, row=words.row: np.bincount(row, weights=values, minlength=n).astype(np.float64)
             rare = np.flatnonzero(~known[place])
+            bounds = np.searchsorted(words.row[rare], np.arange(n + 1))
             yield pa.RecordBatch.from_arrays([
-                block.rows.column("doc_id"), pa.array(np.diff(words.firsts) + 1), pa.array(total(own[place]) + lattice.end),
-                pa.array(total(known[place].astype(float)).astype(np.int64)), pa.array(total(part[place])),
-                lists(words.hashes[rare], np.searchsorted(words.row[rare], np.arange(n + 1)))],
-                ["doc_id", "n_tokens", "lattice", "n_frequent", "frequent", "rare"])
+                block.rows.column("doc_id"), pa.array(np.diff(words.firsts) + 1), pa.array(sums(mixed[place])),
+                pa.array(sums(known[place].astype(float)).astype(np.int64)), pa.array(sums(np.log10(n_seen + 1.0)[place])),
+                lists(words.hashes[rare], bounds), lists(own[place[rare]].astype(np.float32), bounds)],
+                ["doc_id", "n_tokens", "score", "n_known", "base", "rare", "ways"])
 
     return score
 
@@ -188,29 +191,42 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: bytes) -> DataFram
     n_known`` (tokens seen in training), ``train_tokens, base_score`` (word
     model) and ``score`` (all segmentations).  A null text is an empty one: only
     its end is scored.
+
+    Whole words get the share of probability that fits how often training
+    tokens repeat an earlier one; the smaller pieces share the rest.
     """
-    counts = stored(docs.where(training).select("text").mapInArrow(_counter(tokenizer), "kind int, key long, n long")
-                    .groupBy("kind", "key").agg(F.sum("n").alias("n")), "token-counts")
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
-    pieces = {row.key: row.n for row in counts.where(F.col("kind") == PIECE).collect()}
-    n_texts = counts.where(F.col("kind") == TEXTS).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    found = stored(docs.where(training).select("text").mapInArrow(_counter(tokenizer), "kind int, key long, n long")
+                   .groupBy("kind", "key").agg(F.sum("n").alias("n")), "token-counts")
+    words = found.where(F.col("kind") == WORD).select("key", "n")
+    pieces = {row.key: row.n for row in found.where(F.col("kind") == PIECE).collect()}
+    n_texts = found.where(F.col("kind") == TEXTS).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = n_words + n_texts, distinct + (n_texts > 0)
+    whole = total / (total + distinct) if total else 0.0
 
     frequent = words.where(F.col("n") >= F.lit(total * FREQUENT)).toArrow()
     keys = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    logs = np.log10(frequent.column("n").to_numpy()[order] + 1.0)
+    # one more entry, so that each search ends at a place; it equals no word
+    keys, counts = np.append(keys[order], np.uint64(0)), np.append(frequent.column("n").to_numpy()[order], 0)
+    lattice = build_lattice(tokenizer, pieces, n_texts)
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        _scorer(build_lattice(tokenizer, pieces, n_texts), keys[order], logs),
-        "doc_id long, n_tokens long, lattice double, n_frequent long, frequent double, rare array<long>"), "text-scores")
-    rare = (scored.select("doc_id", F.explode("rare").alias("key")).join(words, "key").groupBy("doc_id")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("seen")))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    base = F.col("frequent") + zero("seen") + float(np.log10(n_texts + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + zero("n_rare") + F.lit(int(n_texts > 0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("lattice") / float(np.log(10))).alias("score"))
+        _scorer(lattice, keys, counts, whole, total),
+        "doc_id long, n_tokens long, score double, n_known long, base double, rare array<long>, ways array<float>"), "text-scores")
+
+    seen = F.log(F.col("n") * (whole / max(total, 1)))
+    ways = F.col("way.ways").cast("double")
+    mixed = F.when(F.col("n").isNull(), ways).otherwise(F.greatest(seen, ways) + F.log1p(F.exp(-F.abs(seen - ways))))
+    rare = (scored.select("doc_id", F.explode(F.arrays_zip("rare", "ways")).alias("way")).join(
+        words, F.col("way.rare") == F.col("key"), "left").groupBy("doc_id").agg(
+        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"), F.sum(mixed).alias("rare_score")))
+    both = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    end = float(np.logaddexp(lattice.end + np.log1p(-whole), np.log(whole * n_texts / total) if n_texts else -np.inf))
+    base = both("base", "rare_base") + float(np.log10(n_texts + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
+    return scored.drop("rare", "ways").join(rare, "doc_id", "left").select(
+        "doc_id", "n_tokens", (both("n_known", "rare_known") + F.lit(int(n_texts > 0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        ((both("score", "rare_score") + end) / float(np.log(10))).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:

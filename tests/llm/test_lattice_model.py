@@ -41,7 +41,7 @@ def test_word_model_equals_its_formula(spark, tokenizer):
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for t in texts]
     seen = [w for row in tokens[:6] for w in row]
     for i, row in enumerate(tokens):
-        base = sum(math.log10((seen.count(w) + 1) / ((len(seen) + 1) * (len(set(seen)) + 1))) for w in row)
+        base = sum(math.log10((seen.count(w) + 1) / (len(seen) + len(set(seen)) + 1)) for w in row)
         r = found[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(row), sum(w in seen for w in row), len(seen))
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
