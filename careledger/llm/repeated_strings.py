@@ -16,15 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careledger.llm.text_arrays import lists, mix, range_hashes, prefix_hashes, rolling_hashes, stretches, text_blocks
+from careledger.llm.text_arrays import (
+    mix,
+    pack,
+    prefix_hashes,
+    range_hashes,
+    rolling_hashes,
+    stretches,
+    text_blocks,
+    unpack,
+)
 
 LENGTH = 100
 #: Bytes whose hashes choose the bucket of a window.
-GRAM = 16
+GRAM = 12
 #: Text of about so many input bytes goes to one bucket; the windows' overlaps make it three times as long.
 BUCKET_BYTES = 4 << 20
 
-_PIECES = "bucket int, docs array<long>, starts array<long>, windows array<long>, text binary"
+_PIECES = "bucket int, n int, docs binary, starts binary, windows binary, text binary"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -94,13 +103,11 @@ def _pieces(length: int, buckets: int):
             for at, count, own in zip(np.split(first, cuts), np.split(windows, cuts), np.split(bucket, cuts), strict=True):
                 if len(at):
                     text = block.data[stretches(at, count + length - 1)]
-                    rows.append((int(own[0]), docs[row[at]], at - block.bounds[row[at]], count,
-                                 pa.compress(text.tobytes(), codec="zstd", asbytes=True)))
-            columns = list(zip(*rows, strict=True))
-            bounds = np.cumsum([0, *map(len, columns[1])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), *(lists(np.concatenate(c), bounds, pa.int64()) for c in columns[1:4]),
-                 pa.array(columns[4], pa.binary())], ["bucket", "docs", "starts", "windows", "text"])
+                    rows.append((int(own[0]), docs[row[at]], at - block.bounds[row[at]], count, pack(text)))
+            packed = [(b, len(d), pack(np.diff(d, prepend=0)), pack(s), pack(w), text) for b, d, s, w, text in rows]
+            kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*packed, strict=True), kinds, strict=True)],
+                                             ["bucket", "n", "docs", "starts", "windows", "text"])
 
     return cut
 
@@ -112,13 +119,14 @@ def _copies(length: int):
         hashes, docs, starts, spans = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
         for batch in pieces.to_batches():
             for k in range(len(batch)):
-                own, first, windows = (batch.column(c)[k].values.to_numpy() for c in ("docs", "starts", "windows"))
-                text = batch.column("text")[k]
-                if not text.is_valid:
+                n, own, first, windows, text = (batch.column(c)[k].as_py() for c in ("n", "docs", "starts", "windows", "text"))
+                own, first, windows = (unpack(x, n, np.int64) for x in (own, first, windows))
+                own = np.cumsum(own)
+                if text is None:
                     spans.append((own, first, first + windows + length - 1))
                     continue
                 sizes = windows + length - 1
-                data = np.frombuffer(pa.decompress(text.as_buffer(), int(sizes.sum()), "zstd"), np.uint8)
+                data = unpack(text, int(sizes.sum()), np.uint8)
                 at = stretches(np.cumsum(sizes) - sizes, windows)
                 hashes.append(range_hashes(prefix_hashes(data), at, at + length))
                 docs.append(np.repeat(own, windows))

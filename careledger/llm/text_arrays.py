@@ -174,3 +174,18 @@ def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType | None = Non
     """Consecutive values as an Arrow list column."""
     flat = pa.array(values.view(np.int64) if values.dtype == np.uint64 else values, type=kind)
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
+
+
+_PACKED = pa.Codec("zstd", compression_level=3)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress an array; the first bytes of all values come first, then the second ones, and so on."""
+    return _PACKED.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), asbytes=True)
+
+
+def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    """The ``size`` values given to ``pack``."""
+    width = np.dtype(kind).itemsize
+    data = np.frombuffer(_PACKED.decompress(packed, size * width), np.uint8)
+    return np.ascontiguousarray(data.reshape(width, size).T).view(kind).reshape(-1)
