@@ -105,13 +105,15 @@ def parse_amount(c: str | Column, to: str = "long") -> Column:
 
     Accepts an optional sign, ASCII or full-width digits, a fraction and an
     exponent ('1e3' is 1000, '１２.５' is 12).  Thousands separators, words
-    and blanks give NULL.  The text is checked first, because Spark's own
+    and blanks give NULL, and so does what ``to`` cannot hold.  The text is checked first, because Spark's own
     number parser accepts forms such as '1d' that a loader must refuse.
     """
     s = ascii_digits(clean_cell(c))
     value = s.try_cast("double")
-    return F.when(s.rlike(_NUMBER) & ~F.isnan(value) & (F.abs(value) < F.lit(9.2e18)),
-                  value.cast("long").cast(to))
+    # whole numbers stay exact beyond the 15 digits of a double
+    whole = F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("long"))
+    return F.coalesce(whole, F.when(s.rlike(_NUMBER) & ~F.isnan(value) & (F.abs(value) < F.lit(9.2e18)),
+                                    value.cast("long"))).try_cast(to)
 
 
 def parse_date(c: str | Column) -> Column:

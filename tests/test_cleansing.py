@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from careledger.functions.cleansing import parse_amount
 import math
 import re
 
@@ -76,3 +77,9 @@ def test_amounts_match_python(spark, values):
 @given(st.lists(st.text(alphabet=st.sampled_from(list(" \t　 ab\n")), max_size=6), min_size=1, max_size=20))
 def test_strip_matches_python(spark, values):
     assert _eval(spark, C.strip_ws, values) == [v.strip() for v in values]
+
+
+def test_large_amounts_stay_exact_or_give_null(spark):
+    cells = spark.createDataFrame([("9007199254740993",), ("3000000000",), ("-12",), ("99999999999999999999",)], "c string")
+    found = cells.select(parse_amount("c").alias("a"), parse_amount("c", "int").alias("b")).collect()
+    assert [tuple(r) for r in found] == [(9007199254740993, None), (3000000000, None), (-12, -12), (None, None)]

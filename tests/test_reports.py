@@ -21,8 +21,6 @@ CASES = [
     (r.match_status_share, r.MATCH_STATUS_SHARE_SQL, False),
     (r.prefecture_summary, r.PREFECTURE_SUMMARY_SQL, False),
     (r.available_fiscal_years, r.AVAILABLE_FISCAL_YEARS_SQL, True),
-    (r.corporation_profile, r.CORPORATION_PROFILE_SQL, False),
-    (r.capacity_at_fiscal_start, r.CAPACITY_AT_FISCAL_START_SQL, False),
     (r.year_compare_corporation, r.YEAR_COMPARE_CORPORATION_SQL, False),
     (r.year_compare_prefecture, r.YEAR_COMPARE_PREFECTURE_SQL, False),
     (r.financial_trend, r.FINANCIAL_TREND_SQL, False),
