@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from careledger.functions.cleansing import parse_amount
 import math
 import re
 
@@ -81,5 +80,5 @@ def test_strip_matches_python(spark, values):
 
 def test_large_amounts_stay_exact_or_give_null(spark):
     cells = spark.createDataFrame([("9007199254740993",), ("3000000000",), ("-12",), ("99999999999999999999",)], "c string")
-    found = cells.select(parse_amount("c").alias("a"), parse_amount("c", "int").alias("b")).collect()
+    found = cells.select(C.parse_amount("c").alias("a"), C.parse_amount("c", "int").alias("b")).collect()
     assert [tuple(r) for r in found] == [(9007199254740993, None), (3000000000, None), (-12, -12), (None, None)]
