@@ -59,11 +59,18 @@ def _reason(*rules: tuple[Column, str]) -> Column:
 
 
 def with_reject_reason(df: DataFrame, source: str, corporations: DataFrame | None = None) -> DataFrame:
-    """Tag each raw row with the reason its load rejects it (NULL: accepted)."""
+    """Tag each raw row with the reason its load rejects it (NULL: accepted).
+
+    Rows read from files may carry ``overlong``: cells past the header, so
+    that no cell can be trusted to stand under its own header.
+    """
+    overlong = (F.col("overlong") if "overlong" in df.columns else F.lit(False), "too_many_cells")
     if source in ("registry_rows", "facility_csv_rows"):
-        return df.withColumn("_reason", _reason((is_blank("facility_id"), "blank_facility_id")))
+        return df.withColumn("_reason", _reason(overlong,
+                                                (is_blank("facility_id"), "blank_facility_id")))
     if source == "corporation_rows":
-        return df.withColumn("_reason", _reason((is_blank("corporation_id"), "blank_corporation_id"),
+        return df.withColumn("_reason", _reason(overlong,
+                                                (is_blank("corporation_id"), "blank_corporation_id"),
                                                 (is_blank("name"), "blank_name")))
     if source == "financial_rows":
         if corporations is None:
@@ -73,8 +80,10 @@ def with_reject_reason(df: DataFrame, source: str, corporations: DataFrame | Non
         cid = strip_ws(F.col("corporation_id"))
         tagged = df.join(known, cid == F.col("_known_id"), "left")
         return tagged.withColumn("_reason", _reason(
+            overlong,
             (is_blank("corporation_id"), "blank_corporation_id"),
-            (~clean_cell("fiscal_year").rlike("^[0-9]+$"), "bad_fiscal_year"),
+            (~clean_cell("fiscal_year").rlike("^[0-9]+$") | clean_cell("fiscal_year").try_cast("int").isNull(),
+             "bad_fiscal_year"),
             (F.col("_known_id").isNull(), "unknown_corporation"))).drop("_known_id")
     raise ValueError(f"unknown raw table {source!r}")
 
@@ -145,11 +154,6 @@ def clean_financial_cells(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         raw_or_null("report_url").alias("report_url"))
 
 
-def clean_financial_rows(accepted: DataFrame) -> DataFrame:
-    """Accepted financial rows parsed, reduced to the last row per key."""
-    return latest_financials(clean_financial_cells(accepted))
-
-
 def latest_financials(cells: DataFrame) -> DataFrame:
     """Parsed financial rows reduced to the last row per (corporation, year)."""
     cols = ["corporation_id", "fiscal_year", "source_file", "row_no", *_AMOUNTS, "employees", "report_url"]
@@ -208,14 +212,9 @@ def clean_facility_csv_cells(rows: DataFrame, as_of, keep: tuple[str, ...] = ())
         _ts(as_of).alias("updated_at"))
 
 
-def clean_facility_csv_rows(accepted: DataFrame, as_of) -> DataFrame:
-    """Older facility files: cleaned cells, first row per site within a file."""
-    return first_in_file(clean_facility_csv_cells(accepted, as_of))
-
-
-def first_in_file(cells: DataFrame) -> DataFrame:
+def first_in_file(cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned facility rows reduced to the first row per site within each file."""
-    cols = ["facility_id", "source_file", "row_no", *FACILITY_COLUMNS[1:]]
+    cols = ["facility_id", "source_file", "row_no", *FACILITY_COLUMNS[1:], *keep]
     return _first(cells.select(*cols), ["source_file", "facility_id"], [F.col("row_no")])
 
 
@@ -246,18 +245,19 @@ def clean_registry_rows(accepted: DataFrame, as_of, keep: tuple[str, ...] = ())
 
 
 def stub_corporations(rows: DataFrame, corporations: DataFrame, as_of,
-                      name_col: str | None) -> DataFrame:
+                      name_col: str | None, blank_names: bool = False) -> DataFrame:
     """One stub per corporation id the rows name that is not stored yet.
 
     Built from the first row naming it (file, then line order), with that
     row's prefecture.  ``name_col`` None gives the stub an empty name;
-    otherwise rows with a blank name there never create a stub.
+    otherwise rows with a blank name there create a stub only with ``blank_names``.
     """
     named = rows.where(F.col("corporation_id").isNotNull())
     if name_col is None:
         named = named.withColumn("_stub_name", F.lit(""))
     else:
-        named = named.where(F.col(name_col) != "").withColumn("_stub_name", F.col(name_col))
+        named = (named if blank_names else named.where(F.col(name_col) != "")).withColumn(
+            "_stub_name", F.col(name_col))
     first = _first(named.select("corporation_id", "source_file", "row_no", "_stub_name",
                                 "prefecture"),
                    "corporation_id", [F.col("source_file"), F.col("row_no")])

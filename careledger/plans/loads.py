@@ -13,14 +13,18 @@ table read back from its written files.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from careledger.functions.cleansing import is_blank, prefecture_decodes, strip_hyphens
+from careledger.functions.cleansing import blank_to_null, decode_prefecture, is_blank, prefecture_decodes, strip_hyphens
 from careledger.operators import loads as ops
 from careledger.session import run_dir
+from careledger.sources.archives import REGISTRY_HEADERS
+from careledger.sources.raw_files import read_csv_records
 from careledger.sources.tables import STORED_TABLES, SCHEMAS, Tables, as_utc, spread, write_table
 
 
@@ -36,37 +40,41 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return as_utc(spark.read.parquet(path))
 
 
-def run_events(logs: DataFrame, script_name: str, records: DataFrame, as_of) -> DataFrame:
-    """The 'running' and 'success' events of one load, as rows of the run log.
-
-    ``records`` is a one-row DataFrame holding ``records`` (the count the
-    load reports).  Ids continue after the largest stored id.
-    """
+def run_event(spark: SparkSession, event_id: int, script_name: str, status: str, as_of,
+              records: int | None = None, error: str | None = None) -> DataFrame:
+    """One row of the run log: a load that is 'running', or ended in 'success', 'failed' or 'skipped'."""
     ts = F.lit(as_of).cast("timestamp")
-    base = (logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-            .crossJoin(records))  # two one-row aggregates
-    running = base.select(
-        (F.col("_max") + 1).alias("id"), F.lit(script_name).alias("script_name"),
-        F.lit("running").alias("status"), F.lit(None).cast("int").alias("records_processed"),
-        F.lit(None).cast("string").alias("error_message"), ts.alias("started_at"),
-        F.lit(None).cast("timestamp").alias("completed_at"), ts.alias("created_at"))
-    done = base.select(
-        (F.col("_max") + 2).alias("id"), F.lit(script_name).alias("script_name"),
-        F.lit("success").alias("status"), F.col("records").cast("int").alias("records_processed"),
-        F.lit(None).cast("string").alias("error_message"), ts.alias("started_at"),
-        ts.alias("completed_at"), ts.alias("created_at"))
-    return running.unionByName(done)
-
-
-def _write_logs(t: Tables, out: str, script: str, records: DataFrame, as_of) -> str:
-    logs = t.collection_logs
-    path = f"{out}/collection_logs.parquet"
-    write_table(logs.unionByName(run_events(logs, script, records, as_of)), path)
-    return path
+    return spark.range(1).select(
+        F.lit(event_id).cast("long").alias("id"), F.lit(script_name).alias("script_name"),
+        F.lit(status).alias("status"), F.lit(records).cast("int").alias("records_processed"),
+        F.lit(error).cast("string").alias("error_message"), ts.alias("started_at"),
+        (F.lit(None).cast("timestamp") if status == "running" else ts).alias("completed_at"),
+        ts.alias("created_at"))
+
+
+def next_event_id(logs: DataFrame) -> int:
+    """The id after the largest in the run log."""
+    return (logs.agg(F.max("id")).first()[0] or 0) + 1
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("records"))
+@contextmanager
+def logged(t: Tables, out: str, script: str, as_of) -> Iterator[dict[str, DataFrame]]:
+    """Log a load: 'running' before its work, then 'success' with a row count, or 'failed' with the error.
+
+    The load puts the rows to count into the yielded dict as ``counted``.  The
+    log is written to ``out`` as the stored one plus these events.
+    """
+    path = f"{out}/collection_logs.parquet"
+    first = next_event_id(t.collection_logs)
+    write_table(t.collection_logs.unionByName(run_event(t.spark, first, script, "running", as_of)), path)
+    run: dict[str, DataFrame] = {}
+    try:
+        yield run
+        end = run_event(t.spark, first + 1, script, "success", as_of, records=run["counted"].count())
+    except Exception as error:
+        run_event(t.spark, first + 1, script, "failed", as_of, error=str(error)).write.mode("append").parquet(path)
+        raise
+    end.write.mode("append").parquet(path)
 
 
 def _staged(spark: SparkSession, df: DataFrame, out: str, name: str):
@@ -98,14 +106,15 @@ def corporation_master_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "corporation_master_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(spread(t.corporation_rows), "corporation_rows")
-    accepted, rejects = _staged(spark, ops.clean_corporation_cells(tagged, keep=("_reason",)),
-                                out, "corporation_rows")
-    write_table(rejects, f"{out}/rejects.parquet")
-    batch = ops.latest_corporations(accepted, as_of)
-    merged = ops.upsert_by_key(t.corporations, batch, "corporation_id")
-    write_table(merged, f"{out}/corporations.parquet", sort_within=["corporation_id"])
-    _write_logs(t, out, "corporation_master_load", _count(accepted), as_of)
+    with logged(t, out, "corporation_master_load", as_of) as run:
+        tagged = ops.with_reject_reason(spread(t.corporation_rows), "corporation_rows")
+        accepted, rejects = _staged(spark, ops.clean_corporation_cells(tagged, keep=("_reason",)),
+                                    out, "corporation_rows")
+        write_table(rejects, f"{out}/rejects.parquet")
+        batch = ops.latest_corporations(accepted, as_of)
+        merged = ops.upsert_by_key(t.corporations, batch, "corporation_id")
+        write_table(merged, f"{out}/corporations.parquet", sort_within=["corporation_id"])
+        run["counted"] = accepted
     return _read(spark, f"{out}/corporations.parquet")
 
 
@@ -137,6 +146,48 @@ def insert_corporations(spark: SparkSession, root: str, as_of=None,
     return decided.select("corporation_id", "outcome")
 
 
+def insert_requested_facilities(spark: SparkSession, root: str, as_of=None,
+                                out_dir: str | None = None) -> DataFrame:
+    """Insert the stored facility requests in the order of their ``insert_no``.
+
+    A request is refused, with a reason, when it breaks the table's schema
+    (id or name missing, a text too long, an unknown corporation) or when its
+    id is stored or was inserted by an earlier request.  Inserted rows are
+    'matched' and carry ``as_of``.  Writes the refusals and the facilities
+    with the inserted rows added, and returns the latter.
+    """
+    as_of = as_of or _now()
+    out = _out(spark, out_dir, "insert_facilities")
+    t = Tables(spark, root)
+    requests = t.facility_inserts
+    stored_ids = t.facilities.select("facility_id", F.lit(True).alias("_stored")).distinct()
+    owners = t.corporations.select("corporation_id", F.lit(True).alias("_owner")).distinct()
+    too_long = [F.char_length(c) > _LIMITS[c] for c in requests.columns if c in _LIMITS]
+    reason = (F.when(F.col("facility_id").isNull(), "missing_id").when(F.col("name").isNull(), "missing_name")
+              .when(F.coalesce(F.greatest(*too_long), F.lit(False)), "text_too_long")
+              .when(F.col("corporation_id").isNotNull() & F.col("_owner").isNull(), "unknown_corporation")
+              .when(F.col("_stored"), "stored_id"))
+    checked = (requests.join(stored_ids, "facility_id", "left").join(owners, "corporation_id", "left")
+               .withColumn("reason", reason).drop("_stored", "_owner"))
+    winners = (checked.where(F.col("reason").isNull()).groupBy("facility_id")
+               .agg(F.min("insert_no").alias("_first")))
+    repeated = F.col("reason").isNull() & (F.col("insert_no") > F.col("_first"))
+    decided = (checked.join(winners, "facility_id", "left")
+               .withColumn("reason", F.when(repeated, "inserted_before").otherwise(F.col("reason"))).drop("_first"))
+    write_table(decided, f"{out}/decided.parquet")
+    decided = _read(spark, f"{out}/decided.parquet")
+    write_table(decided.where(F.col("reason").isNotNull()).select("insert_no", "facility_id", "reason"),
+                f"{out}/refused.parquet")
+    inserted = (decided.where(F.col("reason").isNull())
+                .withColumn("match_status", F.lit("matched"))
+                .withColumn("updated_at", F.lit(as_of).cast("timestamp")))
+    stored = t.facilities
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.schema]
+    write_table(stored.unionByName(inserted.select(*columns)), f"{out}/facilities.parquet",
+                sort_within=["facility_id"])
+    return _read(spark, f"{out}/facilities.parquet")
+
+
 # ---------------------------------------------------------------- financial files
 
 def financials_load(spark: SparkSession, root: str, as_of=None,
@@ -152,17 +203,18 @@ def financials_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "financials_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(spread(t.financial_rows), "financial_rows", t.corporations)
-    accepted, rejects = _staged(spark, ops.clean_financial_cells(tagged, keep=("_reason",)),
-                                out, "financial_rows")
-    write_table(rejects, f"{out}/rejects.parquet")
-    batch = ops.latest_financials(accepted)
-    merged = ops.merge_financials(t.corporation_financials, batch, as_of)
-    # range partitioning keeps each year in few files without one task per year
-    write_table(merged.repartitionByRange("fiscal_year", "corporation_id"),
-                f"{out}/corporation_financials.parquet",
-                partition_by=["fiscal_year"], sort_within=["corporation_id"])
-    _write_logs(t, out, "financials_load", _count(accepted), as_of)
+    with logged(t, out, "financials_load", as_of) as run:
+        tagged = ops.with_reject_reason(spread(t.financial_rows), "financial_rows", t.corporations)
+        accepted, rejects = _staged(spark, ops.clean_financial_cells(tagged, keep=("_reason",)),
+                                    out, "financial_rows")
+        write_table(rejects, f"{out}/rejects.parquet")
+        batch = ops.latest_financials(accepted)
+        merged = ops.merge_financials(t.corporation_financials, batch, as_of)
+        # range partitioning keeps each year in few files without one task per year
+        write_table(merged.repartitionByRange("fiscal_year", "corporation_id"),
+                    f"{out}/corporation_financials.parquet",
+                    partition_by=["fiscal_year"], sort_within=["corporation_id"])
+        run["counted"] = accepted
     return _read(spark, f"{out}/corporation_financials.parquet").select(*ops.FINANCIAL_COLUMNS)
 
 
@@ -183,40 +235,74 @@ def facility_csv_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "facility_csv_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(spread(t.facility_csv_rows), "facility_csv_rows")
-    accepted, rejects = _staged(spark, ops.clean_facility_csv_cells(tagged, as_of, keep=("_reason",)),
-                                out, "facility_csv_rows")
+    with logged(t, out, "facility_csv_load", as_of) as run:
+        rows = t.facility_csv_rows.withColumn("corporation_name", F.lit(""))
+        run["counted"] = _load_facility_rows(t, spread(rows), out, as_of)
+    return _read(spark, f"{out}/facilities.parquet")
+
+
+def _load_facility_rows(t: Tables, rows: DataFrame, out: str, as_of) -> DataFrame:
+    """Merge facility rows into facilities and corporations below ``out``; returns the rows that counted."""
+    tagged = ops.with_reject_reason(rows, "facility_csv_rows")
+    cells = ops.clean_facility_csv_cells(tagged, as_of, keep=("_reason", "corporation_name"))
+    accepted, rejects = _staged(t.spark, cells, out, "facility_csv_rows")
     write_table(rejects, f"{out}/rejects.parquet")
-    kept = ops.first_in_file(accepted)
-    stubs = ops.stub_corporations(kept, t.corporations, as_of, name_col=None)
+    kept = ops.first_in_file(accepted, keep=("corporation_name",))
+    stubs = ops.stub_corporations(kept, t.corporations, as_of, name_col="corporation_name", blank_names=True)
     write_table(t.corporations.unionByName(stubs), f"{out}/corporations.parquet",
                 sort_within=["corporation_id"])
     batch = ops.latest_per_facility(kept, first_in_file=True).select(*ops.FACILITY_COLUMNS)
     merged = ops.upsert_by_key(t.facilities, batch, "facility_id")
     write_table(merged, f"{out}/facilities.parquet", sort_within=["facility_id"])
-    _write_logs(t, out, "facility_csv_load", _count(kept), as_of)
-    return _read(spark, f"{out}/facilities.parquet")
+    return kept
+
+
+def _facility_rows_of(records: DataFrame) -> DataFrame:
+    """CSV records under registry or English headers as facility rows; the registry's cell counts unless blank."""
+    registry = {column: header for header, column in REGISTRY_HEADERS.items()}
 
+    def cell(column: str, *headers: str) -> Column:
+        found = [blank_to_null(F.col("record")[h]) for h in (registry.get(column), column, *headers) if h]
+        return F.coalesce(*found, F.lit(""))
 
-def registry_release_batch(rows: DataFrame, corporations: DataFrame, as_of):
-    """(facility rows, stub corporations, rejects, accepted) of registry rows.
+    decoded = decode_prefecture(F.col("record")[registry["area_code"]])
+    columns = ("facility_id", "corporation_id", "corporation_name", "service_type", "service_detail", "capacity",
+               "opened_date", "postal_code", "city", "address", "management_type")
+    return records.select(
+        "source_file", "row_no", "overlong", *[cell(c).alias(c) for c in columns],
+        cell("facility_name", "name").alias("facility_name"), F.lit("").alias("name"),
+        F.when(decoded != "", decoded).otherwise(cell("prefecture")).alias("prefecture"))
 
-    The last file and line win per facility id, so a site listed under
-    several services keeps the last one.  Stubs are created for unknown
-    corporation ids from the first row that names the corporation, with
-    the corporation name and the decoded prefecture.
+
+def facility_folder_load(spark: SparkSession, root: str, folder: str, as_of=None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Load a folder of facility CSV files, under registry or English headers, into facilities.
+
+    Columns bind by header name in any order; where a file has both headers
+    for a field, the English one counts only if the registry's is blank.  The
+    rules are those of :func:`facility_csv_load`; stub corporations take the
+    corporation name of their first row.  A folder without CSV files changes
+    nothing and logs 'skipped'.
     """
-    accepted, rejects = ops.split_rejects(rows, "registry_rows")
-    cleaned = ops.clean_registry_rows(accepted, as_of)
-    stubs = ops.stub_corporations(cleaned, corporations, as_of, name_col="_corporation_name")
-    batch = ops.latest_per_facility(cleaned.drop("_corporation_name"), first_in_file=False)
-    return batch.select(*ops.FACILITY_COLUMNS), stubs, rejects, accepted
+    as_of = as_of or _now()
+    out = _out(spark, out_dir, "facility_folder_load")
+    t = Tables(spark, root)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+             .option("recursiveFileLookup", True).load(folder).select("path"))
+    if files.isEmpty():
+        event = run_event(spark, next_event_id(t.collection_logs), "facility_folder_load", "skipped", as_of, records=0)
+        write_table(t.collection_logs.unionByName(event), f"{out}/collection_logs.parquet")
+        return t.facilities
+    with logged(t, out, "facility_folder_load", as_of) as run:
+        run["counted"] = _load_facility_rows(t, _facility_rows_of(read_csv_records(spark, folder)), out, as_of)
+    return _read(spark, f"{out}/facilities.parquet")
 
 
 def registry_release_load(spark: SparkSession, root: str, as_of=None,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Load registry release files into facilities (and stub corporations).
 
+    ``rows`` are raw registry rows, by default the stored ``registry_rows``.
     Rows without a facility id are rejected.  The area code gives the
     prefecture, capacity must be digits only, a blank corporation id makes
     the site 'unmatched'.  The run log reports every accepted row, repeats
@@ -225,19 +311,19 @@ def registry_release_load(spark: SparkSession, root: str, as_of=None,
     as_of = as_of or _now()
     out = _out(spark, out_dir, "registry_release_load")
     t = Tables(spark, root)
-    tagged = ops.with_reject_reason(spread(t.registry_rows), "registry_rows")
-    cleaned, rejects = _staged(spark, ops.clean_registry_rows(tagged, as_of, keep=("_reason",)),
-                               out, "registry_rows")
-    write_table(rejects, f"{out}/rejects.parquet")
-    stubs = ops.stub_corporations(cleaned, t.corporations, as_of, name_col="_corporation_name")
-    batch = ops.latest_per_facility(cleaned.drop("_corporation_name"), first_in_file=False) \
-        .select(*ops.FACILITY_COLUMNS)
-    accepted = cleaned
-    write_table(t.corporations.unionByName(stubs), f"{out}/corporations.parquet",
-                sort_within=["corporation_id"])
-    merged = ops.upsert_by_key(t.facilities, batch, "facility_id")
-    write_table(merged, f"{out}/facilities.parquet", sort_within=["facility_id"])
-    _write_logs(t, out, "registry_release_load", _count(accepted), as_of)
+    with logged(t, out, "registry_release_load", as_of) as run:
+        tagged = ops.with_reject_reason(spread(t.registry_rows) if rows is None else rows, "registry_rows")
+        cleaned, rejects = _staged(spark, ops.clean_registry_rows(tagged, as_of, keep=("_reason",)),
+                                   out, "registry_rows")
+        write_table(rejects, f"{out}/rejects.parquet")
+        stubs = ops.stub_corporations(cleaned, t.corporations, as_of, name_col="_corporation_name")
+        batch = ops.latest_per_facility(cleaned.drop("_corporation_name"), first_in_file=False) \
+            .select(*ops.FACILITY_COLUMNS)
+        write_table(t.corporations.unionByName(stubs), f"{out}/corporations.parquet",
+                    sort_within=["corporation_id"])
+        merged = ops.upsert_by_key(t.facilities, batch, "facility_id")
+        write_table(merged, f"{out}/facilities.parquet", sort_within=["facility_id"])
+        run["counted"] = cleaned
     return _read(spark, f"{out}/facilities.parquet")
 
 
@@ -271,10 +357,10 @@ FROM corporation_rows WHERE {cid} OR {name}
 UNION ALL
 SELECT 'financial_rows', source_file, row_no,
        CASE WHEN {cid} THEN 'blank_corporation_id'
-            WHEN NOT regexp_full_match(coalesce(trim(fiscal_year), ''), '[0-9]+') THEN 'bad_fiscal_year'
+            WHEN TRY_CAST(fiscal_year AS INTEGER) IS NULL OR NOT regexp_full_match(coalesce(trim(fiscal_year), ''), '[0-9]+') THEN 'bad_fiscal_year'
             ELSE 'unknown_corporation' END
 FROM financial_rows r
-WHERE {cid} OR NOT regexp_full_match(coalesce(trim(fiscal_year), ''), '[0-9]+')
+WHERE {cid} OR TRY_CAST(fiscal_year AS INTEGER) IS NULL OR NOT regexp_full_match(coalesce(trim(fiscal_year), ''), '[0-9]+')
    OR NOT EXISTS (SELECT 1 FROM corporations c WHERE c.corporation_id = trim(r.corporation_id))
 """.format(fid=_sql_blank("facility_id"), cid=_sql_blank("corporation_id"), name=_sql_blank("name"))
 
@@ -306,51 +392,13 @@ FROM registry_rows GROUP BY source_file
 """.format(fid=_sql_blank("facility_id"), cid=_sql_blank("corporation_id"))
 
 
-def release_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Sites added, removed or changed between consecutive registry releases.
-
-    Each release is reduced to its last accepted row per site, by the
-    rules of the registry load.  Releases are numbered (a handful of rows,
-    broadcast) and each release is full-outer-joined with the one before
-    it on (release number, facility id).
-    """
-    rows = spread(Tables(spark, root).registry_rows)
-    accepted, _ = ops.split_rejects(rows, "registry_rows")
-    cleaned = (ops.clean_registry_rows(accepted, dt.datetime(1970, 1, 1))
-               .withColumn("release", F.regexp_extract("source_file", r"^release_(\d{6})", 1)))
-    snap = ops._last(cleaned.select("release", "facility_id", "source_file", "row_no",
-                                    "corporation_id", "name", "service_type", "capacity",
-                                    "prefecture", "city", "address"),
-                     ["release", "facility_id"], [F.col("source_file"), F.col("row_no")])
-    releases = snap.select("release").distinct()
-    numbered = releases.withColumn(
-        "idx", F.row_number().over(Window.orderBy("release")))
-    snap = snap.join(F.broadcast(numbered), "release")
-    cols = ["corporation_id", "name", "service_type", "capacity", "prefecture", "city", "address"]
-    cur = snap.select("idx", "release", "facility_id", *[F.col(c).alias(f"n_{c}") for c in cols])
-    prev = snap.select((F.col("idx") + 1).alias("idx"), "facility_id",
-                       *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_had"))
-    j = cur.join(prev, ["idx", "facility_id"], "full_outer")
-    j = j.join(F.broadcast(numbered.select(F.col("idx"), F.col("release").alias("_rel"))), "idx")
-    same = None
-    for c in cols:
-        eq = F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
-        same = eq if same is None else same & eq
-    change = (F.when(F.col("_had").isNull(), F.lit("added"))
-              .when(F.col("release").isNull(), F.lit("removed"))
-              .when(~same, F.lit("changed")))
-    return (j.where(F.col("idx") > 1)
-            .select(F.col("_rel").alias("release"), "facility_id", change.alias("change"))
-            .where(F.col("change").isNotNull()))
-
-
 # ---------------------------------------------------------------- maintenance
 
 def dormant_corporations(spark: SparkSession, root: str) -> DataFrame:
     """Ids of corporations that run no facility: the default deletion set."""
     t = Tables(spark, root)
     return (t.corporations.select("corporation_id")
-            .join(t.facilities.select("corporation_id").where(F.col("corporation_id").isNotNull()),
+            .join(t.facilities.select("corporation_id").where(F.col("corporation_id").isNotNull()).distinct(),
                   "corporation_id", "left_anti"))
 
 
@@ -370,7 +418,8 @@ def cascade_delete(spark: SparkSession, root: str, ids=None, out_dir: str | None
         keys = ids.select(F.col(ids.columns[0]).alias("corporation_id"))
     else:
         keys = spark.createDataFrame([(str(i),) for i in ids], "corporation_id string")
-    keys = keys.where(F.col("corporation_id").isNotNull()).distinct()
+    write_table(keys.where(F.col("corporation_id").isNotNull()).distinct(), f"{out}/deleted_ids.parquet")
+    keys = _read(spark, f"{out}/deleted_ids.parquet")
     results = []
     for name in ("corporations", "facilities", "corporation_financials"):
         table = t[name]
@@ -393,7 +442,7 @@ def patch_rows(spark: SparkSession, root: str, table: str = "corporations",
     ``patches`` holds the key column, ``set_fields`` (array of the column
     names supplied) and one column per patchable field.  Only supplied
     fields change; a supplied NULL clears the field; keys that are not
-    stored do nothing.  By default the patch set is the address hygiene
+    stored do nothing, and a key patched twice is refused.  By default the patch set is the address hygiene
     rule: postal codes lose their hyphens, and addresses longer than the
     200 characters the schema allows are cleared.  Writes the patched table
     and returns it.
@@ -411,6 +460,8 @@ def patch_rows(spark: SparkSession, root: str, table: str = "corporations",
                            strip_hyphens("postal_code").alias("postal_code"),
                            F.lit(None).cast("string").alias("address")))
     fields = [c for c in patches.columns if c not in (key, "set_fields") and c in stored.columns]
+    if not patches.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).isEmpty():
+        raise ValueError(f"patches hold a {key} more than once")
     p = patches.select(key, "set_fields", *[F.col(c).alias(f"_p_{c}") for c in fields])
     joined = stored.join(p, key, "left")
     patched = joined.select(*[
@@ -487,7 +538,7 @@ def snapshot_export(spark: SparkSession, root: str, as_of=None, out_dir: str | N
     """
     as_of = as_of or _now()
     base = _out(spark, out_dir, "snapshots") if out_dir is None else out_dir.rstrip("/")
-    stamp = as_of.strftime("%Y%m%d_%H%M%S")
+    stamp = (as_of.astimezone(dt.timezone.utc) if as_of.tzinfo else as_of).strftime("%Y%m%d_%H%M%S")
     t = Tables(spark, root)
     parts = []
     for name in STORED_TABLES:

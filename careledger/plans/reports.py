@@ -197,7 +197,7 @@ FROM g ORDER BY raw DESC NULLS FIRST, prefecture LIMIT 10
 # ---------------------------------------------------------------- summaries
 
 def regional_summary(spark: SparkSession, root: str,
-                     fiscal_year: int | None = DEFAULT_FISCAL_YEAR) -> DataFrame:
+                     fiscal_year: int | None = None) -> DataFrame:
     """Per corporation prefecture: corporations, facilities, capacity, revenue.
 
     Facilities count through their stored owner, so unowned facilities drop
@@ -236,17 +236,13 @@ WITH corp AS (SELECT corporation_id, prefecture FROM corporations WHERE prefectu
 fac AS (SELECT c.prefecture, count(f.facility_id) AS n, coalesce(sum(f.capacity), 0) AS cap
         FROM corp c LEFT JOIN facilities f ON f.corporation_id = c.corporation_id
         GROUP BY c.prefecture),
-rev AS (SELECT c.prefecture, sum(r.revenue) AS total_revenue
-        FROM corp c JOIN corporation_financials r ON r.corporation_id = c.corporation_id
-        WHERE r.fiscal_year = {year} GROUP BY c.prefecture),
 cnt AS (SELECT prefecture, count(*) AS corporation_count FROM corp GROUP BY prefecture)
 SELECT cnt.prefecture, cnt.corporation_count::BIGINT AS corporation_count,
        fac.n::BIGINT AS facility_count, fac.cap::BIGINT AS total_capacity,
        CASE WHEN fac.n = 0 THEN 0.0 ELSE {avg} END AS avg_facility_capacity,
-       rev.total_revenue::BIGINT AS total_revenue
+       NULL::BIGINT AS total_revenue
 FROM cnt JOIN fac ON fac.prefecture = cnt.prefecture
-LEFT JOIN rev ON rev.prefecture = cnt.prefecture
-""".format(year=DEFAULT_FISCAL_YEAR, avg=sql_half_even("fac.cap", "fac.n", 2))
+""".format(avg=sql_half_even("fac.cap", "fac.n", 2))
 
 
 def overall_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,29 @@ FROM pairs GROUP BY fiscal_year, corporation_id, name, prefecture, type, revenue
 """
 
 
+def corporation_year_summary_true_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per fiscal year and corporation, with every financial row and every facility counted once.
+
+    The published view (:func:`corporation_year_summary`) multiplies capacities
+    where a year's accounts are stored more than once; this one checks it.
+    """
+    fin, corp, fac = _tables(spark, root)
+    p = corporation_year_pairs(fin, corp, fac, ("corporation_id", "fiscal_year"), ("name", "prefecture", "type"))
+    return p.select("fiscal_year", "corporation_id", "name", "prefecture", "type",
+                    F.col("revenue_sum").alias("revenue"), F.col("n_fac").alias("facility_count"),
+                    F.col("cap_sum").alias("total_capacity"))
+
+
+CORPORATION_YEAR_SUMMARY_TRUE_TOTALS_SQL = """
+WITH accounts AS (SELECT corporation_id, fiscal_year, sum(revenue)::BIGINT AS revenue
+                  FROM corporation_financials GROUP BY ALL),
+sites AS (SELECT corporation_id, count(*) AS n, sum(capacity) AS capacity FROM facilities GROUP BY ALL)
+SELECT fiscal_year, corporation_id, name, prefecture, type, revenue,
+       coalesce(n, 0)::BIGINT AS facility_count, coalesce(capacity, 0)::BIGINT AS total_capacity
+FROM accounts JOIN corporations USING (corporation_id) LEFT JOIN sites USING (corporation_id)
+"""
+
+
 def _regional(spark: SparkSession, root: str, fanout: bool = True) -> DataFrame:
     """Per (fiscal year, corporation prefecture) sums, over pairs or true totals.
 

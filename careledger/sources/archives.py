@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import zipfile
 
 import pandas as pd
@@ -38,33 +39,34 @@ ARCHIVE_ROW_SCHEMA = T.StructType([
     T.StructField("member", T.StringType()),
     T.StructField("row_no", T.LongType()),
     T.StructField("record", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("overlong", T.BooleanType()),
 ])
 
+#: Records that a task holds unpacked at a time.
+RECORDS_AT_ONCE = 10_000
+
 
 def _unpack(batches):
     for pdf in batches:
-        out = {"archive": [], "member": [], "row_no": [], "record": []}
         for path, content in zip(pdf["path"], pdf["content"]):
             name = path.rstrip("/").rsplit("/", 1)[-1]
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for member in archive.namelist():
                     if not member.endswith(".csv"):
                         continue
-                    text = archive.read(member).decode("utf-8-sig")
-                    reader = csv.reader(io.StringIO(text, newline=""))
-                    header = next(reader, None)
-                    if header is None:
-                        continue
-                    for row_no, cells in enumerate(reader, start=1):
-                        out["archive"].append(name)
-                        out["member"].append(member)
-                        out["row_no"].append(row_no)
-                        out["record"].append(dict(zip(header, cells)))
-        yield pd.DataFrame(out, columns=list(out))
+                    with archive.open(member) as data:
+                        reader = csv.reader(io.TextIOWrapper(data, "utf-8-sig", newline=""))
+                        header = next(reader, [])
+                        rows = enumerate(reader, start=1)
+                        while part := list(itertools.islice(rows, RECORDS_AT_ONCE)):
+                            yield pd.DataFrame({
+                                "archive": name, "member": member, "row_no": [n for n, _ in part],
+                                "record": [dict(zip(header, cells)) for _, cells in part],
+                                "overlong": [any(cells[len(header):]) for _, cells in part]})
 
 
 def read_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """One row per CSV record of every archive under ``path``."""
+    """One row per CSV record of every archive under ``path``; ``overlong`` marks text past the header."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     return files.mapInPandas(_unpack, ARCHIVE_ROW_SCHEMA)
@@ -77,5 +79,5 @@ def registry_rows_from_archives(rows: DataFrame) -> DataFrame:
     files sort by release as the loads expect.  Absent headers read as NULL.
     """
     source = F.concat(F.regexp_replace("archive", r"\.zip$", ""), F.lit("/"), F.col("member"))
-    return rows.select(source.alias("source_file"), "row_no",
+    return rows.select(source.alias("source_file"), "row_no", "overlong",
                        *[F.col("record")[h].alias(c) for h, c in REGISTRY_HEADERS.items()])

@@ -33,41 +33,66 @@ MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
 _NO_NULL = "\u0000"
 
 
+def _header_width(files: DataFrame) -> int:
+    """The most cells in the first line of any file (0 without files)."""
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    row = (files.select("_metadata.file_path", F.monotonically_increasing_id().alias("_id"), commas.alias("_commas"))
+           .groupBy("file_path").agg(F.min_by("_commas", "_id").alias("_commas"))
+           .agg(F.max("_commas").alias("widest")).first())
+    return 0 if row.widest is None else row.widest + 1
+
+
 def read_csv_records(spark: SparkSession, path: str, glob: str = "*.csv", multi_line: bool = True,
-                     max_columns: int = 64, missing: tuple[str, ...] = ()) -> DataFrame:
-    """One row per data record: ``source_file``, ``row_no``, ``record`` (header to cell).
+                     missing: tuple[str, ...] = ()) -> DataFrame:
+    """One row per data record: ``source_file``, ``row_no``, ``record`` (header to cell), ``overlong``.
 
     ``source_file`` is the path below ``path``.  Blank cells, and cells a
-    short record lacks, read as '' unless ``missing`` lists ''; cells past
-    the header's width are dropped.
+    short record lacks, read as '' unless ``missing`` lists ''.  Columns with
+    a blank header are left out; of columns with the same header the first
+    counts.  ``overlong`` marks records with text past the last header, which
+    usually means a stray comma; loads reject them.  A header that itself
+    breaks over lines and is wider than its first line raises an error.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (spark.read.schema(schema)
+    def scan():
+        return spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+
+    # one cell more than the widest header shows records that run past it
+    width = _header_width(scan().text(path)) + 1
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    raw = (scan().schema(schema)
            .option("header", False).option("multiLine", multi_line).option("encoding", "UTF-8")
            .option("escape", '"').option("nullValue", _NO_NULL).option("mode", "PERMISSIVE")
-           .option("pathGlobFilter", glob).option("recursiveFileLookup", True)
            .csv(path)
            .select(F.col("_metadata.file_path").alias("_file"),
                    F.monotonically_increasing_id().alias("_id"),
-                   F.array(*[F.col(f"c{i}") for i in range(max_columns)]).alias("_cells")))
+                   F.array(*[F.col(f"c{i}") for i in range(width)]).alias("_cells")))
     headers = (raw.groupBy("_file")
-               .agg(F.min_by("_cells", "_id").alias("_header"), F.min("_id").alias("_head_id")))
+               .agg(F.min_by("_cells", "_id").alias("_header"), F.min("_id").alias("_head_id"))
+               .withColumn("_header", F.when(F.element_at("_header", width).isNull(), F.col("_header"))
+                           .otherwise(F.raise_error(F.concat(F.lit("header breaks over lines: "), F.col("_file")))))
+               .withColumn("_named", F.filter(F.sequence(F.lit(1), F.lit(width)), lambda i: (
+                   (F.trim(F.element_at("_header", i)) != "")
+                   & (F.array_position("_header", F.element_at("_header", i)) == i)))))
     j = raw.join(headers, "_file").where(F.col("_id") > F.col("_head_id"))
-    width = F.size(F.filter("_header", lambda h: h.isNotNull()))
-    names = F.slice("_header", 1, width)
-    cells = F.transform(F.slice("_cells", 1, width), lambda c: F.coalesce(c, F.lit("")))
-    if missing:
-        cells = F.transform(cells, lambda c: F.when(c.isin(list(missing)), F.lit(None)).otherwise(c))
-    record = F.map_from_arrays(names, cells)
+
+    def cell(i):
+        text = F.coalesce(F.element_at("_cells", i), F.lit(""))
+        return F.when(text.isin(list(missing)), F.lit(None)).otherwise(text) if missing else text
+
+    record = F.map_from_arrays(F.transform("_named", lambda i: F.element_at("_header", i)),
+                               F.transform("_named", cell))
+    last = F.coalesce(F.array_max(F.filter(F.sequence(F.lit(1), F.lit(width)),
+                                           lambda i: F.element_at("_header", i).isNotNull())), F.lit(0))
+    overlong = F.exists(F.slice("_cells", last + 1, width), lambda c: c.isNotNull())
     base = path.rstrip("/").split(":", 1)[-1]
     source = F.regexp_replace(F.col("_file"), "^.*?" + re.escape(base) + "/", "")
     return j.select(source.alias("source_file"), (F.col("_id") - F.col("_head_id")).alias("row_no"),
-                    record.alias("record"))
+                    record.alias("record"), overlong.alias("overlong"))
 
 
 def rows_from_records(records: DataFrame, headers: dict[str, str]) -> DataFrame:
-    """Records in a raw-table layout: ``source_file``, ``row_no`` and one column per header."""
-    return records.select("source_file", "row_no",
+    """Records in a raw-table layout: ``source_file``, ``row_no``, ``overlong`` and one column per header."""
+    return records.select("source_file", "row_no", "overlong",
                           *[F.col("record")[h].alias(c) for h, c in headers.items()])
 
 

@@ -8,6 +8,9 @@ Zone-less timestamps are read as UTC instants.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +82,11 @@ STORED_TABLES = ("corporations", "facilities", "corporation_financials",
                  "collection_logs", "api_keys")
 
 
+def folders(root: str | Sequence[str]) -> list[str]:
+    """The folders of a root, newest first."""
+    return [root] if isinstance(root, str) else list(root)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -94,19 +102,40 @@ def as_utc(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Typed scan of one stored table under ``root``."""
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written; other failures are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_table(spark: SparkSession, root: str | Sequence[str], name: str) -> DataFrame:
+    """Typed scan of one stored table under ``root``.
+
+    ``root`` is a folder, or several with the newest first: a table comes from
+    the first folder that holds it.  So a job reads what the job before it
+    wrote by taking that job's output folder in front of the stored tables.
+    """
     pin_utc(spark)
+    *newer, oldest = folders(root)
+    for folder in newer:
+        found = read_if_written(spark, table_path(folder, name), SCHEMAS.get(name))
+        if found is not None:
+            return as_utc(found)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return as_utc(reader.parquet(table_path(root, name)))
+    return as_utc(reader.parquet(table_path(oldest, name)))
 
 
 class Tables:
-    """Lazy access to the tables under one root folder."""
+    """Lazy access to the tables under one root folder, or several (see :func:`read_table`)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | Sequence[str]):
         self.spark = spark
         self.root = root
 
@@ -147,11 +176,8 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin first.  Scans of many files pass through
     unchanged, so large inputs pay no extra shuffle.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local context cannot tell; leave the scan as is
-        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = df.rdd.getNumPartitions()
     return df.repartition(cores) if parts < cores else df
 
 

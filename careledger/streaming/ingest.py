@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators import loads as ops
-from careledger.plans.loads import run_events
-from careledger.sources.tables import SCHEMAS, Tables, as_utc, write_table
+from careledger.plans.loads import next_event_id, run_event
+from careledger.sources.tables import SCHEMAS, Tables, as_utc, read_if_written, write_table
 
 _ORDER = ["_src", "_row"]
 
@@ -64,14 +64,34 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
                           F.col("k.row_no").alias("_row")))
     write_table(stubs.join(first_rows, "corporation_id").select(*ops.CORPORATION_COLUMNS, *_ORDER),
                 _path(out_dir, "stub_deltas", batch_id, attempt))
-    events = run_events(t.collection_logs, "incremental_registry_ingest",
-                        accepted.agg(F.count(F.lit(1)).alias("records")), as_of)
-    write_table(events.withColumn("batch_id", F.lit(batch_id)), _path(out_dir, "run_log", batch_id, attempt))
+    events = _batch_events(t, "incremental_registry_ingest", batch_id, accepted.count(), as_of)
+    write_table(events, _path(out_dir, "run_log", batch_id, attempt))
     # the batch is complete: record it (a replay records a second, equal attempt)
     (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
      .write.mode("append").parquet(f"{out_dir}/commits"))
 
 
+def _batch_events(t: Tables, script: str, batch_id: int, records: int, as_of) -> DataFrame:
+    """A batch's 'running' and 'success' events.
+
+    Of every three ids after the stored log's, two belong to a batch and the
+    third to a trigger without files, so ids never repeat and replays keep theirs.
+    """
+    first = next_event_id(t.collection_logs) + 3 * batch_id
+    return (run_event(t.spark, first, script, "running", as_of)
+            .unionByName(run_event(t.spark, first + 1, script, "success", as_of, records=records))
+            .withColumn("batch_id", F.lit(batch_id)))
+
+
+def _log_skipped(t: Tables, out_dir: str, script: str, run_id: str, as_of) -> None:
+    """Log a trigger that found no new file."""
+    folder = f"{out_dir}/run_log_skipped"
+    before = read_if_written(t.spark, folder)
+    event_id = next_event_id(t.collection_logs) + 2 + 3 * (0 if before is None else before.count())
+    write_table(run_event(t.spark, event_id, script, "skipped", as_of, records=0),
+                f"{folder}/run={run_id}/attempt={uuid.uuid4().hex}")
+
+
 def _pick(df: DataFrame, key: str, latest: bool) -> DataFrame:
     """Per key, the row with the greatest (``latest``) or smallest (file, line).
 
@@ -117,24 +137,13 @@ def run_registry_ingest(spark: SparkSession, landing_dir: str, root: str, out_di
     query.awaitTermination()
     last = last_batch(spark, out_dir)
     if last == before:
-        ts = F.lit(as_of).cast("timestamp")
-        skipped = (Tables(spark, root).collection_logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-                   .select((F.col("m") + 1).alias("id"),
-                           F.lit("incremental_registry_ingest").alias("script_name"),
-                           F.lit("skipped").alias("status"),
-                           F.lit(0).alias("records_processed"),
-                           F.lit(None).cast("string").alias("error_message"),
-                           ts.alias("started_at"), ts.alias("completed_at"), ts.alias("created_at")))
-        write_table(skipped, f"{out_dir}/run_log_skipped/run={query.runId}/attempt={uuid.uuid4().hex}")
+        _log_skipped(Tables(spark, root), out_dir, "incremental_registry_ingest", str(query.runId), as_of)
     return last
 
 
 def committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The commit records (batch id, attempt) under ``out_dir``; None before any."""
-    try:
-        return spark.read.parquet(f"{out_dir}/commits")
-    except Exception:  # no batch has committed yet, so the folder does not exist
-        return None
+    return read_if_written(spark, f"{out_dir}/commits")
 
 
 def last_batch(spark: SparkSession, out_dir: str) -> int:
@@ -147,11 +156,8 @@ def last_batch(spark: SparkSession, out_dir: str) -> int:
 
 
 def _latest_compaction(spark: SparkSession, out_dir: str):
-    try:
-        return (spark.read.parquet(f"{out_dir}/compactions")
-                .orderBy(F.col("upto").desc(), "attempt").first())
-    except Exception:  # never compacted, so the folder does not exist
-        return None
+    done = read_if_written(spark, f"{out_dir}/compactions")
+    return None if done is None else done.orderBy(F.col("upto").desc(), "attempt").first()
 
 
 def _facility_rows(spark: SparkSession, out_dir: str, root: str | None) -> DataFrame:
@@ -273,35 +279,15 @@ def run_file_ingest(spark: SparkSession, kind: str, landing_dir: str, root: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
 
-    def state_of(batch_id: int) -> dict:
-        t = Tables(spark, root)
-        done = committed(spark, out_dir)
-        prev = None if done is None else (done.where(F.col("batch_id") < batch_id)
-                                          .orderBy(F.col("batch_id").desc(), "attempt").first())
-        state = {}
-        for name in _STATE_TABLES:
-            state[name] = t[name]
-            if prev is not None:
-                path = _path(out_dir, name, prev.batch_id, prev.attempt)
-                try:
-                    state[name] = as_utc(spark.read.parquet(path)).select(*t[name].columns)
-                except Exception:  # the previous batch did not change this table
-                    state[name] = _carried(spark, out_dir, name, prev.batch_id, t[name])
-        return state
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        state = state_of(batch_id)
+        state = {name: _table_before(spark, out_dir, name, root, batch_id) for name in _STATE_TABLES}
         changed, rejects, accepted = merge(batch, state, as_of)
-        # tables the kind does not change are carried forward by reference
-        for name in _STATE_TABLES:
-            if name in changed:
-                write_table(changed[name], _path(out_dir, name, batch_id, attempt))
+        for name, table in changed.items():
+            write_table(table, _path(out_dir, name, batch_id, attempt))
         write_table(rejects, _path(out_dir, "rejects", batch_id, attempt))
-        events = run_events(Tables(spark, root).collection_logs, f"{kind}_ingest",
-                            accepted.agg(F.count(F.lit(1)).alias("records")), as_of)
-        write_table(events.withColumn("batch_id", F.lit(batch_id)),
-                    _path(out_dir, "run_log", batch_id, attempt))
+        events = _batch_events(Tables(spark, root), f"{kind}_ingest", batch_id, accepted.count(), as_of)
+        write_table(events, _path(out_dir, "run_log", batch_id, attempt))
         (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
                                F.lit(attempt).alias("attempt"))
          .write.mode("append").parquet(f"{out_dir}/commits"))
@@ -312,30 +298,30 @@ def run_file_ingest(spark: SparkSession, kind: str, landing_dir: str, root: str,
     query.awaitTermination()
     last = last_batch(spark, out_dir)
     if last == before:
-        ts = F.lit(as_of).cast("timestamp")
-        skipped = (Tables(spark, root).collection_logs.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-                   .select((F.col("m") + 1).alias("id"), F.lit(f"{kind}_ingest").alias("script_name"),
-                           F.lit("skipped").alias("status"), F.lit(0).alias("records_processed"),
-                           F.lit(None).cast("string").alias("error_message"),
-                           ts.alias("started_at"), ts.alias("completed_at"), ts.alias("created_at")))
-        write_table(skipped, f"{out_dir}/run_log_skipped/run={query.runId}/attempt={uuid.uuid4().hex}")
+        _log_skipped(Tables(spark, root), out_dir, f"{kind}_ingest", str(query.runId), as_of)
     return last
 
 
-def _carried(spark: SparkSession, out_dir: str, name: str, before: int, base: DataFrame) -> DataFrame:
-    """The newest committed copy of ``name`` written at or before batch ``before``."""
+def _table_before(spark: SparkSession, out_dir: str, name: str, root: str,
+                  batch_id: int | None = None) -> DataFrame:
+    """A table as the newest committed batch (before ``batch_id``, if given) left it.
+
+    Every batch of a stream writes the same tables, so one that the newest
+    batch did not write is still the stored one.
+    """
+    stored = Tables(spark, root)[name]
     done = committed(spark, out_dir)
-    for row in done.where(F.col("batch_id") <= before).orderBy(F.col("batch_id").desc(), "attempt").collect():
-        try:
-            return as_utc(spark.read.parquet(_path(out_dir, name, row.batch_id, row.attempt))) \
-                .select(*base.columns)
-        except Exception:  # that batch did not write the table either
-            continue
-    return base
+    if done is None:
+        return stored
+    if batch_id is not None:
+        done = done.where(F.col("batch_id") < batch_id)
+    newest = done.orderBy(F.col("batch_id").desc(), "attempt").first()
+    if newest is None:
+        return stored
+    written = read_if_written(spark, _path(out_dir, name, newest.batch_id, newest.attempt))
+    return stored if written is None else as_utc(written).select(*stored.columns)
 
 
 def table_after(spark: SparkSession, out_dir: str, name: str, root: str) -> DataFrame:
     """A table as the newest committed batch left it (the stored one if unchanged)."""
-    base = Tables(spark, root)[name]
-    b = last_batch(spark, out_dir)
-    return base if b < 0 else _carried(spark, out_dir, name, b, base)
+    return _table_before(spark, out_dir, name, root)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careledger.plans import loads as L
+from careledger.plans import releases
 from careledger.sources.tables import Tables
 from tests.oracle import assert_same, duck
 
@@ -92,7 +93,7 @@ def test_latest_release(spark, sf_small):
 
 
 def test_release_changes_against_sql(spark, sf_mid):
-    got = {(r.release, r.facility_id): r.change for r in L.release_changes(spark, sf_mid).collect()}
+    got = {(r.release, r.facility_id): r.change for r in releases.release_changes(spark, sf_mid).collect()}
     con = duck(sf_mid)
     strip = "regexp_replace(coalesce({c}, ''), '^[\\s\\x{{3000}}]+|[\\s\\x{{3000}}]+$', '', 'g')"
     fid = strip.format(c="facility_id")

@@ -40,3 +40,14 @@ def test_missing_tokens(spark, scratch_dir):
     assert [(r.corporation_id, r.name, r.type) for r in rows] == [("1", None, None), ("2", "x", None)]
     kept = read_csv_strings(spark, folder, ["corporation_id", "name", "type"]).orderBy("row_no").collect()
     assert [(r.name, r.type) for r in kept] == [("NA", ""), ("x", "null")]
+
+
+def test_wide_files_blank_and_repeated_headers(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "csv3")
+    os.makedirs(folder)
+    _write(folder, "wide.csv", ",".join(f"h{i}" for i in range(70)) + "\n" + ",".join(map(str, range(70))) + "\n")
+    _write(folder, "odd.csv", "a,,a,b,\n1,2,3,4,\n1,2,3,4,,6\n")
+    got = {(r.source_file, r.row_no): r for r in read_csv_records(spark, folder).collect()}
+    assert got["wide.csv", 1].record == {f"h{i}": str(i) for i in range(70)}
+    assert got["odd.csv", 1].record == {"a": "1", "b": "4"}
+    assert [got["wide.csv", 1].overlong, got["odd.csv", 1].overlong, got["odd.csv", 2].overlong] == [False, False, True]
