@@ -213,11 +213,6 @@ def unmatched_summary(facilities: DataFrame) -> DataFrame:
     return count.crossJoin(five)
 
 
-def ratio_upper_bound(la: int, lb: int) -> float:
-    """Largest ratio two names of these lengths can reach."""
-    return 0.0 if la + lb == 0 else 2.0 * min(la, lb) / (la + lb)
-
-
 def prefix_length(length: int, t: float) -> int:
     """Tokens of a name of ``length`` that enter the candidate join at ``t``."""
     if t <= 0:

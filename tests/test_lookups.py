@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from careledger.plans import lookups as lk
 from careledger.plans import reports
+from careledger.sources.tables import Tables
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -94,3 +96,17 @@ def test_corporation_document(spark, sf_mid):
         assert years == sorted(years)
     with pytest.raises(ValueError):
         lk.corporation_document(spark, sf_mid, None)
+
+
+def test_corporation_document(spark, sf_small):
+    t = Tables(spark, sf_small)
+    owner = t.facilities.join(t.corporations, "corporation_id", "left_semi").first().corporation_id
+    alone = t.corporations.join(t.facilities, "corporation_id", "left_anti").join(
+        t.corporation_financials, "corporation_id", "left_anti").first()
+    ids = [owner, "no such id"] + ([alone.corporation_id] if alone else [])
+    got = {r.corporation_id: r for r in lk.corporation_document(spark, sf_small, ids).collect()}
+    assert set(got) == set(ids) - {"no such id"}
+    sites = sorted(r.facility_id for r in t.facilities.where(F.col("corporation_id") == owner).collect())
+    assert [f.facility_id for f in got[owner].facilities] == sites
+    if alone:
+        assert (got[alone.corporation_id].facilities, got[alone.corporation_id].financials) == ([], [])

@@ -11,6 +11,7 @@ from tests.oracle import assert_same, duck
 
 CASES = [
     (v.corporation_year_summary, v.CORPORATION_YEAR_SUMMARY_SQL, False),
+    (v.corporation_year_summary_true_totals, v.CORPORATION_YEAR_SUMMARY_TRUE_TOTALS_SQL, False),
     (v.regional_year_summary, v.REGIONAL_YEAR_SUMMARY_SQL, False),
     (v.regional_yearly_stats, v.REGIONAL_YEARLY_STATS_SQL, False),
     (v.regional_revenue, v.REGIONAL_REVENUE_SQL, False),
