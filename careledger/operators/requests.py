@@ -1,12 +1,13 @@
 """Access-log parsing and request metrics: rates, ratios, percentiles, idle spells.
 
-Every function takes a DataFrame and returns one, so the same code runs on
-a static table and on a streaming DataFrame where Spark allows it (window
-aggregates after a watermark; see :mod:`careledger.streaming.requests`).
+Every function takes a DataFrame and returns one, so the same code runs on a
+stored log and on the events that :mod:`careledger.streaming.requests` keeps.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,11 +83,22 @@ def _seconds(duration: str) -> float:
                        "hours": 3600}[unit]
 
 
+def _window_counts(events: DataFrame, width: str, slide: str, keys: list[str], **counts: Column) -> DataFrame:
+    """``counts`` per sliding window ``w`` and ``keys``.
+
+    Events are counted once, in panes that no window edge cuts; only the panes'
+    rows are then copied into the windows that cover them.
+    """
+    pane = f"{math.gcd(int(_seconds(width)), int(_seconds(slide)))} seconds"
+    panes = (events.groupBy(F.window("ts", pane).alias("pane"), *keys)
+             .agg(*[count.alias(name) for name, count in counts.items()])
+             .select(F.col("pane.start").alias("ts"), *keys, *counts))
+    return _windowed(panes, width, slide).groupBy("w", *keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+
 def request_rate(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
     """Requests and requests per second by method, handler and status per window."""
-    g = (_windowed(events, width, slide)
-         .groupBy("w", "method", "handler", "status_code")
-         .agg(F.count(F.lit(1)).alias("requests")))
+    g = _window_counts(events, width, slide, ["method", "handler", "status_code"], requests=F.count(F.lit(1)))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "method", "handler", "status_code", "requests",
                     (F.col("requests") / F.lit(_seconds(width))).alias("rate"))
@@ -98,8 +110,7 @@ def _is_error(status: Column) -> Column:
 
 def server_error_rate(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
     """Server errors (status 500-599) and errors per second per window."""
-    g = (_windowed(events, width, slide).groupBy("w")
-         .agg(F.count_if(_is_error(F.col("status_code"))).alias("errors")))
+    g = _window_counts(events, width, slide, [], errors=F.count_if(_is_error(F.col("status_code"))))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     F.col("errors").cast("long"),
                     (F.col("errors") / F.lit(_seconds(width))).alias("rate"))
@@ -108,9 +119,8 @@ def server_error_rate(events: DataFrame, width: str = "5 minutes", slide: str =
 def error_success_ratio(events: DataFrame, width: str = "5 minutes",
                         slide: str = "30 seconds") -> DataFrame:
     """Share of server errors among all requests per window, and its complement."""
-    g = (_windowed(events, width, slide).groupBy("w")
-         .agg(F.count(F.lit(1)).alias("requests"),
-              F.count_if(_is_error(F.col("status_code"))).alias("errors")))
+    g = _window_counts(events, width, slide, [], requests=F.count(F.lit(1)),
+                       errors=F.count_if(_is_error(F.col("status_code"))))
     ratio = F.col("errors") / F.col("requests")
     return g.select(F.col("w.start").alias("window_start"), F.col("requests").cast("long"),
                     F.col("errors").cast("long"), ratio.alias("error_ratio"),
