@@ -61,43 +61,51 @@ def _tick_of(ts: Column) -> Column:
     return F.timestamp_micros((F.ceil(F.unix_micros(ts) / F.lit(step)) * F.lit(step)).cast("long"))
 
 
-def tick_grid(samples: DataFrame, events: DataFrame) -> DataFrame:
-    """Ticks every 30 s from midnight of the first day with data to the last time."""
-    return _grid(samples.select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))
-                 .unionByName(events.select(F.col("ts").alias("lo"), F.col("ts").alias("hi"))))
+def tick_days(samples: DataFrame, events: DataFrame) -> DataFrame:
+    """The first and last tick of every day with samples or events; the newest day ends with its data."""
+    days = (samples.select("ts").unionByName(events.select("ts")).where("ts is not null")
+            .groupBy(F.date_trunc("day", "ts").alias("first")).agg(F.max("ts").alias("newest")))
+    # one row per day, so a single ordered pass is small
+    is_last = F.lead("first").over(Window.orderBy("first")).isNull()
+    end_of_day = F.col("first") + F.expr(f"INTERVAL 1 DAY - INTERVAL {TICK_SECONDS} SECONDS")
+    return days.select("first", F.when(is_last, F.col("newest")).otherwise(end_of_day).alias("last"))
 
 
-def _grid(spans: DataFrame) -> DataFrame:
-    bounds = spans.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return bounds.select(F.explode(F.sequence(F.date_trunc("day", "lo"), F.col("hi"),
-                                              F.expr(f"INTERVAL {TICK_SECONDS} SECONDS"))).alias("tick"))
+def ticks_of(days: DataFrame, *keys: str) -> DataFrame:
+    """Ticks every 30 s within the rows of :func:`tick_days`, with the columns ``keys``."""
+    step = F.expr(f"INTERVAL {TICK_SECONDS} SECONDS")
+    return days.select(*keys, F.explode(F.sequence("first", "last", step)).alias("tick"))
 
 
 def sample_ticks(samples: DataFrame) -> DataFrame:
-    """Latest non-NULL sample per (instance, metric, tick bucket), with its time span."""
+    """Latest non-NULL sample per (instance, metric, tick bucket)."""
     return (samples.where(F.col("value").isNotNull())
             .groupBy("instance", "metric", _tick_of(F.col("ts")).alias("tick"))
-            .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-                 F.max(F.struct("ts", "value")).alias("s"))
-            .select("instance", "metric", "tick", "lo", "hi", F.col("s.value").alias("value")))
+            .agg(F.max(F.struct("ts", "value")).alias("s"))
+            .select("instance", "metric", "tick", F.col("s.value").alias("value")))
 
 
-def _latest_at_tick(per_ticks: DataFrame, metric: str, ticks: DataFrame) -> DataFrame:
+def _instance_ticks(per_tick: DataFrame, days: DataFrame) -> DataFrame:
+    """Every instance at every tick; only one row per day is sent around."""
+    return ticks_of(per_tick.select("instance").distinct().crossJoin(F.broadcast(days)), "instance")
+
+
+def _latest_at_tick(per_ticks: DataFrame, metric: str, days: DataFrame) -> DataFrame:
     """Per instance and tick, the latest non-NULL sample value at or before it."""
     per_tick = per_ticks.where(F.col("metric") == metric).select("instance", "tick", "value")
-    instances = per_tick.select("instance").distinct()
-    grid = instances.crossJoin(F.broadcast(ticks))  # instances x ticks, no raw rows
-    j = grid.join(per_tick, ["instance", "tick"], "left")
+    grid = _instance_ticks(per_tick, days).withColumn("on_grid", F.lit(True))
+    # a day's last samples belong to the next midnight, which is no tick when that day has no data
+    j = grid.join(per_tick, ["instance", "tick"], "full")
     w = Window.partitionBy("instance").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select("instance", "tick", F.last("value", ignorenulls=True).over(w).alias("value"))
+    return (j.withColumn("value", F.last("value", ignorenulls=True).over(w)).where("on_grid")
+            .select("instance", "tick", "value"))
 
 
 def _rolling(per: DataFrame, grid: DataFrame, keys: list[str], window_s: int) -> DataFrame:
     """Sums of per-tick counts over the ticks in (tick - window, tick]."""
     j = grid.join(per, keys + ["tick"], "left").fillna(0, ["n", "err", "fast"])
-    span = window_s // TICK_SECONDS
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("tick") \
-        .rowsBetween(-(span - 1), 0)
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(F.unix_seconds("tick")) \
+        .rangeBetween(1 - window_s, 0)
     return j.select(*keys, "tick", F.sum("n").over(w).alias("n"), F.sum("err").over(w).alias("err"),
                     F.sum("fast").over(w).alias("fast"))
 
@@ -105,40 +113,29 @@ def _rolling(per: DataFrame, grid: DataFrame, keys: list[str], window_s: int) ->
 def event_ticks(events: DataFrame) -> DataFrame:
     """Events, server errors and fast requests per (instance, tick bucket)."""
     return (events.groupBy("instance", _tick_of(F.col("ts")).alias("tick"))
-            .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"),
+            .agg(F.count(F.lit(1)).alias("n"),
                  F.count_if(F.col("status_code").between(500, 599)).alias("err"),
                  F.count_if(F.col("duration_ms") <= F.lit(LATENCY_MS)).alias("fast")))
 
 
 def alert_conditions(samples: DataFrame, events: DataFrame) -> DataFrame:
     """(alert, instance, tick, firing condition) for every rule and tick."""
-    return alert_conditions_from(sample_ticks(samples), event_ticks(events))
-
-
-def alert_conditions_from(samples_per_tick: DataFrame, events_per_tick: DataFrame) -> DataFrame:
-    """Alert conditions from per-tick-bucket reductions of samples and events.
-
-    The inputs are what :func:`sample_ticks` and :func:`event_ticks` return,
-    whether computed in batch or kept by a stream; only these reduced rows
-    are read.
-    """
-    per_instance = events_per_tick
-    ticks = _grid(samples_per_tick.select("lo", "hi").unionByName(per_instance.select("lo", "hi")))
-    up = _latest_at_tick(samples_per_tick, "up", ticks).select(
+    days = tick_days(samples, events)
+    per_sample, per_instance = sample_ticks(samples), event_ticks(events)
+    up = _latest_at_tick(per_sample, "up", days).select(
         F.lit("BackendDown").alias("alert"), "instance", "tick", (F.col("value") == 0).alias("cond"))
-    mem = _latest_at_tick(samples_per_tick, "process_resident_memory_bytes", ticks).select(
+    mem = _latest_at_tick(per_sample, "process_resident_memory_bytes", days).select(
         F.lit("HighMemoryUsage").alias("alert"), "instance", "tick",
         (F.col("value") > F.lit(float(MEMORY_BYTES))).alias("cond"))
     # the global counts are sums of the per-instance ones
     per_tick = per_instance.groupBy("tick").agg(*[F.sum(c).alias(c) for c in ("n", "err", "fast")])
-    rate = _rolling(per_tick, ticks, [], RATE_WINDOW)
+    rate = _rolling(per_tick, ticks_of(days), [], RATE_WINDOW)
     err = rate.select(F.lit("HighErrorRate").alias("alert"), F.lit("").alias("instance"), "tick",
                       ((F.col("n") > 0) & (F.col("err") * F.lit(1.0 / ERROR_SHARE) > F.col("n"))).alias("cond"))
     # p95 > limit exactly when fewer than 95% of the durations are <= limit
     lat = rate.select(F.lit("HighLatency").alias("alert"), F.lit("").alias("instance"), "tick",
                       ((F.col("n") > 0) & (F.col("fast") * 100 < F.col("n") * 95)).alias("cond"))
-    grid = per_instance.select("instance").distinct().crossJoin(F.broadcast(ticks))
-    act = _rolling(per_instance, grid, ["instance"], ACTIVITY_WINDOW).select(
+    act = _rolling(per_instance, _instance_ticks(per_instance, days), ["instance"], ACTIVITY_WINDOW).select(
         F.lit("NoDatabaseActivity").alias("alert"), "instance", "tick", (F.col("n") == 0).alias("cond"))
     out = up
     for part in (mem, err, lat, act):
@@ -149,26 +146,24 @@ def alert_conditions_from(samples_per_tick: DataFrame, events_per_tick: DataFram
 def sustained_alerts(conditions: DataFrame) -> DataFrame:
     """Episodes that held for their rule's hold time: fired and resolved ticks.
 
-    Gaps and islands over each series' tick rows: a run of true ticks
-    starting at ``s`` fires at ``s + hold`` if it lasts that long, and is
+    Gaps and islands over each series' tick rows: a run of true ticks that
+    starts at ``s`` fires at its first tick at or after ``s + hold`` and is
     resolved at the first false tick after it (NULL while still true at the
-    last tick).
+    last tick).  A day without data has no ticks and breaks no run.
     """
     holds = F.create_map(*[x for k, v in ALERT_HOLDS.items() for x in (F.lit(k), F.lit(v))])
     w = Window.partitionBy("alert", "instance").orderBy("tick")
-    prev = F.lag("cond").over(w)
-    c = (conditions.withColumn("start", F.col("cond") & F.coalesce(~prev, F.lit(True)))
+    begins = F.col("cond") & F.coalesce(~F.lag("cond").over(w), F.lit(True))
+    c = (conditions.withColumn("begin", F.when(begins, F.col("tick")))
          .withColumn("next_tick", F.lead("tick").over(w)))
-    c = c.withColumn("run", F.sum(F.col("start").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    # every series covers the whole tick grid, so the tick after a run's last
-    # true tick is false (the resolution), or absent at the end of the grid
-    runs = (c.where("cond").groupBy("alert", "instance", "run")
-            .agg(F.min("tick").alias("s"), F.max_by("next_tick", "tick").alias("resolved_at"),
-                 F.max("tick").alias("e")))
-    hold = F.make_dt_interval(secs=holds[F.col("alert")])
-    return (runs.where(F.col("e") >= F.col("s") + hold)
-            .select("alert", "instance", (F.col("s") + hold).alias("fired_at"), "resolved_at"))
+    c = c.withColumn("s", F.last("begin", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    held = F.col("tick") >= F.col("s") + F.make_dt_interval(secs=holds[F.col("alert")])
+    # every series covers all ticks, so the one after a run's last true tick
+    # is false (the resolution), or absent at the end
+    return (c.where("cond").groupBy("alert", "instance", "s")
+            .agg(F.min(F.when(held, F.col("tick"))).alias("fired_at"),
+                 F.max_by("next_tick", "tick").alias("resolved_at"))
+            .where("fired_at is not null").select("alert", "instance", "fired_at", "resolved_at"))
 
 
 def firing_alert_count(ticks: DataFrame, episodes: DataFrame) -> DataFrame:

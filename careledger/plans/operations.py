@@ -1,7 +1,7 @@
 """Operations reports over the serving API's logs and scraped gauges.
 
-These are the batch forms; :mod:`careledger.streaming.requests` runs the
-same operators on arriving log lines.
+:mod:`careledger.streaming.requests` keeps the typed events of arriving log
+lines, to which the same operators apply.
 """
 
 from __future__ import annotations
@@ -70,23 +70,23 @@ def latest_gauges(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return mon.latest_gauges(Tables(spark, root).metric_samples, as_of)
 
 
-def _conditions(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return mon.alert_conditions(t.metric_samples, _events(spark, root))
+def _alert_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Samples, and the events' few columns that the rules read, parsed and written once."""
+    path = f"{run_dir(spark, 'alert_events')}/events.parquet"
+    write_table(_events(spark, root).select("ts", "instance", "status_code", "duration_ms"), path)
+    return Tables(spark, root).metric_samples, as_utc(spark.read.parquet(path))
 
 
 def sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert episodes that held for their rule's hold time."""
-    return mon.sustained_alerts(_conditions(spark, root))
+    return mon.sustained_alerts(mon.alert_conditions(*_alert_inputs(spark, root)))
 
 
 def firing_alert_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of alerts firing at each 30-second evaluation tick."""
-    t = Tables(spark, root)
-    events = _events(spark, root)
-    ticks = mon.tick_grid(t.metric_samples, events)
-    episodes = mon.sustained_alerts(mon.alert_conditions(t.metric_samples, events))
-    return mon.firing_alert_count(ticks, episodes)
+    inputs = _alert_inputs(spark, root)
+    return mon.firing_alert_count(mon.ticks_of(mon.tick_days(*inputs)),
+                                  mon.sustained_alerts(mon.alert_conditions(*inputs)))
 
 
 def key_usage(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
+from careledger.operators import monitoring as mon
 from careledger.plans import operations as O
 from tests.oracle import assert_same, duck
 
@@ -56,7 +58,6 @@ def test_approx_latency_quantiles(spark, sf_mid):
 
 def _brute_alerts(con):
     """Evaluate every rule at every tick by scanning the raw rows (slow, exact)."""
-    import datetime as dt
     ev = con.sql("WITH " + O._EVENTS_CTE + " SELECT ts, instance, status_code, duration_ms FROM events").fetchall()
     sm = con.sql("SELECT ts, metric, instance, value FROM metric_samples WHERE value IS NOT NULL").fetchall()
     lo = min([r[0] for r in ev] + [r[0] for r in sm])
@@ -127,3 +128,17 @@ def test_sustained_alerts_equal_brute_force(spark, sf_small):
     counts = {r.tick: r.firing for r in O.firing_alert_count(spark, sf_small).collect()}
     for tick, n in list(counts.items())[::97]:
         assert n == sum(1 for _, _, f, r in want if f <= tick and (r is None or r > tick))
+
+
+def test_days_without_data_have_no_ticks(spark):
+    at = lambda text: dt.datetime.fromisoformat(f"2026-03-{text}")
+    # made-up samples: nothing arrives on the 2nd
+    samples = spark.createDataFrame([
+        (at("01 23:59:45"), "up", "a", 0.0), (at("03 00:02:10"), "up", "a", 1.0), (at("01 23:59:10"), "up", "b", 0.0),
+        (at("03 00:05:10"), "up", "c", None)], "ts timestamp, metric string, instance string, value double")
+    events = spark.createDataFrame([], "ts timestamp, instance string, status_code int, duration_ms double")
+    ticks = [r.tick for r in mon.ticks_of(mon.tick_days(samples, events)).orderBy("tick").collect()]
+    assert len(ticks) == 2880 + 11 and ticks[2879:2881] == [at("01 23:59:30"), at("03 00:00:00")]
+    alerts = mon.sustained_alerts(mon.alert_conditions(samples, events)).orderBy("instance").collect()
+    assert [tuple(r) for r in alerts] == [("BackendDown", "a", at("03 00:01:00"), at("03 00:02:30")),
+                                          ("BackendDown", "b", at("03 00:00:00"), None)]
