@@ -1,49 +1,34 @@
-"""Request events and windowed request metrics as Structured Streaming queries.
+"""Typed request events kept from arriving log lines, and the latest gauges.
 
 The access log arrives as Parquet files of shipped lines (``received_at``,
-``instance``, ``line``).  Lines delivered twice are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time, so the de-duplication
-state stays bounded.  Windowed metrics run on event time with a watermark
-longer than the latest delivery delay, so late lines still land in their
-windows and each window is emitted once, when it can no longer change.
+``instance``, ``line``), in any order and at any delay.  The stream parses each
+line once and appends it under the day of its event.  Repeated deliveries are
+dropped on reading: they carry the same text and so the same day.  No watermark
+decides which lines count, so the operators of
+:mod:`careledger.operators.requests` and :mod:`careledger.operators.monitoring`
+give over :func:`committed_events` what they give over the whole log.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from careledger.operators import requests as req
-from careledger.operators.monitoring import key_usage
 from careledger.sources.tables import SCHEMAS, as_utc, write_table
+from careledger.streaming.ingest import committed
 
-#: How late a line may be delivered, and how far behind the newest event
-#: time a window stays open.  Lines arrive up to 90 minutes late.
-DEFAULT_DELAY = "2 hours"
-
-METRICS = {
-    "request_rate": req.request_rate,
-    "server_error_rate": req.server_error_rate,
-    "error_success_ratio": req.error_success_ratio,
-}
-
-
-def log_stream(spark: SparkSession, source_dir: str, delay: str = DEFAULT_DELAY,
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Shipped lines as a stream, repeated deliveries dropped."""
-    reader = spark.readStream.schema(SCHEMAS["request_log"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    log = as_utc(reader.parquet(source_dir))
-    return (log.withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(["instance", "line"]))
+_BATCH = "batch_id long, attempt string"
+_EVENTS = ("line_id binary, ts timestamp, instance string, method string, path string, handler string, "
+           f"status_code int, duration_ms double, key_id long, {_BATCH}, day date")
+_QUARANTINE = f"received_at timestamp, instance string, line string, {_BATCH}"
 
 
 def request_events_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          delay: str = DEFAULT_DELAY,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Typed events and quarantined lines, written per micro-batch.
 
@@ -52,17 +37,17 @@ def request_events_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
     take the committed attempts, so a replayed batch is counted once.  Runs
     until the landed files are taken (``availableNow``).
     """
-    parsed = req.parse_lines(log_stream(spark, source_dir, delay, max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS["request_log"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    parsed = req.parse_lines(as_utc(reader.parquet(source_dir)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
-        batch.persist()
-        try:
-            write_table(req.to_events(batch), f"{out_dir}/events/batch_id={batch_id}/attempt={attempt}")
-            write_table(req.quarantine(batch),
-                        f"{out_dir}/quarantine/batch_id={batch_id}/attempt={attempt}")
-        finally:
-            batch.unpersist()
+        events = req.to_events(batch.withColumn("line_id", F.unhex(F.md5("line"))), keep=("line_id",))
+        write_table(events.dropDuplicates(["instance", "line_id"]).withColumn("day", F.to_date("ts")),
+                    f"{out_dir}/events/batch_id={batch_id}/attempt={attempt}", partition_by=["day"])
+        write_table(req.quarantine(batch), f"{out_dir}/quarantine/batch_id={batch_id}/attempt={attempt}")
         (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
                                F.lit(attempt).alias("attempt"))
          .write.mode("append").parquet(f"{out_dir}/commits"))
@@ -72,38 +57,25 @@ def request_events_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
             .trigger(availableNow=True).start())
 
 
-def committed_events(spark: SparkSession, out_dir: str, table: str = "events") -> DataFrame:
-    """Rows of the committed attempts (one per batch) of a stream's output."""
-    commits = (spark.read.parquet(f"{out_dir}/commits").groupBy("batch_id")
-               .agg(F.min("attempt").alias("attempt")))
-    rows = spark.read.option("basePath", f"{out_dir}/{table}").parquet(f"{out_dir}/{table}")
-    kept = rows.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
-    return as_utc(kept.drop("batch_id", "attempt"))
+def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    rows = spark.read.schema(schema).option("basePath", f"{out_dir}/{table}").parquet(f"{out_dir}/{table}")
+    attempts = committed(spark, out_dir).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(attempts, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
-def windowed_metric_stream(spark: SparkSession, source_dir: str, out_path: str,
-                           checkpoint_dir: str, metric: str = "request_rate",
-                           width: str = "5 minutes", slide: str = "30 seconds",
-                           delay: str = DEFAULT_DELAY,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """A windowed request metric, emitted per window once the watermark passes it.
+def committed_events(spark: SparkSession, out_dir: str, since: dt.date | None = None) -> DataFrame:
+    """Every event taken so far, once; ``since`` reads only the events of that day and later ones."""
+    rows = _committed(spark, out_dir, "events", _EVENTS)
+    if since is not None:
+        rows = rows.where(F.col("day") >= F.lit(since))
+    return rows.dropDuplicates(["day", "instance", "line_id"]).select(*req.EVENT_COLUMNS)
 
-    ``metric`` is one of ``request_rate``, ``server_error_rate`` and
-    ``error_success_ratio``.  Output goes to a Parquet sink at ``out_path``
-    (exactly once through the sink's commit log).
-    """
-    reader = spark.readStream.schema(SCHEMAS["request_log"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = req.parse_lines(as_utc(reader.parquet(source_dir))).where(F.col("_ok"))
-    # one watermark, on event time: it bounds both the de-duplication state
-    # (a repeated delivery carries the same event time) and the open windows
-    deduped = (parsed.withWatermark("_ts", delay)
-               .dropDuplicatesWithinWatermark(["instance", "line"]))
-    result = METRICS[metric](req.to_events(deduped), width, slide)
-    return (result.writeStream.outputMode("append").format("parquet")
-            .option("path", out_path).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
+
+def committed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every unusable line taken so far, once, with its first arrival."""
+    rows = _committed(spark, out_dir, "quarantine", _QUARANTINE)
+    return rows.groupBy("instance", "line").agg(F.min("received_at").alias("received_at")).select(
+        "received_at", "instance", "line")
 
 
 def latest_gauges_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
@@ -125,159 +97,3 @@ def latest_gauges_stream(spark: SparkSession, source_dir: str, checkpoint_dir: s
               .select("instance", "metric", F.col("s.ts").alias("ts"), F.col("s.value").alias("value")))
     return (latest.writeStream.outputMode("update").format("memory").queryName(query_name)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-
-
-def key_usage_stream(spark: SparkSession, source_dir: str, keys: DataFrame, checkpoint_dir: str,
-                     query_name: str = "key_usage", delay: str = DEFAULT_DELAY,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Requests and last use per active, unexpired key over arriving lines.
-
-    A stream-static join of the events with the keys table, then a running
-    aggregate per key in update mode (one state row per key).
-    """
-    events = req.to_events(req.parse_lines(log_stream(spark, source_dir, delay, max_files_per_trigger)))
-    return (key_usage(events, keys).writeStream.outputMode("update").format("memory")
-            .queryName(query_name).option("checkpointLocation", checkpoint_dir)
-            .trigger(availableNow=True).start())
-
-
-def _latest_commit(spark: SparkSession, out_dir: str, before: int):
-    try:
-        commits = spark.read.parquet(f"{out_dir}/commits")
-    except Exception:  # nothing committed yet, so the folder does not exist
-        return None
-    return (commits.where(F.col("batch_id") < before)
-            .orderBy(F.col("batch_id").desc(), F.col("attempt")).first())
-
-
-def idle_periods_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        gap_seconds: int = 3600, delay: str = DEFAULT_DELAY,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Idle spells of each instance from arriving lines.
-
-    Events are reduced in the stream to (instance, bucket of ``gap_seconds``,
-    first, last) and a bucket is emitted once the watermark closes it.  Each
-    micro-batch joins its closed buckets to the last bucket seen per
-    instance (a small state table written per batch) and emits the spells
-    between consecutive non-empty buckets, exactly as the batch job does.
-    """
-    reader = spark.readStream.schema(SCHEMAS["request_log"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = req.parse_lines(as_utc(reader.parquet(source_dir))).where(F.col("_ok"))
-    deduped = parsed.withWatermark("_ts", delay).dropDuplicatesWithinWatermark(["instance", "line"])
-    events = req.to_events(deduped)
-    width = f"{gap_seconds} seconds"
-    buckets = (events.groupBy("instance", F.window("ts", width).alias("w"))
-               .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-               .select("instance", F.col("w.start").alias("bucket"), "first", "last"))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        prev = _latest_commit(spark, out_dir, batch_id)
-        rows = batch.select("instance", "bucket", "first", "last")
-        if prev is not None:
-            tail = as_utc(spark.read.parquet(
-                f"{out_dir}/tail/batch_id={prev.batch_id}/attempt={prev.attempt}"))
-            rows = rows.unionByName(tail)
-        nxt = F.lead("first").over(Window.partitionBy("instance").orderBy("bucket"))
-        spans = rows.select("instance", F.col("last").alias("idle_from"), nxt.alias("idle_until"))
-        secs = (F.unix_micros("idle_until") - F.unix_micros("idle_from")) / F.lit(1_000_000.0)
-        write_table(spans.where(F.col("idle_until").isNotNull())
-                    .select("instance", "idle_from", "idle_until", secs.alias("idle_seconds"))
-                    .where(F.col("idle_seconds") >= F.lit(float(gap_seconds))),
-                    f"{out_dir}/spells/batch_id={batch_id}/attempt={attempt}")
-        last = rows.groupBy("instance").agg(F.max_by(F.struct("bucket", "first", "last"), "bucket").alias("t"))
-        write_table(last.select("instance", "t.bucket", "t.first", "t.last"),
-                    f"{out_dir}/tail/batch_id={batch_id}/attempt={attempt}")
-        (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                               F.lit(attempt).alias("attempt"))
-         .write.mode("append").parquet(f"{out_dir}/commits"))
-
-    return (buckets.writeStream.outputMode("append").foreachBatch(emit)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-
-
-def _just_before(ts: str):
-    # a bucket (t - 30 s, t] is the window [t - 30 s, t) of the time one
-    # microsecond earlier; the window's end is the tick t
-    return F.col(ts) - F.expr("INTERVAL 1 MICROSECOND")
-
-
-def alert_inputs_stream(spark: SparkSession, log_dir: str, samples_dir: str, out_dir: str,
-                        checkpoint_dir: str, delay: str = DEFAULT_DELAY,
-                        max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Keep per-tick reductions of arriving lines and samples for the alert rules.
-
-    Two append-mode queries write closed 30-second buckets to Parquet:
-    ``event_ticks`` (events, errors and fast requests per instance) and
-    ``sample_ticks`` (the latest sample per instance and metric).  The
-    alert episodes are then evaluated over these small tables by
-    :func:`careledger.operators.monitoring.alert_conditions_from`.
-    """
-    reader = spark.readStream.schema(SCHEMAS["request_log"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parsed = (req.parse_lines(as_utc(reader.parquet(log_dir))).where(F.col("_ok"))
-              .withColumn("_tb", _just_before("_ts")))
-    deduped = parsed.withWatermark("_tb", delay).dropDuplicatesWithinWatermark(["instance", "line"])
-    events = req.to_events(deduped, keep=("_tb",))
-    ev = (events.groupBy("instance", F.window("_tb", "30 seconds").alias("w"))
-          .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.count(F.lit(1)).alias("n"),
-               F.count_if(F.col("status_code").between(500, 599)).alias("err"),
-               F.count_if(F.col("duration_ms") <= F.lit(2000.0)).alias("fast"))
-          .select("instance", F.col("w.end").alias("tick"), "lo", "hi", "n", "err", "fast"))
-    sreader = spark.readStream.schema(SCHEMAS["metric_samples"])
-    if max_files_per_trigger:
-        sreader = sreader.option("maxFilesPerTrigger", max_files_per_trigger)
-    samples = (as_utc(sreader.parquet(samples_dir)).where(F.col("value").isNotNull())
-               .withColumn("_tb", _just_before("ts")).withWatermark("_tb", delay))
-    sm = (samples.groupBy("instance", "metric", F.window("_tb", "30 seconds").alias("w"))
-          .agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"),
-               F.max(F.struct("ts", "value")).alias("s"))
-          .select("instance", "metric", F.col("w.end").alias("tick"), "lo", "hi",
-                  F.col("s.value").alias("value")))
-    out = []
-    for name, df in (("event_ticks", ev), ("sample_ticks", sm)):
-        out.append(df.writeStream.outputMode("append").format("parquet")
-                   .option("path", f"{out_dir}/{name}")
-                   .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-                   .trigger(availableNow=True).start())
-    return out
-
-
-def latency_p95_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                       width: str = "5 minutes", slide: str = "30 seconds", delay: str = DEFAULT_DELAY,
-                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Exact p95 per sliding window, per handler and overall, from arriving lines.
-
-    Two append-mode queries (one aggregate each, so each keeps its own
-    watermark) write ``per_handler`` and ``overall`` below ``out_dir``;
-    :func:`latency_p95_rows` reads them as one table.  A window is written
-    once the watermark passes its end.
-    """
-    p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)")
-    queries = []
-    for name, keys in (("per_handler", ["handler"]), ("overall", [])):
-        reader = spark.readStream.schema(SCHEMAS["request_log"])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        parsed = req.parse_lines(as_utc(reader.parquet(source_dir))).where(F.col("_ok"))
-        events = req.to_events(parsed.withWatermark("_ts", delay)
-                               .dropDuplicatesWithinWatermark(["instance", "line"]))
-        g = (events.groupBy(F.window("ts", width, slide).alias("w"), *keys)
-             .agg(F.count(F.lit(1)).alias("requests"), p95.alias("p95_ms")))
-        handler = F.col("handler") if keys else F.lit("*")
-        out = g.select(F.col("w.start").alias("window_start"), handler.alias("handler"),
-                       F.col("requests").cast("long"), F.col("p95_ms").cast("double"))
-        queries.append(out.writeStream.outputMode("append").format("parquet")
-                       .option("path", f"{out_dir}/{name}")
-                       .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-                       .trigger(availableNow=True).start())
-    return queries
-
-
-def latency_p95_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rows written by :func:`latency_p95_stream`, both parts."""
-    return (spark.read.parquet(f"{out_dir}/per_handler")
-            .unionByName(spark.read.parquet(f"{out_dir}/overall")))

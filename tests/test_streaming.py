@@ -8,10 +8,19 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from careledger.operators import monitoring as mon
+from careledger.operators import requests as req
 from careledger.plans import loads as L
+from careledger.plans import operations
 from careledger.sources.archives import read_zipped_csv, registry_rows_from_archives
 from careledger.sources.tables import read_table
 from careledger.streaming.ingest import facilities_after, run_registry_ingest
+from careledger.streaming.requests import (
+    committed_events,
+    committed_quarantine,
+    latest_gauges_stream,
+    request_events_stream,
+)
 
 AS_OF = dt.datetime(2026, 4, 1)
 
@@ -73,55 +82,32 @@ def test_archive_reader_keeps_csv_members(spark, scratch_dir):
     assert rows[0].area_code is None
 
 
-def _land_log(spark, root, folder, parts=4):
-    """Land the log as ``parts`` files in arrival order, as a shipper would."""
-    log = read_table(spark, root, "request_log")
-    lo, hi = log.agg(F.min("received_at"), F.max("received_at")).first()
-    step = (hi - lo) / parts
-    for i in range(parts):
-        a, b = lo + step * i, (lo + step * (i + 1) if i < parts - 1 else hi + dt.timedelta(seconds=1))
-        log.where((F.col("received_at") >= F.lit(a)) & (F.col("received_at") < F.lit(b))) \
-            .coalesce(1).write.mode("append").parquet(folder)
+def test_late_and_repeated_lines_count_as_in_the_whole_log(spark, sf_small, scratch_dir):
+    log = read_table(spark, sf_small, "request_log")
+    landing, out, ck = (os.path.join(scratch_dir, name) for name in ("log", "events", "ck"))
+    # the newest half lands first, so the other half is many hours late; then a tenth of all lines comes again
+    middle = log.agg(F.expr("min(received_at) + (max(received_at) - min(received_at)) / 2")).first()[0]
+    log.where(F.col("received_at") >= F.lit(middle)).coalesce(1).write.parquet(landing)
+    request_events_stream(spark, landing, out, ck).awaitTermination()
+    log.where(F.col("received_at") < F.lit(middle)).coalesce(1).write.mode("append").parquet(landing)
+    again = log.where(F.crc32("line") % 10 == 0).withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 3 DAYS"))
+    again.coalesce(1).write.mode("append").parquet(landing)
+    request_events_stream(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+    request_events_stream(spark, landing, out, ck).awaitTermination()  # nothing new
 
+    events = committed_events(spark, out)
+    assert _rows(events) == _rows(operations.request_events(spark, sf_small))
+    for metric in ("request_rate", "server_error_rate", "error_success_ratio", "latency_p95", "idle_periods"):
+        assert _rows(getattr(req, metric)(events)) == _rows(getattr(operations, metric)(spark, sf_small)), metric
+    bad = req.quarantine(req.parse_lines(log)).groupBy("instance", "line").agg(F.min("received_at").alias("received_at"))
+    assert _rows(committed_quarantine(spark, out)) == _rows(bad.select("received_at", "instance", "line"))
+    keys = mon.key_usage(events, read_table(spark, sf_small, "api_keys"))
+    assert _rows(keys) == _rows(operations.key_usage(spark, sf_small, out_dir=os.path.join(scratch_dir, "keys")))
+    last_day = events.agg(F.to_date(F.max("ts"))).first()[0]
+    assert _rows(committed_events(spark, out, since=last_day)) == _rows(events.where(F.to_date("ts") == F.lit(last_day)))
 
-def test_request_events_stream_equals_batch_and_restarts(spark, sf_small, scratch_dir):
-    from careledger.plans.operations import request_events
-    from careledger.streaming.requests import committed_events, request_events_stream
-    landing = os.path.join(scratch_dir, "log")
-    _land_log(spark, sf_small, landing)
-    out, ck = os.path.join(scratch_dir, "ev"), os.path.join(scratch_dir, "ck")
-    request_events_stream(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
-    # a restart with nothing new adds nothing
-    request_events_stream(spark, landing, out, ck).awaitTermination()
-    got = committed_events(spark, out)
-    assert _rows(got.select(*request_events(spark, sf_small).columns)) == _rows(request_events(spark, sf_small))
-    from careledger.operators import requests as req
-    log = read_table(spark, sf_small, "request_log").dropDuplicates(["instance", "line"])
-    want_bad = req.quarantine(req.parse_lines(log))
-    assert _rows(committed_events(spark, out, "quarantine")) == _rows(want_bad)
-
-
-def test_windowed_metric_stream_equals_batch_on_closed_windows(spark, sf_small, scratch_dir):
-    from careledger.plans.operations import request_events, request_rate
-    from careledger.streaming.requests import windowed_metric_stream
-    landing = os.path.join(scratch_dir, "log")
-    _land_log(spark, sf_small, landing, parts=6)
-    out = os.path.join(scratch_dir, "rate")
-    windowed_metric_stream(spark, landing, out, os.path.join(scratch_dir, "ck"),
-                           max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(out)
-    assert got.count() > 0
-    newest = request_events(spark, sf_small).agg(F.max("ts")).first()[0]
-    closed = newest - dt.timedelta(hours=2)
-    want = request_rate(spark, sf_small).where(F.col("window_end") <= F.lit(closed))
-    got_closed = got.where(F.col("window_end") <= F.lit(closed))
-    assert _rows(got_closed.select(*want.columns)) == _rows(want)
-
-
-def test_gauge_and_key_streams_equal_batch(spark, sf_small, scratch_dir):
-    from careledger.operators.monitoring import latest_gauges as batch_gauges
-    from careledger.plans.operations import key_usage
-    from careledger.streaming.requests import key_usage_stream, latest_gauges_stream
+
+def test_latest_gauges_stream_equals_batch(spark, sf_small, scratch_dir):
     samples = read_table(spark, sf_small, "metric_samples")
     folder = os.path.join(scratch_dir, "samples")
     # arrival out of time order: the later half of the day lands first
@@ -132,58 +118,10 @@ def test_gauge_and_key_streams_equal_batch(spark, sf_small, scratch_dir):
                          max_files_per_trigger=1).awaitTermination()
     got = spark.table("gauges_t").groupBy("instance", "metric").agg(F.max(F.struct("ts", "value")).alias("s")) \
         .select("instance", "metric", "s.ts", "s.value")
-    want = batch_gauges(samples).where(F.col("metric") != "uptime_seconds")
-    assert _rows(got) == _rows(want)
-    landing = os.path.join(scratch_dir, "log")
-    _land_log(spark, sf_small, landing)
-    key_usage_stream(spark, landing, read_table(spark, sf_small, "api_keys"), os.path.join(scratch_dir, "ck2"),
-                     "keys_t", max_files_per_trigger=1).awaitTermination()
-    got = spark.table("keys_t").groupBy("key_id").agg(F.max("requests").alias("requests"),
-                                                      F.max("last_used_at").alias("last_used_at"))
-    want = key_usage(spark, sf_small, out_dir=os.path.join(scratch_dir, "batch_keys"))
+    want = mon.latest_gauges(samples).where(F.col("metric") != "uptime_seconds")
     assert _rows(got) == _rows(want)
 
 
-def test_idle_periods_stream_equals_batch_on_closed_buckets(spark, sf_mid, scratch_dir):
-    from careledger.plans.operations import idle_periods, request_events
-    from careledger.streaming.requests import committed_events, idle_periods_stream
-    landing = os.path.join(scratch_dir, "log")
-    _land_log(spark, sf_mid, landing, parts=6)
-    out = os.path.join(scratch_dir, "idle")
-    idle_periods_stream(spark, landing, out, os.path.join(scratch_dir, "ck"),
-                        max_files_per_trigger=1).awaitTermination()
-    got = committed_events(spark, out, "spells")
-    newest = request_events(spark, sf_mid).agg(F.max("ts")).first()[0]
-    # a spell is final once the bucket holding its end has closed
-    closed = newest - dt.timedelta(hours=4)
-    want = idle_periods(spark, sf_mid).where(F.col("idle_until") < F.lit(closed))
-    assert _rows(got.where(F.col("idle_until") < F.lit(closed))) == _rows(want)
-    assert want.count() > 0
-
-
-def test_alert_inputs_stream_gives_batch_episodes(spark, sf_small, scratch_dir):
-    from careledger.operators import monitoring as mon
-    from careledger.plans.operations import sustained_alerts
-    from careledger.streaming.requests import alert_inputs_stream
-    landing = os.path.join(scratch_dir, "log")
-    _land_log(spark, sf_small, landing, parts=4)
-    samples = read_table(spark, sf_small, "metric_samples")
-    sfolder = os.path.join(scratch_dir, "samples")
-    samples.coalesce(1).write.parquet(sfolder)
-    out = os.path.join(scratch_dir, "ticks")
-    for q in alert_inputs_stream(spark, landing, sfolder, out, os.path.join(scratch_dir, "ck"),
-                                 max_files_per_trigger=1):
-        q.awaitTermination()
-    cond = mon.alert_conditions_from(spark.read.parquet(out + "/sample_ticks"),
-                                     spark.read.parquet(out + "/event_ticks"))
-    horizon = cond.agg(F.max("tick")).first()[0]
-    got = {(r.alert, r.instance, r.fired_at, r.resolved_at)
-           for r in mon.sustained_alerts(cond).where(F.col("resolved_at").isNotNull()).collect()}
-    want = {(r.alert, r.instance, r.fired_at, r.resolved_at)
-            for r in sustained_alerts(spark, sf_small).where(F.col("resolved_at") <= F.lit(horizon)).collect()}
-    assert got == want and want
-
-
 def test_financial_file_stream_equals_full_load(spark, odd_dir, scratch_dir):
     from careledger.streaming.ingest import run_file_ingest, table_after
     raw = read_table(spark, odd_dir, "financial_rows")
@@ -215,18 +153,3 @@ def test_facility_file_stream_equals_full_load(spark, odd_dir, scratch_dir):
     assert _rows(table_after(spark, out, "facilities", odd_dir)) == _rows(want)
     assert _rows(table_after(spark, out, "corporations", odd_dir)) == \
         _rows(spark.read.parquet(full + "/corporations.parquet"))
-
-
-def test_latency_stream_equals_batch_on_closed_windows(spark, sf_small, scratch_dir):
-    from careledger.plans.operations import latency_p95, request_events
-    from careledger.streaming.requests import latency_p95_rows, latency_p95_stream
-    landing = os.path.join(scratch_dir, "log")
-    _land_log(spark, sf_small, landing, parts=4)
-    out = os.path.join(scratch_dir, "p95")
-    for q in latency_p95_stream(spark, landing, out, os.path.join(scratch_dir, "ck"), max_files_per_trigger=1):
-        q.awaitTermination()
-    newest = request_events(spark, sf_small).agg(F.max("ts")).first()[0]
-    closed = newest - dt.timedelta(hours=2, minutes=5)
-    got = latency_p95_rows(spark, out).where(F.col("window_start") < F.lit(closed))
-    want = latency_p95(spark, sf_small).where(F.col("window_start") < F.lit(closed))
-    assert _rows(got) == _rows(want) and want.count() > 0
