@@ -2,9 +2,10 @@
 
 Every line starts a suffix of its document's sequence of lines.  Step by step,
 suffixes are named by their first 1, 2, 4, ... lines, each name made of two names
-of the step before; suffixes whose name is unique drop out.  A line's suffix
-shares a long enough prefix with an earlier one exactly if the names that cover
-this prefix agree.  Overlapping prefixes add up to the longest repeated runs.
+of the step before; suffixes whose name is unique drop out.  A run of lines also
+stands earlier exactly if the names that cover it agree.  Tested are the shortest
+runs with enough words from each line on and up to each line: together they cover
+every longer repeated run from its first line to its last.
 """
 
 from __future__ import annotations
@@ -18,14 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.llm.stages import stored
-from careledger.llm.text_arrays import mix, prefix_hashes, range_hashes, text_blocks, words_of
+from careledger.llm.text_arrays import lists, mix, prefix_hashes, range_hashes, text_blocks, words_of
 
 #: Words from which a repeated run of lines is removed.
 LEAST_WORDS = 30
+#: What tells documents apart.
+DOCUMENT = ("doc_id",)
 
 
 def _lines(least_words: int):
-    """Lines with a word: place in the document, name, and how many lines from there hold ``least_words``."""
+    """Lines with a word: place in the document, name, and lengths of the runs to test that start there.
+
+    These are the shortest run with ``least_words`` words, and the longer ones
+    that are the shortest up to their last line.  A line that is enough alone is
+    also tested with the next one, so that blank lines between them count.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
@@ -35,14 +43,23 @@ def _lines(least_words: int):
             ends = breaks[np.minimum(line + 1, len(breaks) - 1)]
             ends = ends - (block.data[ends - 1] == 10) if len(line) else ends
             row = words.row[first]
-            reached = np.searchsorted(np.append(first, len(words.row)), first + least_words)
-            enough = first + least_words <= words.firsts[row + 1]
+            at = np.arange(len(line))
+            bounds = np.append(first, len(words.row))
+            last = np.searchsorted(bounds, first + least_words) - 1
+            ahead = first + least_words <= words.firsts[row + 1]
+            start = np.searchsorted(first, bounds[1:] - least_words, side="right") - 1
+            behind = bounds[1:] - least_words >= words.firsts[row]
+            behind[behind] = np.maximum(last, at + 1)[start[behind]] < at[behind]
+            paired = ahead & (last == at) & (np.append(row[1:], -1)[:len(row)] == row)
+            starts = np.concatenate((at[ahead], at[paired], start[behind]))
+            needs = np.concatenate((last[ahead], at[paired] + 1, at[behind])) - starts + 1
+            order = np.argsort(starts, kind="stable")
             names = range_hashes(prefix_hashes(block.data), breaks[line], ends)
-            place = np.arange(len(line)) - np.searchsorted(row, row)
+            place = at - np.searchsorted(row, row)
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id").take(pa.array(row)), pa.array(place),
-                 pa.array(np.where(enough, reached - np.arange(len(line)), 0)), pa.array(mix(names).view(np.int64))],
-                ["doc_id", "line", "need", "name"])
+                [*(block.rows.column(c).take(pa.array(row)) for c in DOCUMENT), pa.array(place),
+                 lists(needs[order], np.searchsorted(starts[order], np.arange(len(line) + 1))), pa.array(mix(names).view(np.int64))],
+                [*DOCUMENT, "line", "needs", "name"])
 
     return describe
 
@@ -55,30 +72,31 @@ def _repeated(rows: DataFrame) -> DataFrame:
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of lines that also start earlier: ``doc_id, line, need``, the first line and the number of lines.
 
-    Lines are counted from 0 among those with a word.  Each run is just long
-    enough to hold ``least_words``; runs of one document may overlap.
+    Lines are counted from 0 among those with a word.  Each run holds
+    ``least_words`` and together they cover all longer ones; runs of one document
+    may overlap.
     """
     names = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _lines(least_words), "doc_id long, line long, need long, name long"), "lines")
+        _lines(least_words), "doc_id long, line long, needs array<long>, name long"), "lines")
     blocks, reach = None, 1
     while True:
         names = stored(_repeated(names), "repeated-lines")
-        ahead = names.select("doc_id", F.col("line").alias("ahead_line"), F.col("name").alias("ahead"))
-        here = names.where(F.col("need").between(reach, 2 * reach - 1))
+        ahead = names.select(*DOCUMENT, F.col("line").alias("ahead_line"), F.col("name").alias("ahead"))
+        here = names.select(*DOCUMENT, "line", "name", F.explode("needs").alias("need")).where(
+            F.col("need").between(reach, 2 * reach - 1))
         if reach > 1:
-            here = here.withColumn("ahead_line", F.expr(f"line + need - {reach}")).join(ahead, ["doc_id", "ahead_line"])
+            here = here.withColumn("ahead_line", F.expr(f"line + need - {reach}")).join(ahead, [*DOCUMENT, "ahead_line"])
             here = here.withColumn("name", F.xxhash64("name", "ahead", "need"))
-        here = here.select("doc_id", "line", "need", "name")
+        here = here.select(*DOCUMENT, "line", "need", "name")
         blocks = here if blocks is None else blocks.union(here)
-        if names.where(F.col("need") >= 2 * reach).isEmpty():
+        if names.where(F.exists("needs", lambda need: need >= 2 * reach)).isEmpty():
             break
-        names = names.withColumn("ahead_line", F.col("line") + reach).join(ahead, ["doc_id", "ahead_line"]).select(
-            "doc_id", "line", "need", F.xxhash64("name", "ahead").alias("name"))
+        names = names.withColumn("ahead_line", F.col("line") + reach).join(ahead, [*DOCUMENT, "ahead_line"]).select(
+            *DOCUMENT, "line", "needs", F.xxhash64("name", "ahead").alias("name"))
         reach *= 2
-    first = blocks.groupBy("name").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
-    first_line = blocks.join(first, "name").where("doc_id = first_doc").groupBy("name").agg(F.min("line").alias("first_line"))
-    return blocks.join(first.join(first_line, "name"), "name").where(
-        "doc_id != first_doc or line != first_line").select("doc_id", "line", "need")
+    place = F.struct(*DOCUMENT, "line")
+    first = blocks.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return blocks.join(first, "name").where(place != F.col("first")).select(*DOCUMENT, "line", "need")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +124,7 @@ def cut_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
 
     A run is a later copy if the same lines also stand in a document with a
     smaller id, or further ahead in the same one; both are judged on the input.
+    Every line of such a run goes, however few words the last ones hold.
     ``docs`` needs ``doc_id`` (integer) and ``text``.  Returns all rows and
     columns with the shortened ``text`` and, in place of any columns of these
     names, ``n_lines`` (lines with a word in the input) and ``n_removed``.  Null
@@ -113,7 +132,7 @@ def cut_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     Rows that repeat an id are taken as one document.
     """
     docs = docs.drop("starts", "needs", "n_lines", "n_removed")
-    runs = repeated_runs(docs, least_words).groupBy("doc_id").agg(
+    runs = repeated_runs(docs, least_words).groupBy(*DOCUMENT).agg(
         F.collect_list("line").alias("starts"), F.collect_list("need").alias("needs"))
     none = F.array().cast("array<long>")
     result = StructType([*docs.schema.fields]).add("n_lines", "long").add("n_removed", "long")

@@ -23,7 +23,6 @@ def brute_force(rows, least_words):
                     if run in seen:
                         gone |= set(range(filled[i], filled[j] + 1))
                     seen.add(run)
-                    break
         found[doc_id] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(filled), len(gone & set(filled)))
     return found
 
@@ -41,5 +40,11 @@ def test_kept_lines_equal_brute_force(spark, least_words):
     assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in found.collect()} == brute_force(rows, least_words)
 
 
+def test_short_last_lines_of_a_copy_go_too(spark):
+    text = "\n".join(" ".join(f"{name}{k}" for k in range(n)) for name, n in (("a", 40), ("b", 20), ("c", 2)))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nown line")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in cut_repeated_lines(docs).collect()} == {1: text, 2: "own line"}
+
+
 def test_empty_table(spark):
     assert cut_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
