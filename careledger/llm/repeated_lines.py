@@ -23,8 +23,8 @@ from careledger.llm.text_arrays import lists, mix, prefix_hashes, range_hashes,
 
 #: Words from which a repeated run of lines is removed.
 LEAST_WORDS = 30
-#: What tells documents apart.
-DOCUMENT = ("doc_id",)
+#: What tells documents apart: equal rows are one document, other texts under the same id are not.
+DOCUMENT = ("doc_id", "text_hash")
 
 
 def _lines(least_words: int):
@@ -70,17 +70,18 @@ def _repeated(rows: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Runs of lines that also start earlier: ``doc_id, line, need``, the first line and the number of lines.
+    """Runs of lines that also start earlier: ``doc_id, text_hash, line, need``, the first line and the number of lines.
 
     Lines are counted from 0 among those with a word.  Each run holds
     ``least_words`` and together they cover all longer ones; runs of one document
     may overlap.
     """
-    names = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _lines(least_words), "doc_id long, line long, needs array<long>, name long"), "lines")
+    names = stored(docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        _lines(least_words), "doc_id long, text_hash long, line long, needs array<long>, name long"), "lines")
     blocks, reach = None, 1
     while True:
-        names = stored(_repeated(names), "repeated-lines")
+        names = _repeated(names)
+        names = stored(names.dropDuplicates([*DOCUMENT, "line"]) if reach == 1 else names, "repeated-lines")
         ahead = names.select(*DOCUMENT, F.col("line").alias("ahead_line"), F.col("name").alias("ahead"))
         here = names.select(*DOCUMENT, "line", "name", F.explode("needs").alias("need")).where(
             F.col("need").between(reach, 2 * reach - 1))
@@ -129,15 +130,17 @@ def cut_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     columns with the shortened ``text`` and, in place of any columns of these
     names, ``n_lines`` (lines with a word in the input) and ``n_removed``.  Null
     texts stay null; blank lines count only as part of the runs around them.
-    Rows that repeat an id are taken as one document.
+    Equal rows with the same id are one document and no copies of each other;
+    different texts with the same id are documents of their own, in a fixed order.
     """
     docs = docs.drop("starts", "needs", "n_lines", "n_removed")
     runs = repeated_runs(docs, least_words).groupBy(*DOCUMENT).agg(
         F.collect_list("line").alias("starts"), F.collect_list("need").alias("needs"))
     none = F.array().cast("array<long>")
     result = StructType([*docs.schema.fields]).add("n_lines", "long").add("n_removed", "long")
-    return docs.join(runs, "doc_id", "left").select(
-        *docs.columns, F.coalesce("starts", none).alias("starts"), F.coalesce("needs", none).alias("needs")).mapInArrow(
+    same = (docs["doc_id"] == runs["doc_id"]) & (F.xxhash64(docs["text"]) == runs["text_hash"])
+    return docs.join(runs, same, "left").select(
+        *(docs[c] for c in docs.columns), F.coalesce("starts", none).alias("starts"), F.coalesce("needs", none).alias("needs")).mapInArrow(
         _without, result)
 
 

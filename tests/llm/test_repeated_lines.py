@@ -46,5 +46,14 @@ def test_short_last_lines_of_a_copy_go_too(spark):
     assert {r.doc_id: r.text for r in cut_repeated_lines(docs).collect()} == {1: text, 2: "own line"}
 
 
+def test_rows_that_repeat_an_id(spark):
+    text, other = "\n".join("ab" * 150), "\n".join("cd" * 40)
+    docs = spark.createDataFrame([(1, text)] * 3 + [(2, other), (2, f"own\n{other}"), (3, other)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_lines, r.n_removed) for r in cut_repeated_lines(docs, 200).collect())
+    assert found == [(1, 300, 298)] * 3 + [(2, 80, 0), (2, 81, 0), (3, 80, 0)]
+    found = [r.text for r in cut_repeated_lines(docs.where("doc_id > 1"), 80).collect()]
+    assert sorted(map(len, found)) in ([0, 3, len(other)], [0, 0, len(other) + 4])
+
+
 def test_empty_table(spark):
     assert cut_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
