@@ -18,12 +18,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 #: Strings that may be random: encoded keys and tokens.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Bits per character that a window must reach, by the characters of the string.
-#: Twenty random characters reach about 3.3 bits (hexadecimal) and 4.1 (others).
-THRESHOLDS = {r"^[0-9A-Fa-f]+$": 3.0, r"^[A-Z0-9=]+$": 3.8, r".": 3.9}
-#: Strings that are no secrets however random they look: words and compounds,
-#: numbers and dates, UUIDs, paths and repeated filler.
+#: Bits per character that a window must reach, by the characters of the string:
+#: hexadecimal digits, letters of one case with digits, and others.  About one in
+#: a hundred windows of random characters stays below.
+THRESHOLDS = {r"^[0-9A-Fa-f]+$": 2.9, r"^([A-Z0-9/_=+-]+|[a-z0-9/_=+-]+)$": 3.4, r".": 3.64}
+#: Strings that are no secrets however random they look: words and compounds, also
+#: with numbers, numbers and dates, UUIDs, paths and repeated filler.
 ALLOWED = (r"^[A-Za-z/_=+-]+$", r"^[0-9/_=+-]+$",
+           r"^[/_=+-]*+(?:(?:[A-Z]?[a-z]++[0-9]{0,2}|[0-9]++)(?:[/_=+-]++|$))++$",
            r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$", r"(?i)example")
 
 
