@@ -31,6 +31,24 @@ def mod_97(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+#: Characters of an account number by country code.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _account_pattern() -> str:
+    """Account numbers as long as their country has them, so that what follows is no part of them; other codes: any length."""
+    listed = {size: codes.replace(" ", "|") for size, codes in ACCOUNT_LENGTHS.items()}
+    exact = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{size // 4 - 1}}}" + rf"\x20?[A-Z0-9]{{{size % 4}}}" * (size % 4 > 0)
+             for size, codes in listed.items()]
+    other = rf"(?!{'|'.join(listed.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*exact, other])})\b"
+
+
 def _digits(text: str) -> int:
     return sum(c in "0123456789" for c in text)
 
@@ -59,7 +77,7 @@ KINDS = (
          _words("card", "visa", "payment", "credit")),
     Kind("phone", re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda s: 9 <= _digits(s) <= 15, "+", 0.7,
          _words("phone", "call", "tel", "mobile")),
-    Kind("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b"),
+    Kind("iban", re.compile(_account_pattern()),
          lambda s: 15 <= len(s.replace(" ", "")) <= 34 and mod_97(s), "", 0.8, _words("iban", "account", "bank", "konto")),
     Kind("national_id", re.compile(r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b"), lambda _: True, "-", 0.3,
          _words("ssn", "social security", "tax id")),

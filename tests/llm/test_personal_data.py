@@ -3,7 +3,7 @@
 import random
 import re
 
-from careledger.llm.personal_data import find_personal_data, luhn, mod_97
+from careledger.llm.personal_data import find_personal_data, luhn, mod_97, spans_in
 
 
 def plain_kinds(text):
@@ -34,3 +34,11 @@ def test_checksums_and_context(spark):
     docs = spark.createDataFrame([(1, "IBAN GB82 WEST 1234 5698 7654 32."), (2, "her SSN: 123-45-6789"), (3, "part 123-45-6789")],
                                  "doc_id long, text string")
     assert {r.doc_id: [s.kind for s in r.found] for r in find_personal_data(docs).collect()} == {1: ["iban"], 2: ["national_id"], 3: []}
+
+
+def test_account_numbers_end_before_the_next_word():
+    for number in ("ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00",
+                   "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "GB82WEST12345698765432"):
+        for after in ("", " BIC", " EUR 50", " 2026", " 7", ", 2026", " ABCD 1234"):
+            found = [(s["start"], s["end"]) for s in spans_in(f"to {number}{after}") if s["kind"] == "iban"]
+            assert found == [(3, 3 + len(number))], (number, after)
