@@ -4,7 +4,9 @@ A suffix counts by its first ``length`` bytes, its *window*.  The smallest hash
 the short grams inside a window decides its bucket, so equal windows meet in one
 bucket, and consecutive windows mostly share theirs: they travel as one piece of
 text.  Windows that repeat within a task never leave it, so a passage that very
-many documents share reaches its bucket once per task.
+many documents share reaches its bucket once per task.  A common phrase in many
+contexts can still fill a bucket; its windows are then dealt out again by their own
+hashes, so no task has to hold them all.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careledger.llm.stages import stored
 from careledger.llm.text_arrays import (
     mix,
     pack,
@@ -112,12 +115,18 @@ def _pieces(length: int, buckets: int):
     return cut
 
 
-def _copies(length: int):
-    """Stretches of later copies among the windows of one bucket."""
+def _places(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+    """Later copies, or with ``hashes`` single windows still to be compared."""
+    window = pa.nulls(len(docs), pa.int64()) if hashes is None else pa.array(hashes.view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(starts), pa.array(ends), window], ["doc_id", "start", "end", "window"])
 
-    def find(pieces: pa.Table) -> pa.Table:
-        hashes, docs, starts, spans = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-        for batch in pieces.to_batches():
+
+def _copies(length: int, most: int):
+    """Stretches of later copies among the windows of one bucket; all its windows if there are more than ``most``."""
+
+    def find(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, spans, size = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], [], 0
+        for batch in pieces:
             for k in range(len(batch)):
                 n, own, first, windows, text = (batch.column(c)[k].as_py() for c in ("n", "docs", "starts", "windows", "text"))
                 own, first, windows = (unpack(x, n, np.int64) for x in (own, first, windows))
@@ -128,16 +137,19 @@ def _copies(length: int):
                 sizes = windows + length - 1
                 data = unpack(text, int(sizes.sum()), np.uint8)
                 at = stretches(np.cumsum(sizes) - sizes, windows)
-                hashes.append(range_hashes(prefix_hashes(data), at, at + length))
-                docs.append(np.repeat(own, windows))
-                starts.append(stretches(first, windows))
-        docs, starts = np.concatenate(docs), np.concatenate(starts)
-        later = later_copies(np.concatenate(hashes), docs, starts)
+                held.append((range_hashes(prefix_hashes(data), at, at + length), np.repeat(own, windows), stretches(first, windows)))
+                size += len(at)
+                if size > most:
+                    for hashes, docs, starts in held:
+                        yield _places(docs, starts, starts + length, hashes)
+                    held = held[:1]
+        hashes, docs, starts = map(np.concatenate, zip(*held, strict=True))
+        later = later_copies(hashes, docs, starts)
         breaks = np.ones(len(docs), dtype=bool)
         breaks[1:] = (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)
         first, windows = _runs(breaks, later) if len(docs) else (docs, docs)
         spans.append((docs[first], starts[first], starts[first] + windows + length - 1))
-        return pa.table(dict(zip(("doc_id", "start", "end"), map(np.concatenate, zip(*spans, strict=True)), strict=True)))
+        yield _places(*map(np.concatenate, zip(*spans, strict=True)))
 
     return find
 
@@ -181,9 +193,12 @@ def cut_repeated_strings(docs: DataFrame, length: int = LENGTH, bucket_bytes: in
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // bucket_bytes + 1)
-    found = docs.where("doc_id is not null").mapInArrow(_pieces(length, buckets), _PIECES).groupBy("bucket").applyInArrow(
-        _copies(length), "doc_id long, start long, end long")
-    spans = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    found = stored(docs.where("doc_id is not null").mapInArrow(_pieces(length, buckets), _PIECES).groupBy("bucket").applyInArrow(
+        _copies(length, 2 * bucket_bytes), "doc_id long, start long, end long, window long"), "repeated-strings")
+    windows, place = found.where("window is not null"), F.struct("doc_id", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(first, "window").where(place != F.col("first")).select("doc_id", "start", "end")
+    spans = found.where("window is null").select("doc_id", "start", "end").union(later).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     none = F.array().cast("array<long>")
     return docs.join(spans, "doc_id", "left").select(
         "doc_id", "text", F.coalesce("starts", none).alias("starts"), F.coalesce("ends", none).alias("ends")).mapInArrow(

@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from careledger.llm import repeated_strings
 from careledger.llm.repeated_strings import cut_repeated_strings
 
 
@@ -46,5 +48,25 @@ def test_rows_that_repeat_an_id_are_no_copies(spark):
     assert [bytes(r.kept) for r in cut_repeated_strings(docs, 30).collect()] == [b"abcdefghij" * 3] * 2
 
 
+def common_phrase():
+    """Made-up texts with one phrase in ever new contexts, and some copies."""
+    rng = random.Random(7)
+    texts = [" ".join(f"{rng.randrange(10**5)} the same old phrase {rng.randrange(10**5)}" for _ in range(4)) for _ in range(150)]
+    return list(enumerate(texts + texts[::10]))
+
+
+def test_full_buckets_are_dealt_out_again(spark, monkeypatch):
+    rows, sizes, compare = common_phrase(), [], repeated_strings.later_copies
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [t]}) for i, t in rows]
+    pieces = list(repeated_strings._pieces(30, 1)(iter(batches)))
+    monkeypatch.setattr(repeated_strings, "later_copies", lambda hashes, *at: sizes.append(len(hashes)) or compare(hashes, *at))
+    found = pa.Table.from_batches(repeated_strings._copies(30, 1000)(iter(pieces)))
+    assert max(sizes) <= 1000 < found.num_rows - found["window"].null_count
+    monkeypatch.undo()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in cut_repeated_strings(docs, 30, 50).collect()}
+    assert found == brute_force(rows, 30)
+
+
 def test_empty_table(spark):
     assert cut_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
