@@ -27,7 +27,8 @@ from careledger.llm.text_arrays import lists, text_blocks
 
 #: Token ends, of both tokenizers together, that are merged in one piece.
 PIECE_ENDS = 1 << 16
-BLOCK = 4 << 20
+#: Bytes of text that a task encodes at a time, and aligned texts whose links it looks up at a time.
+BLOCK, TEXTS = 1 << 20, 256
 
 #: Where a byte-level vocabulary cuts texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,11 +79,15 @@ def byte_vocabulary(path: str) -> Vocabulary:
     byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
     ranks = {bytes(map(byte_of.__getitem__, name)): rank for name, rank in named.items() if all(c in byte_of for c in name)}
     fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    slow = Tokenizer.from_file(path)
-    slow.encode_special_tokens = True
+
+    @cache
+    def slow() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [slow.encode(f" {text}", add_special_tokens=False).ids if len(text) > 50_000 and LONG_SPACE.search(text)
+        return [slow().encode(f" {text}", add_special_tokens=False).ids if len(text) > 50_000 and LONG_SPACE.search(text)
                 else fast.encode_ordinary(f" {text}") for text in texts]
 
     pieces = [b""] * (max(ranks.values()) + 1)
@@ -192,6 +197,10 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
         "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, linked_a array<int>, linked_b array<int>")
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS) for batch in batches for at in range(0, len(batch), TEXTS))
+
+
 def _keys(batch: pa.RecordBatch) -> np.ndarray:
     """Each link as one number, its second token first."""
     a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("linked_a", "linked_b"))
@@ -201,7 +210,7 @@ def _keys(batch: pa.RecordBatch) -> np.ndarray:
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of tokens is linked: ``link, n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(_keys(batch), return_counts=True)], ["link", "n"])
 
     return aligned.select("linked_a", "linked_b").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
@@ -224,7 +233,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, n, best = shared.value
-        for batch in batches:
+        for batch in _parts(batches):
             at = np.searchsorted(links, _keys(batch))
             bounds = np.append(0, np.cumsum(batch.column("n_groups").to_numpy()))
             sums = [np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[bounds]) for values in (best, n)]
