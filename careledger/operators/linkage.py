@@ -22,7 +22,10 @@ an exact filter pipeline, all inside Spark:
 3. **Exact score** of the survivors in an Arrow-batched pandas UDF.
 
 Nothing is lost: each filter only drops pairs that cannot score ``t``.
-With ``t = 0`` (any shared character) the prefix is the whole name.
+
+The best match has no threshold.  There, each facility first gets a score
+that some corporation surely reaches, and the same filters then look for
+pairs that reach it.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ from pyspark.sql import types as T
 from careledger.functions.cleansing import clean_facility_name
 
 _EPS = 1e-9
+#: Longest common part looked up to find a facility's sure score.
+PART_LENGTH = 12
+#: Names of up to this many characters meet through pairs of tokens.
+PAIR_LENGTH = 48
 
 
 def _ratio(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -92,13 +99,13 @@ def _min_overlap(length: Column, t: float) -> Column:
     return F.ceil(length * F.lit(t / (2.0 - t)) - F.lit(_EPS))
 
 
-def _tokens(df: DataFrame, id_col: str, text_col: str, rank: DataFrame, t: float) -> DataFrame:
-    """(prefecture, ch, occ, id, text) for the prefix tokens of each name.
+def _ordered_tokens(df: DataFrame, id_col: str, text_col: str, rank: DataFrame) -> DataFrame:
+    """(id, prefecture, text, toks) with each name's tokens, rarest first.
 
     A token is a character with its occurrence number in the name (the
     second 'a' is ('a', 2)), so token overlap is multiset overlap.  Tokens
-    are ordered rarest first by the global character count; a name's tokens
-    are gathered per name (bounded by its length) to cut the prefix.
+    are ordered by the global character count; they are gathered per name,
+    so a group is bounded by the name's length.
     """
     chars = _chars(F.col(text_col))
     toks = F.transform(chars, lambda c, i: F.struct(
@@ -106,13 +113,17 @@ def _tokens(df: DataFrame, id_col: str, text_col: str, rank: DataFrame, t: float
     exploded = (df.select(id_col, "prefecture", text_col, F.explode(toks).alias("t"))
                 .select(id_col, "prefecture", text_col, "t.ch", "t.occ")
                 .join(F.broadcast(rank), "ch", "left"))
-    per_name = exploded.groupBy(id_col, "prefecture", text_col).agg(
+    return exploded.groupBy(id_col, "prefecture", text_col).agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"),
                                              "ch", "occ"))).alias("toks"))
+
+
+def _tokens(df: DataFrame, id_col: str, text_col: str, rank: DataFrame, t: float) -> DataFrame:
+    """(prefecture, ch, occ, id, text) for the prefix tokens of each name."""
     n = F.size("toks")
-    keep = (n - F.greatest(_min_overlap(n, t), F.lit(1)) + 1) if t > 0 else n
-    return (per_name.select(id_col, "prefecture", text_col,
-                            F.explode(F.slice("toks", 1, keep)).alias("t"))
+    keep = n - F.greatest(_min_overlap(n, t), F.lit(1)) + 1
+    return (_ordered_tokens(df, id_col, text_col, rank)
+            .select(id_col, "prefecture", text_col, F.explode(F.slice("toks", 1, keep)).alias("t"))
             .select("prefecture", "t.ch", "t.occ", id_col, text_col))
 
 
@@ -130,34 +141,25 @@ def character_rank(*names: Column, frames: list[DataFrame]) -> DataFrame:
 
 
 def scored_pairs(facilities: DataFrame, corporations: DataFrame, threshold: float) -> DataFrame:
-    """Same-prefecture pairs that can reach ``threshold``, with exact scores.
+    """Same-prefecture pairs that can reach ``threshold`` (above 0), with exact scores.
 
     Returns ``facility_id, corporation_id, score`` for every candidate pair
     that survives the exact filters; pairs below ``threshold`` may remain
-    and are filtered by the caller.  ``threshold`` 0 keeps every pair that
-    shares a character (a score above zero needs one).
+    and are filtered by the caller.
     """
     t = float(threshold)
     fac = facility_candidates(facilities)
     corp = corporation_names(corporations)
-    if t > 0:
-        rank = character_rank(F.col("fname"), F.col("cname"), frames=[fac, corp])
-        ft = _tokens(fac, "facility_id", "fname", rank, t)
-        ct = _tokens(corp, "corporation_id", "cname", rank, t)
-        keys = ["prefecture", "ch", "occ"]
-    else:
-        ft = fac.select("facility_id", "prefecture", "fname",
-                        F.explode(F.array_distinct(_chars(F.col("fname")))).alias("ch"))
-        ct = corp.select("corporation_id", "prefecture", "cname",
-                         F.explode(F.array_distinct(_chars(F.col("cname")))).alias("ch"))
-        keys = ["prefecture", "ch"]
-    pairs = (ft.join(ct, keys, "inner").select("facility_id", "corporation_id", "fname", "cname")
+    rank = character_rank(F.col("fname"), F.col("cname"), frames=[fac, corp])
+    ft = _tokens(fac, "facility_id", "fname", rank, t)
+    ct = _tokens(corp, "corporation_id", "cname", rank, t)
+    pairs = (ft.join(ct, ["prefecture", "ch", "occ"], "inner")
+             .select("facility_id", "corporation_id", "fname", "cname")
              .dropDuplicates(["facility_id", "corporation_id"]))
     la, lb = F.char_length("fname"), F.char_length("cname")
-    if t > 0:
-        bound = F.floor((la + lb) * F.lit(1.0 - t) + F.lit(_EPS)).cast("int")
-        pairs = pairs.where(F.least(la, lb) * 2 >= (la + lb) * F.lit(t) - F.lit(_EPS))
-        pairs = pairs.where(F.levenshtein("fname", "cname") <= bound)
+    bound = F.floor((la + lb) * F.lit(1.0 - t) + F.lit(_EPS)).cast("int")
+    pairs = pairs.where(F.least(la, lb) * 2 >= (la + lb) * F.lit(t) - F.lit(_EPS))
+    pairs = pairs.where(F.levenshtein("fname", "cname") <= bound)
     return pairs.select("facility_id", "corporation_id",
                         ratcliff_obershelp(F.col("fname"), F.col("cname")).alias("score"))
 
@@ -176,17 +178,91 @@ def _best(pairs: DataFrame) -> DataFrame:
     ).select("facility_id", "b.corporation_id", "b.score")
 
 
-def best_match(facilities: DataFrame, corporations: DataFrame, first_pass: float = 0.5) -> DataFrame:
-    """The best-scoring corporation per candidate facility, any score above 0.
+def _substrings(df: DataFrame, text_col: str, *kept: str) -> DataFrame:
+    """(prefecture, part, kept columns) for each substring of up to ``PART_LENGTH`` characters."""
+    text = F.col(text_col)
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda at: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(PART_LENGTH), F.char_length(text) - at + 1)),
+        lambda n: F.substring(text, at, n))))
+    return df.select("prefecture", *kept, F.explode(F.array_distinct(parts)).alias("part"))
+
+
+def sure_scores(fac: DataFrame, corp: DataFrame) -> DataFrame:
+    """A score that each facility's best corporation reaches for certain: ``facility_id, sure``.
 
-    A first pass with the exact filters at ``first_pass`` settles every
-    facility whose best score reaches it; only the rest are compared with
-    every same-prefecture corporation sharing a character with them.
+    The score matches the longest common part first, so a common part of k
+    characters gives at least ``2k / (la + lb)``, and the shortest name with
+    that part gives the most.  One row per part is kept of the corporations,
+    however many share it.  Names with characters that the score may take
+    for junk (200 and more characters) give no bound.
     """
-    strong = _best(match_candidates(facilities, corporations, first_pass))
-    rest = facilities.join(strong.select("facility_id"), "facility_id", "left_anti")
-    weak = _best(scored_pairs(rest, corporations, 0.0).where(F.col("score") > 0))
-    return strong.unionByName(weak)
+    shortest = (_substrings(corp.where((F.col("cname") != "") & (F.char_length("cname") < 200)), "cname",
+                            "cname").groupBy("prefecture", "part").agg(F.min(F.char_length("cname")).alias("lb")))
+    parts = _substrings(fac, "fname", "facility_id", "fname").join(shortest, ["prefecture", "part"])
+    return parts.groupBy("facility_id").agg(
+        F.max(2 * F.char_length("part") / (F.char_length("fname") + F.col("lb"))).alias("sure"))
+
+
+def _keys(toks: Column, single: Column, pairs: Column) -> Column:
+    """Join keys of a name: tokens and pairs of tokens, with the place of the (second) token.
+
+    ``single`` holds the classes (``short``, ``long``) of names to be met
+    through one common token, ``pairs`` says whether to list pairs.
+    """
+    kind = "array<struct<kind:string,first:string,second:string,place:int>>"
+    name = lambda t: F.concat(t["ch"], t["occ"].cast("string"))
+    ones = F.flatten(F.transform(single, lambda k: F.transform(toks, lambda t, i: F.struct(
+        k.alias("kind"), name(t).alias("first"), F.lit("").alias("second"), (i + 1).alias("place")))))
+    twos = F.flatten(F.transform(toks, lambda t, i: F.transform(F.slice(toks, 1, i), lambda u: F.struct(
+        F.lit("pair").alias("kind"), name(u).alias("first"), name(t).alias("second"), (i + 1).alias("place")))))
+    return F.concat(ones.cast(kind), F.when(pairs, twos.cast(kind)).otherwise(F.array().cast(kind)))
+
+
+def possible_best_pairs(facilities: DataFrame, corporations: DataFrame) -> DataFrame:
+    """``facility_id, corporation_id, fname, cname`` of all pairs that may be a facility's best.
+
+    A pair must reach the facility's sure score, which takes an overlap of
+    ``need = ceil(sure * (la + lb) / 2)`` tokens.  Then the first
+    ``len - need + k`` tokens of both names, rarest first, have k tokens in
+    common.  Facilities that need two or more tokens meet corporations
+    through pairs of tokens, which are far more selective than single ones;
+    the others, and names too long to list their pairs, meet through one.
+    """
+    fac = facility_candidates(facilities)
+    corp = corporation_names(corporations)
+    rank = character_rank(F.col("fname"), F.col("cname"), frames=[fac, corp])
+    la, lb = F.size("ftoks"), F.size("ctoks")
+    sure = F.coalesce("sure", F.lit(0.0))
+    ft = (_ordered_tokens(fac, "facility_id", "fname", rank).withColumnRenamed("toks", "ftoks")
+          .join(sure_scores(fac, corp), "facility_id", "left").withColumn("sure", sure))
+    ct = _ordered_tokens(corp, "corporation_id", "cname", rank).withColumnRenamed("toks", "ctoks")
+    two = (la <= PAIR_LENGTH) & (F.ceil(F.col("sure") * la / (2 - F.col("sure")) - _EPS) >= 2)
+    text = lambda *kinds: F.array(*map(F.lit, kinds))
+    left = ft.select("facility_id", "prefecture", la.alias("la"), "sure", F.explode(_keys(
+        F.col("ftoks"), F.when(two, text("long")).otherwise(text("long", "short")), two)).alias("k")).select(
+        "facility_id", "prefecture", "la", "sure", "k.kind", "k.first", "k.second", F.col("k.place").alias("fplace"))
+    short = lb <= PAIR_LENGTH
+    right = ct.select("corporation_id", "prefecture", lb.alias("lb"), F.explode(_keys(
+        F.col("ctoks"), F.when(short, text("short")).otherwise(text("long")), short)).alias("k")).select(
+        "corporation_id", "prefecture", "lb", "k.kind", "k.first", "k.second", F.col("k.place").alias("cplace"))
+    need = F.greatest(F.ceil(F.col("sure") * (F.col("la") + F.col("lb")) / 2 - _EPS), F.lit(1))
+    common = F.when(F.col("kind") == "pair", 2).otherwise(1)
+    met = (left.join(right, ["prefecture", "kind", "first", "second"])
+           .where((F.col("fplace") <= F.col("la") - need + common) & (F.col("cplace") <= F.col("lb") - need + common))
+           .select("facility_id", "corporation_id").distinct())
+    overlap = F.size(F.array_intersect("ftoks", "ctoks"))
+    return (met.join(ft.select("facility_id", "fname", "ftoks", "sure"), "facility_id")
+            .join(ct.select("corporation_id", "cname", "ctoks"), "corporation_id")
+            .where(2 * overlap >= F.col("sure") * (la + lb) - _EPS)
+            .select("facility_id", "corporation_id", "fname", "cname"))
+
+
+def best_match(facilities: DataFrame, corporations: DataFrame) -> DataFrame:
+    """The best-scoring corporation per candidate facility, any score above 0."""
+    pairs = possible_best_pairs(facilities, corporations)
+    return _best(pairs.select("facility_id", "corporation_id",
+                              ratcliff_obershelp(F.col("fname"), F.col("cname")).alias("score"))
+                 .where(F.col("score") > 0))
 
 
 def link_facilities(facilities: DataFrame, links: DataFrame, as_of) -> DataFrame:
@@ -215,6 +291,4 @@ def unmatched_summary(facilities: DataFrame) -> DataFrame:
 
 def prefix_length(length: int, t: float) -> int:
     """Tokens of a name of ``length`` that enter the candidate join at ``t``."""
-    if t <= 0:
-        return length
     return length - max(math.ceil(length * t / (2.0 - t) - _EPS), 1) + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from difflib import SequenceMatcher
 
 import pytest
@@ -66,6 +67,31 @@ def test_candidates_and_best_match_equal_brute_force(spark, request, which):
         assert got[k][1] == pytest.approx(want[k][1])
 
 
+def test_best_match_of_odd_names(spark):
+    """Made-up names over few characters: many ties, repeated names, and names long enough for every special case."""
+    rng = random.Random(8)
+    word = lambda low, high: "".join(rng.choices("あいうえ会 福", k=rng.randint(low, high)))
+    facs = [(f"f{i:03}", rng.choice("AB"), word(0, 9)) for i in range(120)]
+    corps = [(f"c{i:03}", rng.choice("AB"), word(0, 7)) for i in range(60)]
+    facs += [("g1", "A", word(60, 60)), ("g2", "A", word(250, 250)), ("g3", "A", "𠮷野家"), ("g4", "A", "zzz"), ("g5", "C", "あ")]
+    corps += [("d1", "A", word(55, 55)), ("d2", "A", word(260, 260)), ("d3", "A", "𠮷"), ("d4", "A", "z" * 300), ("d5", "A", corps[0][2]), ("d6", "A", None)]
+    facilities = spark.createDataFrame([(*f, "unmatched") for f in facs], "facility_id string, prefecture string, name string, match_status string")
+    corporations = spark.createDataFrame(corps, "corporation_id string, prefecture string, name string")
+    scores = {(f, c): SequenceMatcher(None, name.strip(), other).ratio() for f, place, name in facs if name.strip()
+              for c, home, other in corps if home == place and other is not None}
+    want = _best(scores, 0.0, strict=True)
+    got = {r.facility_id: (r.corporation_id, r.score) for r in ops.best_match(facilities, corporations).collect()}
+    assert got == want
+
+
+def test_best_match_scores_few_pairs(spark, sf_mid):
+    """A facility is compared with about as many corporations as may be its best, not with its whole prefecture."""
+    t = Tables(spark, sf_mid)
+    facilities = ops.facility_candidates(t.facilities)
+    everything = facilities.join(ops.corporation_names(t.corporations), "prefecture").count()
+    assert ops.possible_best_pairs(t.facilities, t.corporations).count() < min(2 * facilities.count(), everything / 10)
+
+
 def test_score_examples(spark):
     df = spark.createDataFrame([("さくら福祉会", "さくら福祉協会"), ("さくら福祉会", "社会福祉法人さくら福祉会"),
                                 ("福祉法人c", "福祉法人a"), ("tide", "diet"), ("diet", "tide")], "a string, b string")
