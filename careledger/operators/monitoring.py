@@ -1,10 +1,9 @@
 """Gauges and alert episodes from scraped samples and request events.
 
-Alert rules are evaluated on a 30-second tick grid.  Nothing is evaluated
-per raw row against every tick: samples and events are first reduced to
-one row per (tick bucket, series) with partial aggregates, and the rolling
-windows and "latest value at or before the tick" lookups then run over the
-tick grid, whose size depends on the time span, not on the data volume.
+Alert rules hold at ticks, every 30 seconds.  No rule is evaluated tick by
+tick: samples and events are first reduced to one row per (tick bucket,
+series) with partial aggregates, and from these follow the ticks at which a
+condition can change.  Between two changes it stays as it is.
 """
 
 from __future__ import annotations
@@ -85,101 +84,138 @@ def sample_ticks(samples: DataFrame) -> DataFrame:
             .select("instance", "metric", "tick", F.col("s.value").alias("value")))
 
 
-def _instance_ticks(per_tick: DataFrame, days: DataFrame) -> DataFrame:
-    """Every instance at every tick; only one row per day is sent around."""
-    return ticks_of(per_tick.select("instance").distinct().crossJoin(F.broadcast(days)), "instance")
+def event_ticks(events: DataFrame) -> DataFrame:
+    """Events, server errors, fast requests and the newest time per (instance, tick bucket)."""
+    return (events.groupBy("instance", _tick_of(F.col("ts")).alias("tick"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(F.col("status_code").between(500, 599)).alias("err"),
+                 F.count_if(F.col("duration_ms") <= F.lit(LATENCY_MS)).alias("fast"), F.max("ts").alias("ts")))
+
 
+def calendar(days: DataFrame) -> DataFrame:
+    """Where each date's ticks lie: ``date, first, last``; a date without data has those of the next one with data.
 
-def _latest_at_tick(per_ticks: DataFrame, metric: str, days: DataFrame) -> DataFrame:
-    """Per instance and tick, the latest non-NULL sample value at or before it."""
-    per_tick = per_ticks.where(F.col("metric") == metric).select("instance", "tick", "value")
-    grid = _instance_ticks(per_tick, days).withColumn("on_grid", F.lit(True))
-    # a day's last samples belong to the next midnight, which is no tick when that day has no data
-    j = grid.join(per_tick, ["instance", "tick"], "full")
-    w = Window.partitionBy("instance").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return (j.withColumn("value", F.last("value", ignorenulls=True).over(w)).where("on_grid")
-            .select("instance", "tick", "value"))
+    One row per date, so it is small enough to be sent to every task.
+    """
+    date = F.to_date("first")
+    ordered = days.withColumn("before", F.lag(date).over(Window.orderBy("first")))
+    return ordered.select(F.explode(F.sequence(F.coalesce(F.date_add("before", 1), date), date)).alias("date"), "first", "last")
 
 
-def _rolling(per: DataFrame, grid: DataFrame, keys: list[str], window_s: int) -> DataFrame:
-    """Sums of per-tick counts over the ticks in (tick - window, tick]."""
-    j = grid.join(per, keys + ["tick"], "left").fillna(0, ["n", "err", "fast"])
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(F.unix_seconds("tick")) \
-        .rangeBetween(1 - window_s, 0)
-    return j.select(*keys, "tick", F.sum("n").over(w).alias("n"), F.sum("err").over(w).alias("err"),
-                    F.sum("fast").over(w).alias("fast"))
+def _next_tick(df: DataFrame, at: str, dates: DataFrame) -> DataFrame:
+    """Move times in ``at`` that lie on days without ticks to the next tick; drop rows beyond the last tick."""
+    return (df.join(F.broadcast(dates), F.to_date(at) == F.col("date")).where(F.col(at) <= F.col("last"))
+            .withColumn("tick", F.greatest(at, "first")).drop("date", "first", "last"))
 
 
-def event_ticks(events: DataFrame) -> DataFrame:
-    """Events, server errors and fast requests per (instance, tick bucket)."""
-    return (events.groupBy("instance", _tick_of(F.col("ts")).alias("tick"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.count_if(F.col("status_code").between(500, 599)).alias("err"),
-                 F.count_if(F.col("duration_ms") <= F.lit(LATENCY_MS)).alias("fast")))
-
-
-def alert_conditions(samples: DataFrame, events: DataFrame) -> DataFrame:
-    """(alert, instance, tick, firing condition) for every rule and tick."""
-    days = tick_days(samples, events)
-    per_sample, per_instance = sample_ticks(samples), event_ticks(events)
-    up = _latest_at_tick(per_sample, "up", days).select(
-        F.lit("BackendDown").alias("alert"), "instance", "tick", (F.col("value") == 0).alias("cond"))
-    mem = _latest_at_tick(per_sample, "process_resident_memory_bytes", days).select(
-        F.lit("HighMemoryUsage").alias("alert"), "instance", "tick",
-        (F.col("value") > F.lit(float(MEMORY_BYTES))).alias("cond"))
-    # the global counts are sums of the per-instance ones
-    per_tick = per_instance.groupBy("tick").agg(*[F.sum(c).alias(c) for c in ("n", "err", "fast")])
-    rate = _rolling(per_tick, ticks_of(days), [], RATE_WINDOW)
-    err = rate.select(F.lit("HighErrorRate").alias("alert"), F.lit("").alias("instance"), "tick",
-                      ((F.col("n") > 0) & (F.col("err") * F.lit(1.0 / ERROR_SHARE) > F.col("n"))).alias("cond"))
+def _gauge_states(per_ticks: DataFrame, metric: str, alert: str, cond: Column) -> DataFrame:
+    return per_ticks.where(F.col("metric") == metric).select(
+        F.lit(alert).alias("alert"), "instance", F.col("tick").alias("at"), cond.alias("cond"))
+
+
+def _rate_states(per_instance: DataFrame) -> DataFrame:
+    """States of the rules on all events of the last five minutes.
+
+    A tick's events enter the window at the tick and leave it five minutes
+    later; in between the sums stay as they are.  Each day is summed on its
+    own: events still in the window at midnight enter the new day there.
+    """
+    counts = ("n", "err", "fast")
+    per_tick = per_instance.groupBy("tick").agg(*[F.sum(c).alias(c) for c in counts])
+    leaves = F.col("tick") + F.make_dt_interval(secs=F.lit(RATE_WINDOW))
+    midnight = F.date_trunc("day", leaves)
+    step = lambda at, sign: F.struct(at.alias("at"), F.lit(sign).alias("sign"))
+    steps = F.array(step(F.col("tick"), 1), step(leaves, -1), step(F.when(midnight > F.col("tick"), midnight), 1))
+    changes = (per_tick.select(*counts, F.explode(steps).alias("s")).where("s.at is not null")
+               .groupBy(F.col("s.at").alias("at")).agg(*[F.sum(F.col(c) * F.col("s.sign")).alias(c) for c in counts]))
+    so_far = Window.partitionBy(F.to_date("at")).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    sums = changes.select("at", *[F.sum(c).over(so_far).alias(c) for c in counts])
+    rule = lambda alert, cond: F.struct(F.lit(alert).alias("alert"), cond.alias("cond"))
     # p95 > limit exactly when fewer than 95% of the durations are <= limit
-    lat = rate.select(F.lit("HighLatency").alias("alert"), F.lit("").alias("instance"), "tick",
-                      ((F.col("n") > 0) & (F.col("fast") * 100 < F.col("n") * 95)).alias("cond"))
-    act = _rolling(per_instance, _instance_ticks(per_instance, days), ["instance"], ACTIVITY_WINDOW).select(
-        F.lit("NoDatabaseActivity").alias("alert"), "instance", "tick", (F.col("n") == 0).alias("cond"))
-    out = up
-    for part in (mem, err, lat, act):
-        out = out.unionByName(part)
-    return out.withColumn("cond", F.coalesce("cond", F.lit(False)))
+    rules = F.array(rule("HighErrorRate", F.col("err") * F.lit(1.0 / ERROR_SHARE) > F.col("n")),
+                    rule("HighLatency", F.col("fast") * 100 < F.col("n") * 95))
+    return sums.select("at", "n", F.explode(rules).alias("r")).select(
+        "r.alert", F.lit("").alias("instance"), "at", ((F.col("n") > 0) & F.col("r.cond")).alias("cond"))
+
 
+def _activity_states(per_instance: DataFrame, days: DataFrame) -> DataFrame:
+    """States of the rule on instances without any event for an hour.
 
-def sustained_alerts(conditions: DataFrame) -> DataFrame:
+    Events in one clock hour are less than an hour apart, so only the first
+    and the last of each hour can border such a spell.
+    """
+    hour = F.date_trunc("hour", "tick").alias("hour")
+    spans = per_instance.groupBy("instance", hour).agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
+    state = lambda at, cond: F.struct(at.alias("at"), F.lit(cond).alias("cond"))
+    states = F.array(state(F.col("first"), False), state(F.col("last") + F.make_dt_interval(secs=F.lit(ACTIVITY_WINDOW)), True))
+    following = F.lead("first").over(Window.partitionBy("instance").orderBy("hour"))
+    changes = (spans.withColumn("following", following).select("instance", "following", F.explode(states).alias("s"))
+               .where("not s.cond or following is null or s.at < following").select("instance", "s.at", "s.cond"))
+    # before its first event an instance is idle from the first tick on
+    start = per_instance.select("instance").distinct().crossJoin(F.broadcast(days.agg(F.min("first").alias("at"))))
+    begins = start.join(spans.groupBy("instance").agg(F.min("first").alias("first")), "instance").where("at < first")
+    return changes.unionByName(begins.select("instance", "at", F.lit(True).alias("cond"))).select(
+        F.lit("NoDatabaseActivity").alias("alert"), "instance", "at", "cond")
+
+
+def alert_changes(samples: DataFrame, per_instance: DataFrame, days: DataFrame) -> DataFrame:
+    """Ticks at which a rule's condition turns true or false: ``alert, instance, tick, cond``.
+
+    ``per_instance`` holds the events as :func:`event_ticks` counts them.
+    Before its first row a condition is false, and it holds until the next
+    row.  States come from samples and events, not from ticks, so their
+    number follows the data, and unchanged ones go day by day before the
+    rest of a series is put in order.
+    """
+    per_sample = sample_ticks(samples)
+    states = _gauge_states(per_sample, "up", "BackendDown", F.col("value") == 0)
+    for part in (_gauge_states(per_sample, "process_resident_memory_bytes", "HighMemoryUsage",
+                               F.col("value") > F.lit(float(MEMORY_BYTES))),
+                 _rate_states(per_instance), _activity_states(per_instance, days)):
+        states = states.unionByName(part)
+    # of several states before the same tick the last one counts
+    ticks = _next_tick(states, "at", calendar(days)).groupBy("alert", "instance", "tick").agg(F.max_by("cond", "at").alias("cond"))
+    of_day = Window.partitionBy("alert", "instance", F.to_date("tick")).orderBy("tick")
+    series = Window.partitionBy("alert", "instance").orderBy("tick")
+    kept = ticks.withColumn("before", F.lag("cond").over(of_day)).where("before is null or before != cond")
+    return (kept.withColumn("before", F.coalesce(F.lag("cond").over(series), F.lit(False)))
+            .where("before != cond").drop("before"))
+
+
+def sustained_alerts(changes: DataFrame, days: DataFrame) -> DataFrame:
     """Episodes that held for their rule's hold time: fired and resolved ticks.
 
-    Gaps and islands over each series' tick rows: a run of true ticks that
-    starts at ``s`` fires at its first tick at or after ``s + hold`` and is
-    resolved at the first false tick after it (NULL while still true at the
-    last tick).  A day without data has no ticks and breaks no run.
+    A condition that turns true at ``s`` fires at the first tick at or after
+    ``s + hold``, if it has not turned false by then, and is resolved when
+    it does (NULL if it never does).  A day without data has no ticks and
+    breaks no run.
     """
     holds = F.create_map(*[x for k, v in ALERT_HOLDS.items() for x in (F.lit(k), F.lit(v))])
-    w = Window.partitionBy("alert", "instance").orderBy("tick")
-    begins = F.col("cond") & F.coalesce(~F.lag("cond").over(w), F.lit(True))
-    c = (conditions.withColumn("begin", F.when(begins, F.col("tick")))
-         .withColumn("next_tick", F.lead("tick").over(w)))
-    c = c.withColumn("s", F.last("begin", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    held = F.col("tick") >= F.col("s") + F.make_dt_interval(secs=holds[F.col("alert")])
-    # every series covers all ticks, so the one after a run's last true tick
-    # is false (the resolution), or absent at the end
-    return (c.where("cond").groupBy("alert", "instance", "s")
-            .agg(F.min(F.when(held, F.col("tick"))).alias("fired_at"),
-                 F.max_by("next_tick", "tick").alias("resolved_at"))
-            .where("fired_at is not null").select("alert", "instance", "fired_at", "resolved_at"))
-
-
-def firing_alert_count(ticks: DataFrame, episodes: DataFrame) -> DataFrame:
+    series = Window.partitionBy("alert", "instance").orderBy("tick")
+    runs = changes.withColumn("resolved_at", F.lead("tick").over(series)).where("cond").select(
+        "alert", "instance", "resolved_at", (F.col("tick") + F.make_dt_interval(secs=holds[F.col("alert")])).alias("held"))
+    return (_next_tick(runs, "held", calendar(days)).where("resolved_at is null or tick < resolved_at")
+            .select("alert", "instance", F.col("tick").alias("fired_at"), "resolved_at"))
+
+
+def firing_alert_count(days: DataFrame, episodes: DataFrame) -> DataFrame:
     """Alerts firing at each tick: fired at or before it, not yet resolved.
 
-    Each episode adds +1 at its firing tick and -1 at its resolution tick;
-    a running sum over the tick grid gives the count.
+    Each episode adds 1 at its firing tick and takes 1 at its resolution.
+    Days are summed side by side, each from the count that the days before leave.
     """
-    deltas = (episodes.select(F.col("fired_at").alias("tick"), F.lit(1).alias("d"))
-              .unionByName(episodes.where(F.col("resolved_at").isNotNull())
-                           .select(F.col("resolved_at").alias("tick"), F.lit(-1).alias("d")))
-              .groupBy("tick").agg(F.sum("d").alias("d")))
-    j = ticks.join(deltas, "tick", "left").fillna(0, ["d"])
-    # the grid has 2880 ticks a day, so one ordered pass over it is small
-    w = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    return j.select("tick", F.sum("d").over(w).cast("long").alias("firing"))
+    change = lambda at, d: F.struct(F.col(at).alias("tick"), F.lit(d).alias("d"))
+    changes = episodes.select(F.inline(F.array(change("fired_at", 1), change("resolved_at", -1))))
+    changes = changes.where("tick is not null").groupBy("tick").agg(F.sum("d").alias("d"))
+    # one row per day
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = (days.select(F.to_date("first").alias("day"))
+               .join(changes.groupBy(F.to_date("tick").alias("day")).agg(F.sum("d").alias("total")), "day", "left")
+               .select("day", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("open")))
+    so_far = Window.partitionBy("day").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    return (ticks_of(days).join(changes, "tick", "left").withColumn("day", F.to_date("tick"))
+            .withColumn("within", F.coalesce(F.sum("d").over(so_far), F.lit(0)))
+            .join(F.broadcast(per_day), "day").select("tick", (F.col("open") + F.col("within")).cast("long").alias("firing")))
 
 
 def key_usage(events: DataFrame, keys: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ LINE_SCHEMA = T.StructType([
     T.StructField("key_id", T.LongType()),
 ])
 
+#: Ranges of durations from one value to its double, in which percentiles are located first.
+RANGES = 2
+
 EVENT_COLUMNS = ["ts", "instance", "method", "path", "handler", "status_code", "duration_ms",
                  "key_id"]
 
@@ -83,14 +86,18 @@ def _seconds(duration: str) -> float:
                        "hours": 3600}[unit]
 
 
+def _pane(width: str, slide: str) -> str:
+    """The longest stretch of time that no window edge cuts."""
+    return f"{math.gcd(int(_seconds(width)), int(_seconds(slide)))} seconds"
+
+
 def _window_counts(events: DataFrame, width: str, slide: str, keys: list[str], **counts: Column) -> DataFrame:
     """``counts`` per sliding window ``w`` and ``keys``.
 
     Events are counted once, in panes that no window edge cuts; only the panes'
     rows are then copied into the windows that cover them.
     """
-    pane = f"{math.gcd(int(_seconds(width)), int(_seconds(slide)))} seconds"
-    panes = (events.groupBy(F.window("ts", pane).alias("pane"), *keys)
+    panes = (events.groupBy(F.window("ts", _pane(width, slide)).alias("pane"), *keys)
              .agg(*[count.alias(name) for name, count in counts.items()])
              .select(F.col("pane.start").alias("ts"), *keys, *counts))
     return _windowed(panes, width, slide).groupBy("w", *keys).agg(*[F.sum(name).alias(name) for name in counts])
@@ -127,22 +134,45 @@ def error_success_ratio(events: DataFrame, width: str = "5 minutes",
                     (F.lit(1.0) - ratio).alias("success_ratio"))
 
 
-def latency_p95(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
-    """Exact p95 of durations per window and handler, plus handler '*' overall.
+def duration_counts(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
+    """Requests per pane, handler and duration: ``pane, handler, duration_ms, n``.
 
-    ``percentile_disc`` gives the smallest duration with at least 95% of the
-    window's durations at or below it.  The per-handler and overall rows are
-    two aggregates: one grouping-sets aggregate would feed every expanded
-    row twice into the percentile's sort and was slower.
+    Counts of separate parts of a log add up to those of the whole.
     """
-    w = _windowed(events, width, slide)
-    p95 = F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)")
-    per_handler = w.groupBy("w", "handler").agg(F.count(F.lit(1)).alias("requests"), p95.alias("_p95"))
-    overall = (w.groupBy("w").agg(F.count(F.lit(1)).alias("requests"), p95.alias("_p95"))
-               .withColumn("handler", F.lit("*")))
-    both = per_handler.unionByName(overall)
-    return both.select(F.col("w.start").alias("window_start"), "handler",
-                       F.col("requests").cast("long"), F.col("_p95").cast("double").alias("p95_ms"))
+    return events.groupBy(F.window("ts", _pane(width, slide)).start.alias("pane"), "handler", "duration_ms").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def p95_of_counts(counts: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
+    """Exact p95 per window and handler from :func:`duration_counts`, plus handler '*' overall.
+
+    Durations fall into ranges, ``RANGES`` to a doubling.  The number of
+    requests per pane and range is enough to find the range that holds a
+    window's p95, and how far into it the value lies; only the durations in
+    that range are then looked at.
+    """
+    pane = _pane(width, slide)
+    size = F.when(F.col("duration_ms") > 0, F.floor(F.log2("duration_ms") * RANGES)).otherwise(F.lit(-(1 << 20)))
+    both = counts.select("pane", F.explode(F.array("handler", F.lit("*"))).alias("handler"), size.alias("size"), "duration_ms", "n")
+    in_panes = both.groupBy(F.col("pane").alias("ts"), "handler", "size").agg(F.sum("n").alias("n"))
+    in_windows = _windowed(in_panes, width, slide).groupBy("w", "handler", "size").agg(F.sum("n").alias("n"))
+    of_window = Window.partitionBy("w", "handler")
+    rank = F.floor((F.col("requests") * 95 + 99) / 100)
+    found = (in_windows.withColumn("requests", F.sum("n").over(of_window))
+             .withColumn("up_to", F.sum("n").over(of_window.orderBy("size")))
+             .where((F.col("up_to") >= rank) & (F.col("up_to") - F.col("n") < rank))
+             .select("w", "handler", "size", "requests", (rank - F.col("up_to") + F.col("n")).alias("place"),
+                     F.explode(F.sequence("w.start", F.col("w.end") - F.expr(f"INTERVAL {pane}"), F.expr(f"INTERVAL {pane}"))).alias("pane")))
+    durations = found.join(both, ["pane", "handler", "size"]).groupBy("w", "handler", "requests", "place", "duration_ms").agg(
+        F.sum("n").alias("n"))
+    reached = durations.withColumn("up_to", F.sum("n").over(of_window.orderBy("duration_ms"))).where("up_to >= place")
+    return reached.groupBy("w", "handler", "requests").agg(F.min("duration_ms").alias("p95_ms")).select(
+        F.col("w.start").alias("window_start"), "handler", "requests", "p95_ms")
+
+
+def latency_p95(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
+    """Smallest duration with at least 95% of a window's durations at or below it, per handler and overall ('*')."""
+    return p95_of_counts(duration_counts(events, width, slide), width, slide)
 
 
 def approx_latency_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:

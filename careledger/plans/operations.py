@@ -48,7 +48,9 @@ def error_success_ratio(spark: SparkSession, root: str, width: str = "5 minutes"
 def latency_p95(spark: SparkSession, root: str, width: str = "5 minutes",
                 slide: str = "30 seconds") -> DataFrame:
     """Exact p95 duration per sliding window, per handler and overall ('*')."""
-    return req.latency_p95(_events(spark, root), width, slide)
+    path = f"{run_dir(spark, 'duration_counts')}/counts.parquet"
+    write_table(req.duration_counts(_events(spark, root), width, slide), path)
+    return req.p95_of_counts(as_utc(spark.read.parquet(path)), width, slide)
 
 
 def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -70,23 +72,27 @@ def latest_gauges(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return mon.latest_gauges(Tables(spark, root).metric_samples, as_of)
 
 
-def _alert_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Samples, and the events' few columns that the rules read, parsed and written once."""
-    path = f"{run_dir(spark, 'alert_events')}/events.parquet"
-    write_table(_events(spark, root).select("ts", "instance", "status_code", "duration_ms"), path)
-    return Tables(spark, root).metric_samples, as_utc(spark.read.parquet(path))
+def _alerts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Days with ticks, and the episodes; lines are parsed and counted once."""
+    out, samples = run_dir(spark, "alerts"), Tables(spark, root).metric_samples
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{out}/{name}.parquet")
+        return as_utc(spark.read.parquet(f"{out}/{name}.parquet"))
+
+    ticks = kept(mon.event_ticks(_events(spark, root)), "event_ticks")
+    days = kept(mon.tick_days(samples, ticks), "days")
+    return days, mon.sustained_alerts(mon.alert_changes(samples, ticks, days), days)
 
 
 def sustained_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert episodes that held for their rule's hold time."""
-    return mon.sustained_alerts(mon.alert_conditions(*_alert_inputs(spark, root)))
+    return _alerts(spark, root)[1]
 
 
 def firing_alert_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of alerts firing at each 30-second evaluation tick."""
-    inputs = _alert_inputs(spark, root)
-    return mon.firing_alert_count(mon.ticks_of(mon.tick_days(*inputs)),
-                                  mon.sustained_alerts(mon.alert_conditions(*inputs)))
+    return mon.firing_alert_count(*_alerts(spark, root))
 
 
 def key_usage(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from careledger.operators import monitoring as mon
+from careledger.operators import requests as req
 from careledger.plans import operations as O
 from tests.oracle import assert_same, duck
 
@@ -29,6 +32,24 @@ def test_operations_match_sql(spark, request, which, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
+def test_p95_of_any_durations(spark):
+    """Made-up durations with many ties, none at all, below zero and over the whole range."""
+    rng = random.Random(6)
+    start = dt.datetime(2026, 3, 1, 23, 57)
+    rows = [(start + dt.timedelta(seconds=rng.randrange(400)), rng.choice("aab*"),
+             rng.choice((0.0, -1.5, 1e-300, 5.0, 5.0, 5.25, 1e9, rng.expovariate(0.01)))) for _ in range(700)]
+    events = spark.createDataFrame(rows, "ts timestamp, handler string, duration_ms double")
+    want = {}
+    for ts, handler, duration in rows:
+        last = int((ts - start).total_seconds()) // 30
+        for k in range(last - 9, last + 1):
+            for name in (handler, None):
+                want.setdefault((start + dt.timedelta(seconds=30 * k), name), []).append(duration)
+    found = req.latency_p95(events.withColumn("handler", F.translate("handler", "*", "c"))).collect()
+    got = {(r.window_start, {"*": None, "c": "*"}.get(r.handler, r.handler)): (r.requests, r.p95_ms) for r in found}
+    assert got == {key: (len(d), sorted(d)[-(-95 * len(d) // 100) - 1]) for key, d in want.items()}
+
+
 def test_key_usage(spark, sf_mid, scratch_dir):
     assert_same(O.key_usage(spark, sf_mid, out_dir=scratch_dir), duck(sf_mid), O.KEY_USAGE_SQL)
     keys = spark.read.parquet(scratch_dir + "/api_keys.parquet")
@@ -56,18 +77,19 @@ def test_approx_latency_quantiles(spark, sf_mid):
             assert _rank_ok(vals, q, v), (r.handler, q)
 
 
-def _brute_alerts(con):
-    """Evaluate every rule at every tick by scanning the raw rows (slow, exact)."""
+def _stored_rows(con):
+    """Events and usable samples of the stored tables."""
     ev = con.sql("WITH " + O._EVENTS_CTE + " SELECT ts, instance, status_code, duration_ms FROM events").fetchall()
     sm = con.sql("SELECT ts, metric, instance, value FROM metric_samples WHERE value IS NOT NULL").fetchall()
-    lo = min([r[0] for r in ev] + [r[0] for r in sm])
-    hi = max([r[0] for r in ev] + [r[0] for r in sm])
-    start = dt.datetime(lo.year, lo.month, lo.day)
-    ticks = []
-    t = start
-    while t <= hi:
-        ticks.append(t)
-        t += dt.timedelta(seconds=30)
+    return ev, sm
+
+
+def _brute_alerts(ev, sm):
+    """Evaluate every rule at every tick by scanning the raw rows (slow, exact)."""
+    times = [r[0] for r in ev] + [r[0] for r in sm]
+    ticks = [dt.datetime.combine(day, dt.time()) + dt.timedelta(seconds=30 * k)
+             for day in sorted({t.date() for t in times}) for k in range(2880)]
+    ticks = [t for t in ticks if t <= max(times)]
     import bisect
     ev_sorted = sorted(ev)
     ev_ts = [r[0] for r in ev_sorted]
@@ -114,7 +136,7 @@ def _brute_alerts(con):
                 s = ticks[i]
                 if ticks[j] >= s + dt.timedelta(seconds=holds[name]):
                     resolved = ticks[j + 1] if j + 1 < len(ticks) else None
-                    out.add((name, inst, s + dt.timedelta(seconds=holds[name]), resolved))
+                    out.add((name, inst, next(t for t in ticks[i:] if t >= s + dt.timedelta(seconds=holds[name])), resolved))
                 i = j + 1
             else:
                 i += 1
@@ -122,7 +144,7 @@ def _brute_alerts(con):
 
 
 def test_sustained_alerts_equal_brute_force(spark, sf_small):
-    want = _brute_alerts(duck(sf_small))
+    want = _brute_alerts(*_stored_rows(duck(sf_small)))
     got = {(r.alert, r.instance, r.fired_at, r.resolved_at) for r in O.sustained_alerts(spark, sf_small).collect()}
     assert got == want
     counts = {r.tick: r.firing for r in O.firing_alert_count(spark, sf_small).collect()}
@@ -130,6 +152,28 @@ def test_sustained_alerts_equal_brute_force(spark, sf_small):
         assert n == sum(1 for _, _, f, r in want if f <= tick and (r is None or r > tick))
 
 
+def test_alerts_over_several_days(spark):
+    """Made-up bursts around midnight and before a day without data."""
+    rng = random.Random(3)
+    start, instances = dt.datetime(2026, 3, 1), ("a", "b")
+    spells = [start + dt.timedelta(hours=h) for h in (0, 1.2, 23.8, 24.1, 46.9, 72, 73.5, 74.49)]
+    ev = [(spell + dt.timedelta(seconds=rng.randrange(1500)), rng.choice(instances), rng.choice((200, 200, 500)), float(rng.choice((10, 20, 3000))))
+          for spell in spells for _ in range(rng.randrange(3, 40))]
+    sm = [(spell + dt.timedelta(seconds=30 * k + rng.randrange(3)), metric, i, value * (rng.random() < 0.8))
+          for spell in spells for k in range(12) for i in instances
+          for metric, value in (("up", 1.0 if spell.day % 2 else 0.0), ("process_resident_memory_bytes", 2.0 ** 30))]
+    events = spark.createDataFrame(ev, "ts timestamp, instance string, status_code int, duration_ms double")
+    samples = spark.createDataFrame(sm, "ts timestamp, metric string, instance string, value double")
+    days = mon.tick_days(samples, events)
+    changes = mon.alert_changes(samples, mon.event_ticks(events), days)
+    episodes = mon.sustained_alerts(changes, days)
+    want = _brute_alerts(ev, sm)
+    assert {tuple(r) for r in episodes.collect()} == want and len(want) > 10
+    assert days.count() == 3 and changes.count() < len(ev) + len(sm) < 3 * 2880
+    for tick, firing in mon.firing_alert_count(days, episodes).collect():
+        assert firing == sum(1 for _, _, f, r in want if f <= tick and (r is None or r > tick))
+
+
 def test_days_without_data_have_no_ticks(spark):
     at = lambda text: dt.datetime.fromisoformat(f"2026-03-{text}")
     # made-up samples: nothing arrives on the 2nd
@@ -139,6 +183,7 @@ def test_days_without_data_have_no_ticks(spark):
     events = spark.createDataFrame([], "ts timestamp, instance string, status_code int, duration_ms double")
     ticks = [r.tick for r in mon.ticks_of(mon.tick_days(samples, events)).orderBy("tick").collect()]
     assert len(ticks) == 2880 + 11 and ticks[2879:2881] == [at("01 23:59:30"), at("03 00:00:00")]
-    alerts = mon.sustained_alerts(mon.alert_conditions(samples, events)).orderBy("instance").collect()
+    days = mon.tick_days(samples, events)
+    alerts = mon.sustained_alerts(mon.alert_changes(samples, mon.event_ticks(events), days), days).orderBy("instance").collect()
     assert [tuple(r) for r in alerts] == [("BackendDown", "a", at("03 00:01:00"), at("03 00:02:30")),
                                           ("BackendDown", "b", at("03 00:00:00"), None)]
