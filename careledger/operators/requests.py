@@ -91,21 +91,32 @@ def _pane(width: str, slide: str) -> str:
     return f"{math.gcd(int(_seconds(width)), int(_seconds(slide)))} seconds"
 
 
-def _window_counts(events: DataFrame, width: str, slide: str, keys: list[str], **counts: Column) -> DataFrame:
-    """``counts`` per sliding window ``w`` and ``keys``.
+def request_counts(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
+    """Requests per pane, method, handler and status: ``ts, method, handler, status_code, n``.
 
-    Events are counted once, in panes that no window edge cuts; only the panes'
-    rows are then copied into the windows that cover them.
+    Counts of separate parts of a log stand for its events in all rates below.
     """
-    panes = (events.groupBy(F.window("ts", _pane(width, slide)).alias("pane"), *keys)
-             .agg(*[count.alias(name) for name, count in counts.items()])
-             .select(F.col("pane.start").alias("ts"), *keys, *counts))
-    return _windowed(panes, width, slide).groupBy("w", *keys).agg(*[F.sum(name).alias(name) for name in counts])
+    keys = ("method", "handler", "status_code")
+    return events.groupBy(F.window("ts", _pane(width, slide)).start.alias("ts"), *keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def request_rate(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
+def _window_counts(source: DataFrame, width: str, slide: str, keys: list[str], **counted: Column) -> DataFrame:
+    """Requests for which the ``counted`` conditions hold, per sliding window ``w`` and ``keys``.
+
+    ``source`` holds events or :func:`request_counts`.  They are counted once, in
+    panes that no window edge cuts; only the panes' rows are then copied into the
+    windows that cover them.
+    """
+    times = F.col("n") if "n" in source.columns else F.lit(1)
+    panes = (source.groupBy(F.window("ts", _pane(width, slide)).alias("pane"), *keys)
+             .agg(*[F.sum(F.when(cond, times).otherwise(0)).alias(name) for name, cond in counted.items()])
+             .select(F.col("pane.start").alias("ts"), *keys, *counted))
+    return _windowed(panes, width, slide).groupBy("w", *keys).agg(*[F.sum(name).alias(name) for name in counted])
+
+
+def request_rate(requests: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
     """Requests and requests per second by method, handler and status per window."""
-    g = _window_counts(events, width, slide, ["method", "handler", "status_code"], requests=F.count(F.lit(1)))
+    g = _window_counts(requests, width, slide, ["method", "handler", "status_code"], requests=F.lit(True))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "method", "handler", "status_code", "requests",
                     (F.col("requests") / F.lit(_seconds(width))).alias("rate"))
@@ -115,19 +126,19 @@ def _is_error(status: Column) -> Column:
     return status.between(500, 599)
 
 
-def server_error_rate(events: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
+def server_error_rate(requests: DataFrame, width: str = "5 minutes", slide: str = "30 seconds") -> DataFrame:
     """Server errors (status 500-599) and errors per second per window."""
-    g = _window_counts(events, width, slide, [], errors=F.count_if(_is_error(F.col("status_code"))))
+    g = _window_counts(requests, width, slide, [], errors=_is_error(F.col("status_code")))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     F.col("errors").cast("long"),
                     (F.col("errors") / F.lit(_seconds(width))).alias("rate"))
 
 
-def error_success_ratio(events: DataFrame, width: str = "5 minutes",
+def error_success_ratio(requests: DataFrame, width: str = "5 minutes",
                         slide: str = "30 seconds") -> DataFrame:
     """Share of server errors among all requests per window, and its complement."""
-    g = _window_counts(events, width, slide, [], requests=F.count(F.lit(1)),
-                       errors=F.count_if(_is_error(F.col("status_code"))))
+    g = _window_counts(requests, width, slide, [], requests=F.lit(True),
+                       errors=_is_error(F.col("status_code")))
     ratio = F.col("errors") / F.col("requests")
     return g.select(F.col("w.start").alias("window_start"), F.col("requests").cast("long"),
                     F.col("errors").cast("long"), ratio.alias("error_ratio"),
@@ -184,22 +195,29 @@ def approx_latency_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFr
                     F.col("q")[2].alias("p99_ms"))
 
 
-def idle_periods(events: DataFrame, gap_seconds: int = 3600) -> DataFrame:
-    """Consecutive events of an instance at least ``gap_seconds`` apart.
-
-    Two events less than ``gap`` apart can share a time bucket of width
-    ``gap``, two events in one bucket are always closer than ``gap``, so
-    every idle spell runs from the last event of one non-empty bucket to
-    the first event of the next.  Events are therefore reduced to
-    (instance, bucket, first, last) with a partial aggregate, and only
-    those few rows per instance are ordered: no task ever sorts the events
-    of a busy instance.
-    """
+def active_spans(events: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """First and last event per instance and stretch of ``gap_seconds``: ``instance, bucket, first, last``."""
     b = F.floor(F.unix_micros("ts") / F.lit(gap_seconds * 1_000_000)).alias("bucket")
-    per = events.groupBy("instance", b).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    return events.groupBy("instance", b).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+
+
+def idle_between(spans: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Idle periods from the :func:`active_spans` of one log or of several parts of it.
+
+    Two events in one stretch are always closer than the gap, so every idle
+    spell runs from the last event of one stretch to the first event of the
+    next.  Only these few rows per instance are ordered: no task ever sorts the
+    events of a busy instance, and a late event only moves the ends of its stretch.
+    """
+    per = spans.groupBy("instance", "bucket").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     nxt = F.lead("first").over(Window.partitionBy("instance").orderBy("bucket"))
-    spans = per.select("instance", F.col("last").alias("idle_from"), nxt.alias("idle_until"))
+    idle = per.select("instance", F.col("last").alias("idle_from"), nxt.alias("idle_until"))
     secs = (F.unix_micros("idle_until") - F.unix_micros("idle_from")) / F.lit(1_000_000.0)
-    return (spans.where(F.col("idle_until").isNotNull())
+    return (idle.where(F.col("idle_until").isNotNull())
             .select("instance", "idle_from", "idle_until", secs.alias("idle_seconds"))
             .where(F.col("idle_seconds") >= F.lit(float(gap_seconds))))
+
+
+def idle_periods(events: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Consecutive events of an instance at least ``gap_seconds`` apart."""
+    return idle_between(active_spans(events, gap_seconds), gap_seconds)

@@ -1,12 +1,12 @@
-"""Typed request events kept from arriving log lines, and the latest gauges.
+"""Typed request events and their counts kept from arriving log lines, and the latest gauges.
 
 The access log arrives as Parquet files of shipped lines (``received_at``,
 ``instance``, ``line``), in any order and at any delay.  The stream parses each
-line once and appends it under the day of its event.  Repeated deliveries are
-dropped on reading: they carry the same text and so the same day.  No watermark
-decides which lines count, so the operators of
-:mod:`careledger.operators.requests` and :mod:`careledger.operators.monitoring`
-give over :func:`committed_events` what they give over the whole log.
+line once and appends it under the day of its event.  A line delivered again
+carries the same text and so the same day: it is looked up among the lines kept
+for that day, and left out.  So each batch also adds up its new events, and rates,
+percentiles and idle periods come from these counts without reading old events.
+No watermark decides which lines count.
 """
 
 from __future__ import annotations
@@ -25,17 +25,23 @@ from careledger.streaming.ingest import committed
 _BATCH = "batch_id long, attempt string"
 _EVENTS = ("line_id binary, ts timestamp, instance string, method string, path string, handler string, "
            f"status_code int, duration_ms double, key_id long, {_BATCH}, day date")
+#: Counts kept per batch; those of all batches add up to those of the whole log.
+COUNTS = {
+    "request_counts": (req.request_counts, "ts timestamp, method string, handler string, status_code int, n long"),
+    "duration_counts": (req.duration_counts, "pane timestamp, handler string, duration_ms double, n long"),
+    "active_spans": (req.active_spans, "instance string, bucket long, first timestamp, last timestamp"),
+}
 _QUARANTINE = f"received_at timestamp, instance string, line string, {_BATCH}"
 
 
 def request_events_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Typed events and quarantined lines, written per micro-batch.
+    """Typed events, their counts and quarantined lines, written per micro-batch.
 
-    Each batch writes ``events`` and ``quarantine`` under its batch id and a
-    fresh attempt folder, then records the attempt in ``commits``; readers
-    take the committed attempts, so a replayed batch is counted once.  Runs
-    until the landed files are taken (``availableNow``).
+    Each batch writes its tables under its batch id and a fresh attempt
+    folder, then records the attempt in ``commits``; readers take the
+    committed attempts, so a replayed batch is counted once.  Runs until the
+    landed files are taken (``availableNow``).
     """
     reader = spark.readStream.schema(SCHEMAS["request_log"])
     if max_files_per_trigger:
@@ -44,10 +50,19 @@ def request_events_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
+        folder = lambda table: f"{out_dir}/{table}/batch_id={batch_id}/attempt={attempt}"
         events = req.to_events(batch.withColumn("line_id", F.unhex(F.md5("line"))), keep=("line_id",))
-        write_table(events.dropDuplicates(["instance", "line_id"]).withColumn("day", F.to_date("ts")),
-                    f"{out_dir}/events/batch_id={batch_id}/attempt={attempt}", partition_by=["day"])
-        write_table(req.quarantine(batch), f"{out_dir}/quarantine/batch_id={batch_id}/attempt={attempt}")
+        events = events.dropDuplicates(["instance", "line_id"]).withColumn("day", F.to_date("ts"))
+        earlier = _committed(spark, out_dir, "events", _EVENTS, before=batch_id)
+        if earlier is not None:
+            days = [row.day for row in events.select("day").distinct().collect()]
+            known = earlier.where(F.col("day").isin(days)).select("day", "instance", "line_id")
+            events = events.join(known, ["day", "instance", "line_id"], "left_anti")
+        write_table(events, folder("events"), partition_by=["day"])
+        kept = spark.read.schema(_EVENTS).parquet(folder("events"))
+        for table, (count, _) in COUNTS.items():
+            write_table(count(kept), folder(table))
+        write_table(req.quarantine(batch), folder("quarantine"))
         (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
                                F.lit(attempt).alias("attempt"))
          .write.mode("append").parquet(f"{out_dir}/commits"))
@@ -57,9 +72,15 @@ def request_events_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
             .trigger(availableNow=True).start())
 
 
-def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+def _committed(spark: SparkSession, out_dir: str, table: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """Rows of ``table`` in committed batches, or in those ``before`` one; None without any commit."""
+    done = committed(spark, out_dir)
+    if done is None:
+        return None
+    attempts = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    if before is not None:
+        attempts = attempts.where(F.col("batch_id") < before)
     rows = spark.read.schema(schema).option("basePath", f"{out_dir}/{table}").parquet(f"{out_dir}/{table}")
-    attempts = committed(spark, out_dir).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(attempts, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
@@ -68,7 +89,12 @@ def committed_events(spark: SparkSession, out_dir: str, since: dt.date | None =
     rows = _committed(spark, out_dir, "events", _EVENTS)
     if since is not None:
         rows = rows.where(F.col("day") >= F.lit(since))
-    return rows.dropDuplicates(["day", "instance", "line_id"]).select(*req.EVENT_COLUMNS)
+    return rows.select(*req.EVENT_COLUMNS)
+
+
+def committed_counts(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """One of the tables of ``COUNTS`` over everything taken so far, for the operators that accept such counts."""
+    return _committed(spark, out_dir, table, f"{COUNTS[table][1]}, {_BATCH}")
 
 
 def committed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

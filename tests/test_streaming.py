@@ -16,6 +16,7 @@ from careledger.sources.archives import read_zipped_csv, registry_rows_from_arch
 from careledger.sources.tables import read_table
 from careledger.streaming.ingest import facilities_after, run_registry_ingest
 from careledger.streaming.requests import (
+    committed_counts,
     committed_events,
     committed_quarantine,
     latest_gauges_stream,
@@ -98,7 +99,11 @@ def test_late_and_repeated_lines_count_as_in_the_whole_log(spark, sf_small, scra
     events = committed_events(spark, out)
     assert _rows(events) == _rows(operations.request_events(spark, sf_small))
     for metric in ("request_rate", "server_error_rate", "error_success_ratio", "latency_p95", "idle_periods"):
-        assert _rows(getattr(req, metric)(events)) == _rows(getattr(operations, metric)(spark, sf_small)), metric
+        want = _rows(getattr(operations, metric)(spark, sf_small))
+        assert _rows(getattr(req, metric)(events)) == want, metric
+        of_counts, table = {"latency_p95": (req.p95_of_counts, "duration_counts"), "idle_periods": (req.idle_between, "active_spans")}.get(
+            metric, (getattr(req, metric), "request_counts"))
+        assert _rows(of_counts(committed_counts(spark, out, table))) == want, metric
     bad = req.quarantine(req.parse_lines(log)).groupBy("instance", "line").agg(F.min("received_at").alias("received_at"))
     assert _rows(committed_quarantine(spark, out)) == _rows(bad.select("received_at", "instance", "line"))
     keys = mon.key_usage(events, read_table(spark, sf_small, "api_keys"))
