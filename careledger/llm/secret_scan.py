@@ -7,6 +7,7 @@ points, from 0, with exclusive ends.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 #: Known formats in the order in which spans at the same place are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
+#: Matches as arrays of these, gathered in parts of this many.
+SPAN, PART = "struct<found:string,start:int,end:int>", 32
 #: Strings that may be random: encoded keys and tokens.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
@@ -26,21 +29,56 @@ THRESHOLDS = {r"^[0-9A-Fa-f]+$": 2.9, r"^([A-Z0-9/_=+-]+|[a-z0-9/_=+-]+)$": 3.4,
 #: with numbers, numbers and dates, UUIDs, paths and repeated filler.
 ALLOWED = (r"^[A-Za-z/_=+-]+$", r"^[0-9/_=+-]+$",
            r"^[/_=+-]*+(?:(?:[A-Z]?[a-z]++[0-9]{0,2}|[0-9]++)(?:[/_=+-]++|$))++$",
-           r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$", r"(?i)example")
+           r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^/?(?:[a-z0-9_-]++/)++[a-z0-9_-]*+$", r"(?i)example")
+
+
+def _gathered(items: Column, kind: str, start: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Walk through ``items`` with a state and gather what each ``step`` puts out; nulls are left out.
+
+    Appending copies an array, so what is put out gathers in parts of ``PART``, and long lists take no quadratic time.
+    """
+    none = F.array().cast(f"array<{kind}>")
+    begin = F.struct(start.alias("state"), none.alias("part"), F.array().cast(f"array<array<{kind}>>").alias("parts"))
+
+    def add(done: Column, item: Column) -> Column:
+        state, out = step(done["state"], item)
+        full = F.size(done["part"]) >= PART
+        part = F.when(out.isNull(), done["part"]).when(full, F.array(out)).otherwise(F.concat(done["part"], F.array(out)))
+        parts = F.when(out.isNotNull() & full, F.concat(done["parts"], F.array(done["part"]))).otherwise(done["parts"])
+        return F.struct(state.alias("state"), part.alias("part"), parts.alias("parts"))
+
+    return F.aggregate(items, begin, add, lambda done: F.flatten(F.concat(done["parts"], F.array(done["part"]))))
 
 
 def located(text: Column, pattern: str) -> Column:
     """All matches, leftmost and without overlap, as ``found, start, end``."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), gaps.alias("gap"))
-    none = F.array().cast("array<struct<found:string,start:int,end:int>>")
 
-    def place(done: Column, pair: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + pair["gap"]
-        return F.concat(done, F.array(F.struct(
-            pair["found"].alias("found"), start.alias("start"), (start + F.length(pair["found"])).alias("end"))))
+    def place(end: Column, pair: Column) -> tuple[Column, Column]:
+        start = end + pair["gap"]
+        after = start + F.length(pair["found"])
+        return after, F.struct(pair["found"].alias("found"), start.alias("start"), after.alias("end"))
+
+    return _gathered(F.filter(pairs, lambda p: p["found"].isNotNull()), SPAN, F.lit(0), place)
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """Those of the ``spans`` that overlap none of the ``others``; spans do not overlap each other."""
+    listed = lambda array, rank: F.transform(array, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), m["found"].alias("found")))
+    waiting = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("open"))
+    last = F.array(F.struct(F.lit((1 << 31) - 1).alias("start"), F.lit(1).alias("rank"), F.lit(0).alias("end"), F.lit("").alias("found")))
+
+    def sweep(state: Column, item: Column) -> tuple[Column, Column]:
+        # a span waits until the next one begins, as another one may still begin inside it
+        other, open_ = item["rank"] == 0, state["open"]
+        span = F.struct(item["found"].alias("found"), item["start"].alias("start"), item["end"].alias("end"))
+        reach = F.when(other, F.greatest(state["reach"], item["end"])).otherwise(state["reach"])
+        kept = F.when(other, F.when(open_["end"] <= item["start"], open_)).when(item["start"] >= state["reach"], span)
+        return F.struct(reach.alias("reach"), kept.alias("open")), F.when(~other, open_)
 
-    return F.aggregate(F.filter(pairs, lambda p: p["found"].isNotNull()), none, place)
+    return _gathered(F.concat(F.array_sort(F.concat(listed(others, 0), listed(spans, 1))), last), SPAN, waiting, sweep)
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
@@ -90,9 +128,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         F.filter(located(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["found"], ASSIGN, 2)) >= 6).alias("assign"),
         F.filter(located(text, "AKIA[A-Z0-9]+"), lambda m: F.length(m["found"]) >= 20).alias("access"),
         located(text, "[0-9a-f]{24,}").alias("hex"),
-        F.filter(located(text, CANDIDATE), lambda m: _looks_random(m["found"])).alias("entropy"))
-    known = F.concat("assign", "access", "hex")
-    alone = F.filter("entropy", lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+        located(text, CANDIDATE).alias("entropy"))
+    alone = F.filter(apart(F.col("entropy"), F.concat("assign", "access", "hex")), lambda m: _looks_random(m["found"]))
 
     def spans(rank: int, kind: str) -> Column:
         return F.transform(alone if kind == "entropy" else F.col(kind), lambda m: F.struct(
