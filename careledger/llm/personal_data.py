@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 CONTEXT = 40
 #: Spans of kinds that need context are reported from this score on.
 LEAST_SCORE = 0.5
+#: Characters before the @ of a mail address.
+MAILBOX = "[A-Za-z0-9._%+-]++"
 
 
 def luhn(text: str) -> bool:
@@ -54,7 +56,12 @@ def _digits(text: str) -> int:
 
 
 class Kind(NamedTuple):
-    """A kind of personal data: only texts with ``needs`` are searched; ``score`` counts before context."""
+    """A kind of personal data: only texts with ``needs`` are searched; ``score`` counts before context.
+
+    A pattern that begins with a run of any length also matches the run alone, for
+    ``valid`` to refuse: where the run's start fits nothing, no later character of it
+    does, and a long run is passed over at once.
+    """
 
     name: str
     pattern: re.Pattern
@@ -69,9 +76,10 @@ def _words(*words: str) -> re.Pattern:
 
 
 KINDS = (
-    Kind("email", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), lambda _: True, "@", 0.9,
+    Kind("email", re.compile(rf"{MAILBOX}(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), lambda s: "@" in s, "@", 0.9,
          _words("mail", "contact", "write to")),
-    Kind("ip", re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), lambda s: all(int(x[-4:]) < 256 and len(x.lstrip("0")) < 4 for x in s.split(".")),
+    Kind("ip", re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?"),
+         lambda s: "." in s and all(int(x[-4:]) < 256 and len(x.lstrip("0")) < 4 for x in s.split(".")),
          ".", 0.7, _words("ip", "address", "host", "server")),
     Kind("card", re.compile(r"[0-9]([\x20-]?[0-9])+"), lambda s: 13 <= _digits(s) <= 19 and luhn(s), "", 0.8,
          _words("card", "visa", "payment", "credit")),

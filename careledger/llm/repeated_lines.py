@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careledger.llm.stages import stored
-from careledger.llm.text_arrays import lists, mix, prefix_hashes, range_hashes, text_blocks, words_of
+from careledger.llm.text_arrays import lists, mix, string_hashes, text_blocks, words_of
 
 #: Words from which a repeated run of lines is removed.
 LEAST_WORDS = 30
@@ -54,7 +54,7 @@ def _lines(least_words: int):
             starts = np.concatenate((at[ahead], at[paired], start[behind]))
             needs = np.concatenate((last[ahead], at[paired] + 1, at[behind])) - starts + 1
             order = np.argsort(starts, kind="stable")
-            names = range_hashes(prefix_hashes(block.data), breaks[line], ends)
+            names = string_hashes(block.data, breaks[line], ends)
             place = at - np.searchsorted(row, row)
             yield pa.RecordBatch.from_arrays(
                 [*(block.rows.column(c).take(pa.array(row)) for c in DOCUMENT), pa.array(place),

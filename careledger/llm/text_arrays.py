@@ -8,6 +8,7 @@ block take a handful of array operations instead of a Python step per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ import pyarrow as pa
 BLOCK_BYTES = 2 << 20
 #: Rows per block; ``shingle_sets`` keeps the row number in ten bits.
 BLOCK_ROWS = 1023
+#: Strings from this many bytes on are hashed one by one.
+LONG_STRING = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -116,6 +119,18 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
 
 
+def string_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges of any length.
+
+    Sums modulo a power of two tell ever less apart as ranges grow: some texts of
+    two letters agree from 1,024 bytes on.  Long ranges get a hash of their own.
+    """
+    hashes = range_hashes(prefix_hashes(data), starts, ends)
+    for k in np.flatnonzero(ends - starts >= LONG_STRING):
+        hashes[k] = int.from_bytes(blake2b(data[starts[k]:ends[k]], digest_size=8).digest(), "little")
+    return hashes
+
+
 def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all ranges of ``size`` bytes, in order of their first bytes."""
     sums = prefix_hashes(data)
@@ -143,7 +158,7 @@ def words_of(block: Block, word_bytes: np.ndarray = SPACED) -> Words:
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     firsts = np.searchsorted(starts, block.bounds)
     row = np.repeat(np.arange(len(block.bounds) - 1), np.diff(firsts))
-    return Words(starts, ends, row, range_hashes(prefix_hashes(data), starts, ends), firsts)
+    return Words(starts, ends, row, string_hashes(data, starts, ends), firsts)
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

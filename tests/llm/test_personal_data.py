@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from careledger.llm.personal_data import find_personal_data, luhn, mod_97, spans_in
 
@@ -42,3 +43,12 @@ def test_account_numbers_end_before_the_next_word():
         for after in ("", " BIC", " EUR 50", " 2026", " 7", ", 2026", " ABCD 1234"):
             found = [(s["start"], s["end"]) for s in spans_in(f"to {number}{after}") if s["kind"] == "iban"]
             assert found == [(3, 3 + len(number))], (number, after)
+
+
+def test_long_runs_take_linear_time():
+    digits, letters = "1" * 2_000_000, "x" * 2_000_000
+    text = f"{digits} {letters} + - a.b@c-d.org {letters}@ 10.0.0.1 {digits}"
+    start = time.perf_counter()
+    found = [(s["kind"], text[s["start"]:s["end"]]) for s in spans_in(text)]
+    assert found == [("email", "a.b@c-d.org"), ("ip", "10.0.0.1")]
+    assert time.perf_counter() - start < 30

@@ -57,3 +57,11 @@ def test_rows_that_repeat_an_id(spark):
 
 def test_empty_table(spark):
     assert cut_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_lines_of_two_letters_stay_apart(spark):
+    # texts whose sums of powers agree modulo 2 ** 64
+    one = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    rows = [(1, one), (2, one.translate({97: "b", 98: "a"})), (3, one)]
+    found = cut_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), 1)
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {1: 0, 2: 0, 3: 1}
