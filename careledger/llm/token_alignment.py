@@ -28,7 +28,7 @@ from careledger.llm.text_arrays import lists, text_blocks
 #: Token ends, of both tokenizers together, that are merged in one piece.
 PIECE_ENDS = 1 << 16
 #: Bytes of text that a task encodes at a time, and aligned texts whose links it looks up at a time.
-BLOCK, TEXTS = 1 << 20, 256
+BLOCK, TEXTS = 1 << 18, 256
 
 #: Where a byte-level vocabulary cuts texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
