@@ -109,11 +109,10 @@ def parse_amount(c: str | Column, to: str = "long") -> Column:
     number parser accepts forms such as '1d' that a loader must refuse.
     """
     s = ascii_digits(clean_cell(c))
-    value = s.try_cast("double")
-    # whole numbers stay exact beyond the 15 digits of a double
-    whole = F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("long"))
-    return F.coalesce(whole, F.when(s.rlike(_NUMBER) & ~F.isnan(value) & (F.abs(value) < F.lit(9.2e18)),
-                                    value.cast("long"))).try_cast(to)
+    # without an exponent the digits before the point are the result, however many follow
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]+)(\.[0-9]*)?$", 1)
+    return (F.when(whole != "", whole.try_cast("long"))
+            .when(s.rlike(_NUMBER), s.try_cast("decimal(38,18)").try_cast("long"))).try_cast(to)
 
 
 def parse_date(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from careledger.functions.cleansing import blank_to_null, decode_prefecture, is_
 from careledger.operators import loads as ops
 from careledger.session import run_dir
 from careledger.sources.archives import REGISTRY_HEADERS
-from careledger.sources.raw_files import read_csv_records
+from careledger.sources.raw_files import has_files, read_csv_records
 from careledger.sources.tables import STORED_TABLES, SCHEMAS, Tables, as_utc, spread, write_table
 
 
@@ -58,45 +58,61 @@ def next_event_id(logs: DataFrame) -> int:
 
 
 @contextmanager
-def logged(t: Tables, out: str, script: str, as_of) -> Iterator[dict[str, DataFrame]]:
+def logged(t: Tables, out: str, script: str, as_of) -> Iterator[dict[str, int]]:
     """Log a load: 'running' before its work, then 'success' with a row count, or 'failed' with the error.
 
-    The load puts the rows to count into the yielded dict as ``counted``.  The
+    The load puts the number of rows into the yielded dict as ``records``.  The
     log is written to ``out`` as the stored one plus these events.
     """
     path = f"{out}/collection_logs.parquet"
     first = next_event_id(t.collection_logs)
     write_table(t.collection_logs.unionByName(run_event(t.spark, first, script, "running", as_of)), path)
-    run: dict[str, DataFrame] = {}
+    run: dict[str, int] = {}
     try:
         yield run
-        end = run_event(t.spark, first + 1, script, "success", as_of, records=run["counted"].count())
+        end = run_event(t.spark, first + 1, script, "success", as_of, records=run["records"])
     except Exception as error:
         run_event(t.spark, first + 1, script, "failed", as_of, error=str(error)).write.mode("append").parquet(path)
         raise
     end.write.mode("append").parquet(path)
 
 
+def log_skipped(t: Tables, out: str, script: str, as_of) -> None:
+    """Log a load that found no files, with the stored events before it."""
+    event = run_event(t.spark, next_event_id(t.collection_logs), script, "skipped", as_of, records=0)
+    write_table(t.collection_logs.unionByName(event), f"{out}/collection_logs.parquet")
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write rows and count, while they pass, those that no ``_reason`` rejects."""
+    seen = Observation()
+    accepted = F.col("_reason").isNull() if "_reason" in df.columns else F.lit(True)
+    write_table(df.observe(seen, F.count_if(accepted).alias("accepted")), path)
+    return seen.get["accepted"]
+
+
 def _staged(spark: SparkSession, df: DataFrame, out: str, name: str):
     """Write the tagged and cleaned raw rows once; later steps read the copy.
 
     The raw scan and its per-cell parsing then run once per load instead of
     once per output table, and the written stage cuts the lineage, so a lost
     executor costs a re-read of the stage, not a re-parse of the files.
-    Returns (accepted rows, rejects).
+    Returns (accepted rows, rejects, number of accepted rows).
     """
     path = f"{out}/stage_{name}.parquet"
-    write_table(df, path)
+    records = write_counted(df, path)
     stage = _read(spark, path)
-    return stage.where(F.col("_reason").isNull()).drop("_reason"), ops.rejects_of(stage, name)
+    return stage.where(F.col("_reason").isNull()).drop("_reason"), ops.rejects_of(stage, name), records
 
 
 # ---------------------------------------------------------------- corporation master files
 
 def corporation_master_load(spark: SparkSession, root: str, as_of=None,
-                            out_dir: str | None = None) -> DataFrame:
+                            out_dir: str | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Upsert corporation master files into corporations, last row winning.
 
+    ``rows`` are raw master rows, by default the stored ``corporation_rows``.
+
     Rejected: a blank corporation id, or a blank name.  The last accepted
     row per id overwrites all seven attributes, a blank cell giving NULL;
     cells are kept as read except postal codes (hyphens removed) and the
@@ -107,14 +123,13 @@ def corporation_master_load(spark: SparkSession, root: str, as_of=None,
     out = _out(spark, out_dir, "corporation_master_load")
     t = Tables(spark, root)
     with logged(t, out, "corporation_master_load", as_of) as run:
-        tagged = ops.with_reject_reason(spread(t.corporation_rows), "corporation_rows")
-        accepted, rejects = _staged(spark, ops.clean_corporation_cells(tagged, keep=("_reason",)),
+        tagged = ops.with_reject_reason(spread(t.corporation_rows) if rows is None else rows, "corporation_rows")
+        accepted, rejects, run["records"] = _staged(spark, ops.clean_corporation_cells(tagged, keep=("_reason",)),
                                     out, "corporation_rows")
         write_table(rejects, f"{out}/rejects.parquet")
         batch = ops.latest_corporations(accepted, as_of)
         merged = ops.upsert_by_key(t.corporations, batch, "corporation_id")
         write_table(merged, f"{out}/corporations.parquet", sort_within=["corporation_id"])
-        run["counted"] = accepted
     return _read(spark, f"{out}/corporations.parquet")
 
 
@@ -191,9 +206,11 @@ def insert_requested_facilities(spark: SparkSession, root: str, as_of=None,
 # ---------------------------------------------------------------- financial files
 
 def financials_load(spark: SparkSession, root: str, as_of=None,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Upsert yearly financial files by (corporation, fiscal year).
 
+    ``rows`` are raw financial rows, by default the stored ``financial_rows``.
+
     Rejected: blank corporation id, a fiscal year that is not all ASCII
     digits, an unknown corporation.  Amounts parse as decimal text
     truncated toward zero.  The last row per key wins; stored keys keep
@@ -204,8 +221,9 @@ def financials_load(spark: SparkSession, root: str, as_of=None,
     out = _out(spark, out_dir, "financials_load")
     t = Tables(spark, root)
     with logged(t, out, "financials_load", as_of) as run:
-        tagged = ops.with_reject_reason(spread(t.financial_rows), "financial_rows", t.corporations)
-        accepted, rejects = _staged(spark, ops.clean_financial_cells(tagged, keep=("_reason",)),
+        tagged = ops.with_reject_reason(spread(t.financial_rows) if rows is None else rows,
+                                        "financial_rows", t.corporations)
+        accepted, rejects, run["records"] = _staged(spark, ops.clean_financial_cells(tagged, keep=("_reason",)),
                                     out, "financial_rows")
         write_table(rejects, f"{out}/rejects.parquet")
         batch = ops.latest_financials(accepted)
@@ -214,7 +232,6 @@ def financials_load(spark: SparkSession, root: str, as_of=None,
         write_table(merged.repartitionByRange("fiscal_year", "corporation_id"),
                     f"{out}/corporation_financials.parquet",
                     partition_by=["fiscal_year"], sort_within=["corporation_id"])
-        run["counted"] = accepted
     return _read(spark, f"{out}/corporation_financials.parquet").select(*ops.FINANCIAL_COLUMNS)
 
 
@@ -237,24 +254,26 @@ def facility_csv_load(spark: SparkSession, root: str, as_of=None,
     t = Tables(spark, root)
     with logged(t, out, "facility_csv_load", as_of) as run:
         rows = t.facility_csv_rows.withColumn("corporation_name", F.lit(""))
-        run["counted"] = _load_facility_rows(t, spread(rows), out, as_of)
+        run["records"] = _load_facility_rows(t, spread(rows), out, as_of)
     return _read(spark, f"{out}/facilities.parquet")
 
 
-def _load_facility_rows(t: Tables, rows: DataFrame, out: str, as_of) -> DataFrame:
-    """Merge facility rows into facilities and corporations below ``out``; returns the rows that counted."""
+def _load_facility_rows(t: Tables, rows: DataFrame, out: str, as_of) -> int:
+    """Merge facility rows into facilities and corporations below ``out``; returns how many counted."""
     tagged = ops.with_reject_reason(rows, "facility_csv_rows")
     cells = ops.clean_facility_csv_cells(tagged, as_of, keep=("_reason", "corporation_name"))
-    accepted, rejects = _staged(t.spark, cells, out, "facility_csv_rows")
+    accepted, rejects, _ = _staged(t.spark, cells, out, "facility_csv_rows")
     write_table(rejects, f"{out}/rejects.parquet")
-    kept = ops.first_in_file(accepted, keep=("corporation_name",))
+    first = f"{out}/stage_first_in_file.parquet"
+    records = write_counted(ops.first_in_file(accepted, keep=("corporation_name",)), first)
+    kept = _read(t.spark, first)
     stubs = ops.stub_corporations(kept, t.corporations, as_of, name_col="corporation_name", blank_names=True)
     write_table(t.corporations.unionByName(stubs), f"{out}/corporations.parquet",
                 sort_within=["corporation_id"])
     batch = ops.latest_per_facility(kept, first_in_file=True).select(*ops.FACILITY_COLUMNS)
     merged = ops.upsert_by_key(t.facilities, batch, "facility_id")
     write_table(merged, f"{out}/facilities.parquet", sort_within=["facility_id"])
-    return kept
+    return records
 
 
 def _facility_rows_of(records: DataFrame) -> DataFrame:
@@ -287,14 +306,11 @@ def facility_folder_load(spark: SparkSession, root: str, folder: str, as_of=None
     as_of = as_of or _now()
     out = _out(spark, out_dir, "facility_folder_load")
     t = Tables(spark, root)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-             .option("recursiveFileLookup", True).load(folder).select("path"))
-    if files.isEmpty():
-        event = run_event(spark, next_event_id(t.collection_logs), "facility_folder_load", "skipped", as_of, records=0)
-        write_table(t.collection_logs.unionByName(event), f"{out}/collection_logs.parquet")
+    if not has_files(spark, folder):
+        log_skipped(t, out, "facility_folder_load", as_of)
         return t.facilities
     with logged(t, out, "facility_folder_load", as_of) as run:
-        run["counted"] = _load_facility_rows(t, _facility_rows_of(read_csv_records(spark, folder)), out, as_of)
+        run["records"] = _load_facility_rows(t, _facility_rows_of(read_csv_records(spark, folder)), out, as_of)
     return _read(spark, f"{out}/facilities.parquet")
 
 
@@ -313,7 +329,7 @@ def registry_release_load(spark: SparkSession, root: str, as_of=None,
     t = Tables(spark, root)
     with logged(t, out, "registry_release_load", as_of) as run:
         tagged = ops.with_reject_reason(spread(t.registry_rows) if rows is None else rows, "registry_rows")
-        cleaned, rejects = _staged(spark, ops.clean_registry_rows(tagged, as_of, keep=("_reason",)),
+        cleaned, rejects, run["records"] = _staged(spark, ops.clean_registry_rows(tagged, as_of, keep=("_reason",)),
                                    out, "registry_rows")
         write_table(rejects, f"{out}/rejects.parquet")
         stubs = ops.stub_corporations(cleaned, t.corporations, as_of, name_col="_corporation_name")
@@ -323,7 +339,6 @@ def registry_release_load(spark: SparkSession, root: str, as_of=None,
                     sort_within=["corporation_id"])
         merged = ops.upsert_by_key(t.facilities, batch, "facility_id")
         write_table(merged, f"{out}/facilities.parquet", sort_within=["facility_id"])
-        run["counted"] = cleaned
     return _read(spark, f"{out}/facilities.parquet")
 
 
@@ -395,26 +410,24 @@ FROM registry_rows GROUP BY source_file
 # ---------------------------------------------------------------- maintenance
 
 def dormant_corporations(spark: SparkSession, root: str) -> DataFrame:
-    """Ids of corporations that run no facility: the default deletion set."""
+    """Ids of corporations that run no facility."""
     t = Tables(spark, root)
     return (t.corporations.select("corporation_id")
             .join(t.facilities.select("corporation_id").where(F.col("corporation_id").isNotNull()).distinct(),
                   "corporation_id", "left_anti"))
 
 
-def cascade_delete(spark: SparkSession, root: str, ids=None, out_dir: str | None = None) -> DataFrame:
+def cascade_delete(spark: SparkSession, root: str, ids, out_dir: str | None = None) -> DataFrame:
     """Delete corporations with their facilities and financial rows.
 
     ``ids`` is a list of corporation ids or a DataFrame of them (compared
-    exactly); by default the corporations that run no facility.  Writes the
+    exactly), for instance :func:`dormant_corporations`.  Writes the
     three tables without the removed rows and returns, per table, the rows
     before, removed and after.
     """
     out = _out(spark, out_dir, "cascade_delete")
     t = Tables(spark, root)
-    if ids is None:
-        keys = dormant_corporations(spark, root)
-    elif isinstance(ids, DataFrame):
+    if isinstance(ids, DataFrame):
         keys = ids.select(F.col(ids.columns[0]).alias("corporation_id"))
     else:
         keys = spark.createDataFrame([(str(i),) for i in ids], "corporation_id string")

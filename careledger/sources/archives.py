@@ -1,23 +1,25 @@
 """Raw rows from landed release archives (ZIP files of CSV members).
 
-Archives are read whole by ``binaryFile`` (a ZIP cannot be split), one
-archive per row, and unpacked on the executors by ``mapInPandas``: each
-CSV member becomes one output row per record, keyed by archive, member and
-record number.  Members not ending in ``.csv`` are skipped.  Cells stay
-text; the header binds them by name.
+A ZIP cannot be split, but its members can be parted without unpacking them.
+One task per archive cuts out the CSV members as they are, still compressed;
+they are then dealt over the cluster, and each is unpacked and parsed by a task
+of its own.  Members not ending in ``.csv`` are skipped.  Cells stay text; the
+header binds them by name.
 """
 
 from __future__ import annotations
 
-import csv
+import gzip
 import io
-import itertools
+import struct
 import zipfile
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from careledger.sources.raw_files import RECORD_COLUMNS, files_under, record_batches
 
 #: Registry release headers the loads use, and the raw column each fills.
 REGISTRY_HEADERS = {
@@ -34,42 +36,42 @@ REGISTRY_HEADERS = {
     "定員": "capacity",
 }
 
-ARCHIVE_ROW_SCHEMA = T.StructType([
-    T.StructField("archive", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("row_no", T.LongType()),
-    T.StructField("record", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("overlong", T.BooleanType()),
-])
-
-#: Records that a task holds unpacked at a time.
-RECORDS_AT_ONCE = 10_000
-
-
-def _unpack(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rstrip("/").rsplit("/", 1)[-1]
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if not member.endswith(".csv"):
-                        continue
-                    with archive.open(member) as data:
-                        reader = csv.reader(io.TextIOWrapper(data, "utf-8-sig", newline=""))
-                        header = next(reader, [])
-                        rows = enumerate(reader, start=1)
-                        while part := list(itertools.islice(rows, RECORDS_AT_ONCE)):
-                            yield pd.DataFrame({
-                                "archive": name, "member": member, "row_no": [n for n, _ in part],
-                                "record": [dict(zip(header, cells)) for _, cells in part],
-                                "overlong": [any(cells[len(header):]) for _, cells in part]})
+#: A gzip file begins so; a deflated ZIP member, its checksum and its size make up the rest.
+GZIP_START = b"\x1f\x8b\x08" + bytes(7)
+
+
+def _as_gzip(archive: zipfile.ZipFile, member: zipfile.ZipInfo, data: bytes) -> bytes:
+    """A member as a gzip file; what is deflated already is copied."""
+    if member.compress_type != zipfile.ZIP_DEFLATED or member.flag_bits & 1:
+        return gzip.compress(archive.read(member), 1)
+    # the header in front of the data is 30 bytes, a name and an extra field long
+    start = member.header_offset + 30 + sum(struct.unpack_from("<HH", data, member.header_offset + 26))
+    return GZIP_START + data[start:start + member.compress_size] + struct.pack("<II", member.CRC, member.file_size % 2**32)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+            name, data = path.as_py().rsplit("/", 1)[-1], content.as_py()
+            with zipfile.ZipFile(io.BytesIO(data)) as archive:
+                for member in archive.infolist():
+                    if member.filename.endswith(".csv"):
+                        yield pa.RecordBatch.from_pydict({
+                            "archive": [name], "member": [member.filename], "packed": [_as_gzip(archive, member, data)]})
+
+
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            with gzip.open(io.BytesIO(row.pop("packed"))) as data:
+                yield from record_batches(data, row)
 
 
 def read_zipped_csv(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """One row per CSV record of every archive under ``path``; ``overlong`` marks text past the header."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_unpack, ARCHIVE_ROW_SCHEMA)
+    members = files_under(spark, path, glob).mapInArrow(_members, "archive string, member string, packed binary")
+    return (members.repartition(spark.sparkContext.defaultParallelism)
+            .mapInArrow(_records, f"archive string, member string, {RECORD_COLUMNS}"))
 
 
 def registry_rows_from_archives(rows: DataFrame) -> DataFrame:

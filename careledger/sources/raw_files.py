@@ -1,26 +1,24 @@
 """Headed CSV files read as raw text rows, bound by header name.
 
 Registry, master and financial files are headed CSV (UTF-8, often with a
-byte-order mark, sometimes with quoted line breaks).  Files of one folder
-may use different header layouts, and Spark's CSV reader would apply one
-file's header to all of them by position.  Here every file is read without
-a header into positional cells; the first record of each file is its header,
-and each later record becomes a map from header name to cell.  One pass
-over the data, no per-file jobs, and columns bind by name whatever the
-layout.
-
-With ``multiLine`` (needed for quoted line breaks) a file is one split, so
-the row id Spark assigns counts records in file order; the record number is
-the distance from the file's header.
+byte-order mark, sometimes with quoted line breaks).  Files of one folder may
+use different header layouts, and Spark's CSV reader would apply one file's
+header to all of them by position.  Here each file is read once, by one task,
+and its records become maps from header name to cell, whatever the layout.
 """
 
 from __future__ import annotations
 
-import re
+import csv
+import io
+import itertools
+from collections.abc import Collection, Iterator
+from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Cell texts that CSV exports commonly write for a missing value; pass them
 #: as ``missing`` to read such cells as NULL.
@@ -28,76 +26,80 @@ MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                   "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
                   "nan", "null")
 
-#: A character no CSV cell contains, so that no cell text (such as 'NULL')
-#: is read as NULL by the reader itself.
-_NO_NULL = "\u0000"
-
-
-def _header_width(files: DataFrame) -> int:
-    """The most cells in the first line of any file (0 without files)."""
-    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
-    row = (files.select("_metadata.file_path", F.monotonically_increasing_id().alias("_id"), commas.alias("_commas"))
-           .groupBy("file_path").agg(F.min_by("_commas", "_id").alias("_commas"))
-           .agg(F.max("_commas").alias("widest")).first())
-    return 0 if row.widest is None else row.widest + 1
-
-
-def read_csv_records(spark: SparkSession, path: str, glob: str = "*.csv", multi_line: bool = True,
+#: Columns of a record, after those that name its file.
+RECORD_COLUMNS = "row_no long, record map<string, string>, overlong boolean"
+
+#: Records that a task holds at a time.
+RECORDS_AT_ONCE = 10_000
+
+
+def record_batches(data: BinaryIO, labels: dict[str, str], missing: Collection[str] = ()) -> Iterator[pa.RecordBatch]:
+    """The records of one CSV file: the ``labels`` as columns, then ``RECORD_COLUMNS``."""
+    csv.field_size_limit(2**31 - 1)
+    rows = filter(None, csv.reader(io.TextIOWrapper(data, "utf-8-sig", "replace", newline="")))
+    header = next(rows, [])
+    named = [i for i, name in enumerate(header) if name.strip() and header.index(name) == i]
+    absent = [""] * len(header)
+    numbers = itertools.count(1)
+    while part := list(itertools.islice(rows, RECORDS_AT_ONCE)):
+        cells = [(row + absent)[i] for row in part for i in named]
+        if missing:
+            cells = [None if cell in missing else cell for cell in cells]
+        records = pa.MapArray.from_arrays(pa.array(np.arange(len(part) + 1) * len(named), pa.int32()),
+                                          pa.array([header[i] for i in named] * len(part), pa.string()),
+                                          pa.array(cells, pa.string()))
+        overlong = [any(row[len(header):]) for row in part]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array([value] * len(part)) for value in labels.values()),
+             pa.array(itertools.islice(numbers, len(part)), pa.int64()), records, pa.array(overlong)],
+            [*labels, "row_no", "record", "overlong"])
+
+
+def files_under(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``path`` and ``content`` of the matching files below a folder."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", True).load(path).select("path", "content"))
+
+
+def has_files(spark: SparkSession, path: str, glob: str = "*.csv") -> bool:
+    """Whether a folder holds a matching file; one that does not exist holds none."""
+    try:
+        return not files_under(spark, path, glob).select("path").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def read_csv_records(spark: SparkSession, path: str, glob: str = "*.csv",
                      missing: tuple[str, ...] = ()) -> DataFrame:
     """One row per data record: ``source_file``, ``row_no``, ``record`` (header to cell), ``overlong``.
 
     ``source_file`` is the path below ``path``.  Blank cells, and cells a
-    short record lacks, read as '' unless ``missing`` lists ''.  Columns with
-    a blank header are left out; of columns with the same header the first
-    counts.  ``overlong`` marks records with text past the last header, which
-    usually means a stray comma; loads reject them.  A header that itself
-    breaks over lines and is wider than its first line raises an error.
+    short record lacks, read as '' unless ``missing`` lists ''.  Blank lines
+    are no records.  Columns with a blank header are left out; of columns with
+    the same header the first counts.  ``overlong`` marks records with text
+    past the last header, which usually means a stray comma; loads reject them.
+    A file is held in memory whole and may have 2 GB.
     """
-    def scan():
-        return spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-
-    # one cell more than the widest header shows records that run past it
-    width = _header_width(scan().text(path)) + 1
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
-    raw = (scan().schema(schema)
-           .option("header", False).option("multiLine", multi_line).option("encoding", "UTF-8")
-           .option("escape", '"').option("nullValue", _NO_NULL).option("mode", "PERMISSIVE")
-           .csv(path)
-           .select(F.col("_metadata.file_path").alias("_file"),
-                   F.monotonically_increasing_id().alias("_id"),
-                   F.array(*[F.col(f"c{i}") for i in range(width)]).alias("_cells")))
-    headers = (raw.groupBy("_file")
-               .agg(F.min_by("_cells", "_id").alias("_header"), F.min("_id").alias("_head_id"))
-               .withColumn("_header", F.when(F.element_at("_header", width).isNull(), F.col("_header"))
-                           .otherwise(F.raise_error(F.concat(F.lit("header breaks over lines: "), F.col("_file")))))
-               .withColumn("_named", F.filter(F.sequence(F.lit(1), F.lit(width)), lambda i: (
-                   (F.trim(F.element_at("_header", i)) != "")
-                   & (F.array_position("_header", F.element_at("_header", i)) == i)))))
-    j = raw.join(headers, "_file").where(F.col("_id") > F.col("_head_id"))
-
-    def cell(i):
-        text = F.coalesce(F.element_at("_cells", i), F.lit(""))
-        return F.when(text.isin(list(missing)), F.lit(None)).otherwise(text) if missing else text
-
-    record = F.map_from_arrays(F.transform("_named", lambda i: F.element_at("_header", i)),
-                               F.transform("_named", cell))
-    last = F.coalesce(F.array_max(F.filter(F.sequence(F.lit(1), F.lit(width)),
-                                           lambda i: F.element_at("_header", i).isNotNull())), F.lit(0))
-    overlong = F.exists(F.slice("_cells", last + 1, width), lambda c: c.isNotNull())
-    base = path.rstrip("/").split(":", 1)[-1]
-    source = F.regexp_replace(F.col("_file"), "^.*?" + re.escape(base) + "/", "")
-    return j.select(source.alias("source_file"), (F.col("_id") - F.col("_head_id")).alias("row_no"),
-                    record.alias("record"), overlong.alias("overlong"))
+    below = f"/{path.rstrip('/').split(':', 1)[-1].lstrip('/')}/"
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                name = file.as_py().split(below, 1)[-1]
+                yield from record_batches(pa.BufferReader(content.as_buffer()), {"source_file": name}, missing)
+
+    return files_under(spark, path, glob).mapInArrow(read, f"source_file string, {RECORD_COLUMNS}")
 
 
 def rows_from_records(records: DataFrame, headers: dict[str, str]) -> DataFrame:
     """Records in a raw-table layout: ``source_file``, ``row_no``, ``overlong`` and one column per header."""
     return records.select("source_file", "row_no", "overlong",
-                          *[F.col("record")[h].alias(c) for h, c in headers.items()])
+                          *[records["record"][h].alias(c) for h, c in headers.items()])
 
 
 def read_csv_strings(spark: SparkSession, path: str, columns: list[str], glob: str = "*.csv",
-                     missing: tuple[str, ...] = (), multi_line: bool = True) -> DataFrame:
+                     missing: tuple[str, ...] = ()) -> DataFrame:
     """Headed CSV files as all-text columns named ``columns`` (bound by header name)."""
-    return rows_from_records(read_csv_records(spark, path, glob, multi_line, missing=missing),
-                             {c: c for c in columns})
+    return rows_from_records(read_csv_records(spark, path, glob, missing), {c: c for c in columns})

@@ -20,12 +20,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.operators import loads as ops
-from careledger.plans.loads import next_event_id, run_event
+from careledger.plans.loads import next_event_id, run_event, write_counted
 from careledger.sources.tables import SCHEMAS, Tables, as_utc, read_if_written, write_table
 
 _ORDER = ["_src", "_row"]
@@ -47,9 +49,13 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
     # every attempt writes its own folders; nothing is overwritten or removed,
     # and the commit record names the attempt that finished
     attempt = uuid.uuid4().hex
-    accepted, rejects = ops.split_rejects(batch, "registry_rows")
-    write_table(rejects, _path(out_dir, "rejects", batch_id, attempt))
-    cleaned = ops.clean_registry_rows(accepted, as_of)
+    # the cells are parsed once; everything else reads the written copy
+    stage = _path(out_dir, "stages", batch_id, attempt)
+    tagged = ops.with_reject_reason(batch, "registry_rows")
+    records = write_counted(ops.clean_registry_rows(tagged, as_of, keep=("_reason",)), stage)
+    staged = as_utc(spark.read.parquet(stage))
+    write_table(ops.rejects_of(staged, "registry_rows"), _path(out_dir, "rejects", batch_id, attempt))
+    cleaned = staged.where(F.col("_reason").isNull()).drop("_reason")
     # facilities: the greatest (file, line) per site within the batch
     rows = (cleaned.drop("_corporation_name")
             .withColumnRenamed("source_file", "_src").withColumnRenamed("row_no", "_row"))
@@ -64,7 +70,7 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
                           F.col("k.row_no").alias("_row")))
     write_table(stubs.join(first_rows, "corporation_id").select(*ops.CORPORATION_COLUMNS, *_ORDER),
                 _path(out_dir, "stub_deltas", batch_id, attempt))
-    events = _batch_events(t, "incremental_registry_ingest", batch_id, accepted.count(), as_of)
+    events = _batch_events(t, "incremental_registry_ingest", batch_id, records, as_of)
     write_table(events, _path(out_dir, "run_log", batch_id, attempt))
     # the batch is complete: record it (a replay records a second, equal attempt)
     (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
@@ -74,10 +80,11 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
 def _batch_events(t: Tables, script: str, batch_id: int, records: int, as_of) -> DataFrame:
     """A batch's 'running' and 'success' events.
 
-    Of every three ids after the stored log's, two belong to a batch and the
-    third to a trigger without files, so ids never repeat and replays keep theirs.
+    Of every four ids after the stored log's, two belong to a batch, the third to a
+    trigger without files and the fourth to a batch that failed, so ids never repeat
+    and replays keep theirs.
     """
-    first = next_event_id(t.collection_logs) + 3 * batch_id
+    first = next_event_id(t.collection_logs) + 4 * batch_id
     return (run_event(t.spark, first, script, "running", as_of)
             .unionByName(run_event(t.spark, first + 1, script, "success", as_of, records=records))
             .withColumn("batch_id", F.lit(batch_id)))
@@ -87,11 +94,25 @@ def _log_skipped(t: Tables, out_dir: str, script: str, run_id: str, as_of) -> No
     """Log a trigger that found no new file."""
     folder = f"{out_dir}/run_log_skipped"
     before = read_if_written(t.spark, folder)
-    event_id = next_event_id(t.collection_logs) + 2 + 3 * (0 if before is None else before.count())
+    event_id = next_event_id(t.collection_logs) + 2 + 4 * (0 if before is None else before.count())
     write_table(run_event(t.spark, event_id, script, "skipped", as_of, records=0),
                 f"{folder}/run={run_id}/attempt={uuid.uuid4().hex}")
 
 
+@contextmanager
+def _failure_logged(t: Tables, out_dir: str, script: str, batch_id: int, as_of) -> Iterator[None]:
+    """Log a batch that fails; the stream stops, and a restart takes the batch again."""
+    try:
+        yield
+    except Exception as error:
+        folder = f"{out_dir}/run_log_failed"
+        before = read_if_written(t.spark, folder)
+        event_id = next_event_id(t.collection_logs) + 3 + 4 * (0 if before is None else before.count())
+        write_table(run_event(t.spark, event_id, script, "failed", as_of, error=str(error)),
+                    f"{folder}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        raise
+
+
 def _pick(df: DataFrame, key: str, latest: bool) -> DataFrame:
     """Per key, the row with the greatest (``latest``) or smallest (file, line).
 
@@ -128,7 +149,8 @@ def run_registry_ingest(spark: SparkSession, landing_dir: str, root: str, out_di
     stream = reader.parquet(landing_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(spark, batch, batch_id, root, out_dir, as_of)
+        with _failure_logged(Tables(spark, root), out_dir, "incremental_registry_ingest", batch_id, as_of):
+            _merge_batch(spark, batch, batch_id, root, out_dir, as_of)
 
     before = last_batch(spark, out_dir)
     query = (stream.writeStream.foreachBatch(merge)
@@ -279,6 +301,10 @@ def run_file_ingest(spark: SparkSession, kind: str, landing_dir: str, root: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        with _failure_logged(Tables(spark, root), out_dir, f"{kind}_ingest", batch_id, as_of):
+            apply(batch, batch_id)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         state = {name: _table_before(spark, out_dir, name, root, batch_id) for name in _STATE_TABLES}
@@ -293,7 +319,7 @@ def run_file_ingest(spark: SparkSession, kind: str, landing_dir: str, root: str,
          .write.mode("append").parquet(f"{out_dir}/commits"))
 
     before = last_batch(spark, out_dir)
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    query = (stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     last = last_batch(spark, out_dir)

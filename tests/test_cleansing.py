@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import re
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,10 +57,8 @@ def _py_amount(text):
     s = (text or "").strip().translate(str.maketrans("０１２３４５６７８９", "0123456789"))
     if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s):
         return None
-    v = float(s)
-    if math.isinf(v) or abs(v) >= 9.2e18:
-        return None
-    return int(v)
+    v = int(Decimal(s))
+    return v if -2**63 <= v < 2**63 else None
 
 
 _cells = st.text(alphabet=st.sampled_from(list("0123456789０１２ .,-+eE　\tx")), max_size=8)
@@ -79,6 +77,8 @@ def test_strip_matches_python(spark, values):
 
 
 def test_large_amounts_stay_exact_or_give_null(spark):
-    cells = spark.createDataFrame([("9007199254740993",), ("3000000000",), ("-12",), ("99999999999999999999",)], "c string")
+    cells = spark.createDataFrame([("9007199254740993",), ("3000000000",), ("-12",), ("99999999999999999999",),
+                                   ("9007199254740993.5",), ("9007199254740.9935e3",), ("0." + "9" * 30,)], "c string")
     found = cells.select(C.parse_amount("c").alias("a"), C.parse_amount("c", "int").alias("b")).collect()
-    assert [tuple(r) for r in found] == [(9007199254740993, None), (3000000000, None), (-12, -12), (None, None)]
+    assert [tuple(r) for r in found] == [(9007199254740993, None), (3000000000, None), (-12, -12), (None, None),
+                                         (9007199254740993, None), (9007199254740993, None), (0, 0)]

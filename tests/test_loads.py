@@ -180,7 +180,7 @@ def test_snapshot_export(spark, sf_small, scratch_dir):
 def test_default_cleanups_match_sql(spark, request, which, scratch_dir):
     root = request.getfixturevalue(which)
     con = duck(root)
-    assert_same(L.cascade_delete(spark, root, out_dir=scratch_dir + "/d"), con, L.CASCADE_DELETE_SQL)
+    assert_same(L.cascade_delete(spark, root, L.dormant_corporations(spark, root), out_dir=scratch_dir + "/d"), con, L.CASCADE_DELETE_SQL)
     assert_same(L.patch_rows(spark, root, out_dir=scratch_dir + "/p"), con, L.PATCH_ROWS_SQL)
 
 

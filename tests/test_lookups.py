@@ -82,7 +82,7 @@ def test_list_corporations_pages(spark, sf_mid):
     assert got.count() == n
 
 
-def test_corporation_document(spark, sf_mid):
+def test_corporation_documents_hold_all_rows_in_order(spark, sf_mid):
     con = duck(sf_mid)
     ids = [r[0] for r in con.sql("SELECT corporation_id FROM corporations ORDER BY corporation_id LIMIT 5")
            .fetchall()] + ["unknown"]
@@ -98,7 +98,7 @@ def test_corporation_document(spark, sf_mid):
         lk.corporation_document(spark, sf_mid, None)
 
 
-def test_corporation_document(spark, sf_small):
+def test_corporation_documents_of_owners_and_of_none(spark, sf_small):
     t = Tables(spark, sf_small)
     owner = t.facilities.join(t.corporations, "corporation_id", "left_semi").first().corporation_id
     alone = t.corporations.join(t.facilities, "corporation_id", "left_anti").join(

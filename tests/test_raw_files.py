@@ -51,3 +51,12 @@ def test_wide_files_blank_and_repeated_headers(spark, scratch_dir):
     assert got["wide.csv", 1].record == {f"h{i}": str(i) for i in range(70)}
     assert got["odd.csv", 1].record == {"a": "1", "b": "4"}
     assert [got["wide.csv", 1].overlong, got["odd.csv", 1].overlong, got["odd.csv", 2].overlong] == [False, False, True]
+
+
+def test_folder_names_with_spaces_and_addresses(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in put", "é")
+    os.makedirs(folder)
+    _write(folder, "b c.csv", "a\n1\n\n2\n")
+    for path in (os.path.dirname(folder), f"file:{os.path.dirname(folder)}/", f"file://{os.path.dirname(folder)}"):
+        rows = read_csv_records(spark, path).collect()
+        assert sorted((r.source_file, r.row_no, r.record["a"]) for r in rows) == [("é/b c.csv", 1, "1"), ("é/b c.csv", 2, "2")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from careledger.plans import loads, refresh
 from careledger.plans.views import corporation_year_summary_true_totals
+from careledger.sources.archives import read_zipped_csv
 from careledger.sources.tables import Tables
 
 AS_OF = dt.datetime(2026, 4, 1)
@@ -111,3 +112,44 @@ def test_patches_of_one_key_are_refused(spark, sf_small, scratch_dir):
                                     "corporation_id string, set_fields array<string>, name string")
     with pytest.raises(ValueError, match="more than once"):
         loads.patch_rows(spark, sf_small, patches=patches, out_dir=scratch_dir)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_accounts_from_files_equal_those_from_tables(spark, request, which, scratch_dir):
+    root = request.getfixturevalue(which)
+    for table in ("corporation_rows", "financial_rows"):
+        for file, rows in Tables(spark, root)[table].toPandas().groupby("source_file"):
+            path = f"{scratch_dir}/{table}/{file}"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            # another order of columns, and one that no load knows
+            rows = rows.sort_values("row_no").drop(columns=["source_file", "row_no"]).assign(remark="x")
+            rows[rows.columns[::-1]].to_csv(path, index=False)
+    got = refresh.accounts_folder_load(spark, root, f"{scratch_dir}/corporation_rows", f"{scratch_dir}/financial_rows", AS_OF,
+                                       f"{scratch_dir}/files")
+    loads.corporation_master_load(spark, root, AS_OF, f"{scratch_dir}/master")
+    want = loads.financials_load(spark, [f"{scratch_dir}/master", root], AS_OF, f"{scratch_dir}/accounts")
+    stored = Tables(spark, root).corporation_financials.agg(F.max("id")).first()[0]
+    # new rows get ids of their own
+    plain = lambda df: _rows(df.withColumn("id", F.when(F.col("id") <= stored, F.col("id"))))
+    assert plain(got) == plain(want)
+
+
+def test_accounts_folders_without_files_are_skipped(spark, sf_small, scratch_dir):
+    os.makedirs(f"{scratch_dir}/empty")
+    got = refresh.accounts_folder_load(spark, sf_small, f"{scratch_dir}/none", f"{scratch_dir}/empty", AS_OF, f"{scratch_dir}/out")
+    assert got.count() == Tables(spark, sf_small).corporation_financials.count()
+    log = Tables(spark, f"{scratch_dir}/out/accounts").collection_logs.orderBy(F.desc("id")).limit(2).collect()
+    assert [(r.script_name, r.status) for r in log] == [("financials_load", "skipped"), ("corporation_master_load", "skipped")]
+
+
+def test_members_of_an_archive_go_to_several_tasks(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/zips")
+    kinds = (zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED, zipfile.ZIP_BZIP2, zipfile.ZIP_DEFLATED)
+    with zipfile.ZipFile(f"{scratch_dir}/zips/a.zip", "w") as z:
+        for k, kind in enumerate(kinds):
+            z.writestr(f"m{k}.csv", "a,b\n" + f"{k},é\n" * 20_000, kind)
+    rows = read_zipped_csv(spark, f"{scratch_dir}/zips")
+    found = rows.groupBy("member", F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("n"), F.max("row_no").alias("last"), F.max(F.col("record")["a"]).alias("a")).collect()
+    assert sorted((r.member, r.n, r.last, r.a) for r in found) == [(f"m{k}.csv", 20_000, 20_000, str(k)) for k in range(4)]
+    assert len({r.task for r in found}) > 1

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from careledger.operators import monitoring as mon
@@ -67,6 +68,21 @@ def test_registry_stream_equals_full_load_across_restarts(spark, odd_dir, scratc
     assert runs.where(F.col("status") == "success").count() == b2 + 1
 
 
+def test_failed_batch_is_logged_and_taken_again(spark, odd_dir, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, name) for name in ("landing", "out", "ck"))
+    spark.read.parquet(os.path.join(odd_dir, "registry_rows.parquet")).write.parquet(landing)
+    # a root without corporations
+    broken = os.path.join(scratch_dir, "broken")
+    spark.read.parquet(os.path.join(odd_dir, "collection_logs.parquet")).write.parquet(f"{broken}/collection_logs.parquet")
+    for _ in range(2):
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            run_registry_ingest(spark, landing, broken, out, ck, as_of=AS_OF)
+    failed = spark.read.parquet(os.path.join(out, "run_log_failed")).collect()
+    assert [r.status for r in failed] == ["failed"] * 2 and len({r.id for r in failed}) == 2
+    assert all("corporations.parquet" in r.error_message for r in failed)
+    assert run_registry_ingest(spark, landing, odd_dir, out, ck, as_of=AS_OF) == 0
+
+
 def test_archive_reader_keeps_csv_members(spark, scratch_dir):
     # a made-up archive: one CSV member with a quoted newline, one text member
     folder = os.path.join(scratch_dir, "archives")
