@@ -12,16 +12,17 @@ The ``*_SQL`` constants are the plain join-then-group statements.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from careledger.functions.numeric import (round_half_away, round_half_away_to_long,
                                          sql_half_away, sql_half_away_long)
 from careledger.operators.rollup import corporation_year_pairs, pair_weight
 from careledger.plans.common import DEFAULT_FISCAL_YEAR
-from careledger.session import run_dir
-from careledger.sources.tables import Tables, write_table
+from careledger.session import shared_dir
+from careledger.sources.tables import Tables, read_if_written, write_table
 
 #: Names under which :func:`reporting_views` publishes the three views.
 VIEW_NAMES = ("v_corporation_summary", "v_regional_summary", "v_service_type_summary")
@@ -364,17 +365,37 @@ def summary_snapshot_refresh(spark: SparkSession, root: str, as_of=None,
                              out_dir: str | None = None) -> DataFrame:
     """Materialise the monthly corporation summary snapshot for BI tools.
 
-    The snapshot is written whole under a new folder (``out_dir``, by
-    default a fresh folder below ``spark.checkpoint.dir``), so a reader of
-    the previous snapshot is never disturbed; the new folder replaces it
-    by reference.  Returns the written snapshot.
+    ``out_dir`` keeps the snapshots, by default ``careledger/summary_snapshot``
+    below ``spark.checkpoint.dir``.  Each is written whole to a folder of its own,
+    and a small record then names it as the current one; a refresh that fails
+    leaves the one before in place.  Read it with :func:`current_summary_snapshot`.
+    Returns the written snapshot.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    out = out_dir or run_dir(spark, "summary_snapshot")
-    path = f"{out}/corporation_summary.parquet"
-    write_table(summary_snapshot(spark, root, as_of), path, partition_by=None,
+    store = (out_dir or f"{shared_dir(spark)}/careledger/summary_snapshot").rstrip("/")
+    version = uuid.uuid4().hex
+    write_table(summary_snapshot(spark, root, as_of), f"{store}/versions/{version}.parquet",
                 sort_within=["fiscal_year", "corporation_id"])
-    return spark.read.parquet(path)
+    before = _published(spark, store)
+    number = 1 if before is None else before.number + 1
+    (spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(version).alias("version"))
+     .write.mode("append").parquet(f"{store}/published"))
+    return spark.read.parquet(f"{store}/versions/{version}.parquet")
+
+
+def _published(spark: SparkSession, store: str) -> Row | None:
+    """The record of the newest snapshot, if there is one."""
+    records = read_if_written(spark, f"{store}/published")
+    return None if records is None else records.orderBy(F.desc("number"), "version").first()
+
+
+def current_summary_snapshot(spark: SparkSession, store: str | None = None) -> DataFrame:
+    """The snapshot that the last complete refresh wrote to ``store`` (see :func:`summary_snapshot_refresh`)."""
+    store = (store or f"{shared_dir(spark)}/careledger/summary_snapshot").rstrip("/")
+    current = _published(spark, store)
+    if current is None:
+        raise FileNotFoundError(f"no summary snapshot under {store}")
+    return spark.read.parquet(f"{store}/versions/{current.version}.parquet")
 
 
 # ---------------------------------------------------------------- published views

@@ -33,18 +33,21 @@ def test_view_matches_sql(spark, request, which, job, sql, ordered):
     assert_same(job(spark, root), duck(root), sql, ordered=ordered)
 
 
-def test_summary_snapshot_refresh_writes_new_folder(spark, sf_small, scratch_dir):
-    as_of = dt.datetime(2026, 3, 1, 0, 0, 0)
-    out = v.summary_snapshot_refresh(spark, sf_small, as_of=as_of, out_dir=scratch_dir + "/a")
-    con = duck(sf_small)
+def test_summary_snapshot_stays_current_until_the_next_is_complete(spark, sf_small, scratch_dir):
     sql = "WITH " + v._PAIRS_SQL + """
     SELECT fiscal_year, corporation_id, name, prefecture, revenue,
            count(facility_id)::BIGINT AS facility_count, sum(capacity)::BIGINT AS total_capacity,
-           TIMESTAMP '2026-03-01 00:00:00' AS updated_at
+           TIMESTAMP '2026-0{}-01 00:00:00' AS updated_at
     FROM pairs GROUP BY fiscal_year, corporation_id, name, prefecture, revenue"""
-    assert_same(out, con, sql)
-    again = v.summary_snapshot_refresh(spark, sf_small, as_of=as_of, out_dir=scratch_dir + "/b")
-    assert again.count() == out.count()
+    with pytest.raises(FileNotFoundError):
+        v.current_summary_snapshot(spark, scratch_dir)
+    for month in (3, 2):
+        written = v.summary_snapshot_refresh(spark, sf_small, dt.datetime(2026, month, 1), scratch_dir)
+        for snapshot in (written, v.current_summary_snapshot(spark, scratch_dir)):
+            assert_same(snapshot, duck(sf_small), sql.format(month))
+    with pytest.raises(Exception, match="no time"):
+        v.summary_snapshot_refresh(spark, sf_small, "no time", scratch_dir)
+    assert_same(v.current_summary_snapshot(spark, scratch_dir), duck(sf_small), sql.format(2))
 
 
 def test_reporting_views_registers_all(spark, sf_small):
