@@ -4,35 +4,35 @@ The score is the Ratcliff/Obershelp ratio ``2M / (len(a) + len(b))`` of
 Python's ``difflib.SequenceMatcher`` with the facility name first (and its
 junk rule for long second names).  Only same-prefecture pairs are compared.
 
-Comparing every pair of a prefecture is quadratic, so candidates come from
-an exact filter pipeline, all inside Spark:
-
-1. **Prefix filtering** (Chaudhuri, Ganti and Kaushik, ICDE 2006).  The
-   matched characters M never exceed the multiset overlap of the two names,
-   so a ratio of at least ``t`` needs an overlap of at least
-   ``ceil(t * (la + lb) / 2)``.  Each name is cut to tokens (character,
-   occurrence number), ordered rarest first by a global character count;
-   two names can reach the overlap only if their first
-   ``len - ceil(t * len / (2 - t)) + 1`` tokens share one.  The candidate
-   pairs are an equi-join on (prefecture, token): no cross product, and
-   rare characters keep the join output small.
-2. **Length and edit-distance bounds**: ``2 * min(la, lb) >= t * (la + lb)``
-   and ``levenshtein(a, b) <= (1 - t) * (la + lb)`` (matching blocks form a
-   common subsequence), both native expressions.
-3. **Exact score** of the survivors in an Arrow-batched pandas UDF.
-
-Nothing is lost: each filter only drops pairs that cannot score ``t``.
-
-The best match has no threshold.  There, each facility first gets a score
-that some corporation surely reaches, and the same filters then look for
-pairs that reach it.
+Names share few characters by chance but many pairs share some, so a join on
+characters would move far more rows than there are names.  Instead:
+
+1. **Pages.**  The distinct names of a prefecture are dealt into pages of
+   bounded size, and each page of facility names meets each page of
+   corporation names in one task.  Only the names move, not the pairs.
+2. **Overlap bound.**  The matched characters M never exceed the multiset
+   overlap of the two names.  A matrix product bounds the overlap of all
+   pairs of two pages at once, and only pairs that can reach the wanted score
+   go on.
+3. **Tighter bounds.**  The matching blocks form a common subsequence, which
+   bounds the score by the edit distance or the longest common subsequence.
+4. **Exact score** of the survivors.
+
+Nothing is lost: each bound only drops pairs that cannot reach the score.
+The work of step 2 grows with the number of pairs of a prefecture, in memory
+that does not; what is moved between tasks grows with the names.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Callable, Iterator
+from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,15 +40,17 @@ from pyspark.sql import types as T
 from careledger.functions.cleansing import clean_facility_name
 
 _EPS = 1e-9
-#: Longest common part looked up to find a facility's sure score.
-PART_LENGTH = 12
-#: Names of up to this many characters meet through pairs of tokens.
-PAIR_LENGTH = 48
+#: Names in a page of facility names and in one of corporation names, about.
+FACILITY_PAGE, CORPORATION_PAGE = 4096, 32768
+#: Facility names whose overlaps with a page of corporation names are held at a time.
+ROWS_AT_ONCE = 64
+#: Columns that the tokens of all names share.
+TOKEN_COLUMNS = 256
+#: Leading characters of a name that the common subsequence is looked up in; they fit the bits of a word.
+LEADING = 63
 
 
 def _ratio(a: pd.Series, b: pd.Series) -> pd.Series:
-    from difflib import SequenceMatcher
-
     # the matcher indexes its second string; score each batch grouped by it
     # so that the index is built once per distinct corporation name
     firsts, seconds = a.tolist(), b.tolist()
@@ -89,180 +91,186 @@ def corporation_names(corporations: DataFrame) -> DataFrame:
             .where(F.col("cname").isNotNull()))
 
 
-def _chars(text: Column) -> Column:
-    # one element per code point ('.' in Java regex keeps surrogate pairs whole)
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
-
-
-def _min_overlap(length: Column, t: float) -> Column:
-    """Least overlap any partner needs with a name of ``length`` to score ``t``."""
-    return F.ceil(length * F.lit(t / (2.0 - t)) - F.lit(_EPS))
+def _pages(names: DataFrame, size: int, page: str, column: str) -> DataFrame:
+    """``prefecture, page, column``: the ``name`` values of each prefecture, sorted, in arrays of about ``size``."""
+    # one row per prefecture
+    counts = names.groupBy("prefecture").agg(F.ceil(F.count(F.lit(1)) / size).alias("pages"))
+    return (names.join(F.broadcast(counts), "prefecture")
+            .groupBy("prefecture", F.pmod(F.xxhash64("name"), F.col("pages")).alias(page))
+            .agg(F.array_sort(F.collect_list("name")).alias(column)))
 
 
-def _ordered_tokens(df: DataFrame, id_col: str, text_col: str, rank: DataFrame) -> DataFrame:
-    """(id, prefecture, text, toks) with each name's tokens, rarest first.
+def _compare(fac: DataFrame, corp: DataFrame, reach: Callable[[list[str], list[str]], Iterator]) -> DataFrame:
+    """Pairs of names that ``reach`` finds: ``prefecture, fname, corporation_id, cname, score``.
 
-    A token is a character with its occurrence number in the name (the
-    second 'a' is ('a', 2)), so token overlap is multiset overlap.  Tokens
-    are ordered by the global character count; they are gathered per name,
-    so a group is bounded by the name's length.
+    ``reach`` gets a page of facility names and one of corporation names, and
+    yields the places of pairs in them and their scores (or None).  Equal names of a
+    prefecture count once, with the smallest corporation id.
     """
-    chars = _chars(F.col(text_col))
-    toks = F.transform(chars, lambda c, i: F.struct(
-        c.alias("ch"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).alias("occ")))
-    exploded = (df.select(id_col, "prefecture", text_col, F.explode(toks).alias("t"))
-                .select(id_col, "prefecture", text_col, "t.ch", "t.occ")
-                .join(F.broadcast(rank), "ch", "left"))
-    return exploded.groupBy(id_col, "prefecture", text_col).agg(
-        F.array_sort(F.collect_list(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"),
-                                             "ch", "occ"))).alias("toks"))
-
-
-def _tokens(df: DataFrame, id_col: str, text_col: str, rank: DataFrame, t: float) -> DataFrame:
-    """(prefecture, ch, occ, id, text) for the prefix tokens of each name."""
-    n = F.size("toks")
-    keep = n - F.greatest(_min_overlap(n, t), F.lit(1)) + 1
-    return (_ordered_tokens(df, id_col, text_col, rank)
-            .select(id_col, "prefecture", text_col, F.explode(F.slice("toks", 1, keep)).alias("t"))
-            .select("prefecture", "t.ch", "t.occ", id_col, text_col))
-
-
-def character_rank(*names: Column, frames: list[DataFrame]) -> DataFrame:
-    """Global count per character over the given name columns.
-
-    The result has one row per distinct character, so its size is bounded
-    by the character set (not by the data) and it is safe to broadcast.
+    firsts = fac.select("prefecture", F.col("fname").alias("name")).distinct()
+    seconds = (corp.groupBy("prefecture", "cname").agg(F.min(F.struct("corporation_id")).alias("least"))
+               .select("prefecture", F.struct("least.corporation_id", "cname").alias("name")))
+    # pages are merged by prefecture, never sent to every task by way of the driver
+    met = (_pages(firsts, FACILITY_PAGE, "fpage", "firsts").hint("merge")
+           .join(_pages(seconds, CORPORATION_PAGE, "cpage", "seconds"), "prefecture")
+           .select("prefecture", "firsts", "seconds"))
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                prefecture, (first, second) = batch["prefecture"][row], (batch[c][row].values for c in ("firsts", "seconds"))
+                ids, names = second.flatten()
+                for i, j, score in reach(first.to_pylist(), names.to_pylist()):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(prefecture, len(i)), first.take(pa.array(i)), ids.take(pa.array(j)),
+                         names.take(pa.array(j)), pa.nulls(len(i), pa.float64()) if score is None else pa.array(score)],
+                        ["prefecture", "fname", "corporation_id", "cname", "score"])
+
+    kind = corp.schema["corporation_id"].dataType.simpleString()
+    return (met.repartition(4 * fac.sparkSession.sparkContext.defaultParallelism)
+            .mapInArrow(pairs, f"prefecture string, fname string, corporation_id {kind}, cname string, score double"))
+
+
+def _token_counts(names: list[str]) -> np.ndarray:
+    """Tokens of each name, a row per name.
+
+    A token is a character with its occurrence number in the name (the second
+    'a' is ('a', 2)), so common tokens are the multiset overlap.  Tokens share
+    columns, so the product of two rows is at least the overlap.
     """
-    parts = [df.select(F.explode(_chars(n)).alias("ch")) for df, n in zip(frames, names)]
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
-    return allc.groupBy("ch").agg(F.count(F.lit(1)).alias("freq"))
+    counts = np.zeros((len(names), TOKEN_COLUMNS), "float32")
+    for row, name in zip(counts, names, strict=True):
+        seen = Counter()
+        for char in name:
+            seen[char] += 1
+            row[(ord(char) + 97 * seen[char]) % TOKEN_COLUMNS] += 1
+    return counts
+
+
+def _highest(firsts: list[str], seconds: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """Bounds on the scores of all pairs, for some rows of ``firsts`` at a time: first row, matrix."""
+    tokens, others = _token_counts(firsts), _token_counts(seconds).T
+    la, lb = (np.array([len(name) for name in names], "float32") for names in (firsts, seconds))
+    for at in range(0, len(firsts), ROWS_AT_ONCE):
+        bound = tokens[at:at + ROWS_AT_ONCE] @ others
+        bound /= (la[at:at + ROWS_AT_ONCE, None] + lb) / 2
+        yield at, bound
+
+
+def _reaching(threshold: float) -> Callable[[list[str], list[str]], Iterator]:
+    """All pairs that can score ``threshold``, not scored yet."""
+    def reach(firsts: list[str], seconds: list[str]) -> Iterator:
+        for at, bound in _highest(firsts, seconds):
+            i, j = np.nonzero(bound >= threshold - 1e-5)
+            for k in range(0, len(i), 100_000):
+                yield i[k:k + 100_000] + at, j[k:k + 100_000], None
+    return reach
+
+
+def _letters(names: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    """The leading characters of each name as numbers, and the number of each character."""
+    width = max(1, min(LEADING, max(map(len, names))))
+    points = np.array(names, f"U{width}").view("uint32").reshape(len(names), width)
+    known, numbers = np.unique(points, return_inverse=True)
+    return {chr(point): number for number, point in enumerate(known)}, numbers.reshape(points.shape)
+
+
+def _common_at_most(name: str, known: dict[str, int], letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Bound on the longest common subsequence of ``name`` with each row of ``letters``.
+
+    Bit-parallel (Hyyrö, 2004), for all rows at once; characters behind the
+    leading ones count as common.
+    """
+    places = np.zeros(len(known), "uint64")
+    for i, char in enumerate(name[:LEADING]):
+        if char in known:
+            places[known[char]] |= np.uint64(1 << i)
+    free = np.full(len(letters), 2**64 - 1, "uint64")
+    for column in letters[:, :lengths.max()].T:
+        met = free & places[column]
+        free = (free + met) | (free - met)
+    used = ~free & np.uint64((1 << min(len(name), LEADING)) - 1)
+    return np.bitwise_count(used) + np.maximum(lengths - LEADING, 0) + max(len(name) - LEADING, 0)
+
+
+def _best_of_page(firsts: list[str], seconds: list[str]) -> Iterator:
+    """The best-scoring second name of each first name, the earliest of equals, if any scores above 0."""
+    (known, letters), lengths = _letters(seconds), np.array([len(name) for name in seconds])
+    for start, bounds in _highest(firsts, seconds):
+        found = []
+        for i, bound in enumerate(bounds, start):
+            name = firsts[i]
+            # a score that is surely reached leaves few names that may reach it too
+            likely = np.argpartition(bound, -3)[-3:] if len(bound) > 3 else range(len(bound))
+            best = max((SequenceMatcher(None, name, seconds[j]).ratio(), -int(j)) for j in likely)
+            near = np.flatnonzero(bound >= max(best[0] - 1e-5, 1e-5))
+            if len(near):
+                # the same division as in the score, so that equal means equal
+                most = 2.0 * _common_at_most(name, known, letters[near], lengths[near]) / (len(name) + lengths[near])
+                for k in np.lexsort((near, -most)):
+                    if (most[k], -near[k]) <= best:
+                        break
+                    best = max(best, (SequenceMatcher(None, name, seconds[near[k]]).ratio(), -int(near[k])))
+            if best[0] > 0:
+                found.append((i, -best[1], best[0]))
+        if found:
+            yield tuple(map(np.array, zip(*found, strict=True)))
 
 
 def scored_pairs(facilities: DataFrame, corporations: DataFrame, threshold: float) -> DataFrame:
-    """Same-prefecture pairs that can reach ``threshold`` (above 0), with exact scores.
+    """Same-prefecture pairs of names that can reach ``threshold`` (above 0), with exact scores.
 
-    Returns ``facility_id, corporation_id, score`` for every candidate pair
-    that survives the exact filters; pairs below ``threshold`` may remain
-    and are filtered by the caller.
+    Returns ``prefecture, fname, corporation_id, cname, score`` for every pair of
+    distinct names that survives the exact filters, with the smallest id of that
+    name; pairs below ``threshold`` may remain and are filtered by the caller.
     """
     t = float(threshold)
-    fac = facility_candidates(facilities)
-    corp = corporation_names(corporations)
-    rank = character_rank(F.col("fname"), F.col("cname"), frames=[fac, corp])
-    ft = _tokens(fac, "facility_id", "fname", rank, t)
-    ct = _tokens(corp, "corporation_id", "cname", rank, t)
-    pairs = (ft.join(ct, ["prefecture", "ch", "occ"], "inner")
-             .select("facility_id", "corporation_id", "fname", "cname")
-             .dropDuplicates(["facility_id", "corporation_id"]))
+    pairs = _compare(facility_candidates(facilities), corporation_names(corporations), _reaching(t))
     la, lb = F.char_length("fname"), F.char_length("cname")
     bound = F.floor((la + lb) * F.lit(1.0 - t) + F.lit(_EPS)).cast("int")
     pairs = pairs.where(F.least(la, lb) * 2 >= (la + lb) * F.lit(t) - F.lit(_EPS))
     pairs = pairs.where(F.levenshtein("fname", "cname") <= bound)
-    return pairs.select("facility_id", "corporation_id",
-                        ratcliff_obershelp(F.col("fname"), F.col("cname")).alias("score"))
+    return pairs.withColumn("score", ratcliff_obershelp(F.col("fname"), F.col("cname")))
 
 
 def match_candidates(facilities: DataFrame, corporations: DataFrame,
                      threshold: float = 0.8) -> DataFrame:
     """Every candidate pair scoring at least ``threshold`` (inclusive)."""
-    return scored_pairs(facilities, corporations, threshold).where(F.col("score") >= F.lit(threshold))
+    pairs = scored_pairs(facilities, corporations, threshold).where(F.col("score") >= F.lit(threshold))
+    return (pairs.drop("corporation_id").hint("merge")
+            .join(facility_candidates(facilities), ["prefecture", "fname"]).hint("merge")
+            .join(corporation_names(corporations), ["prefecture", "cname"])
+            .select("facility_id", "corporation_id", "score").dropDuplicates(["facility_id", "corporation_id"]))
 
 
-def _best(pairs: DataFrame) -> DataFrame:
-    """The best pair per facility; ties go to the smallest corporation id."""
-    return pairs.groupBy("facility_id").agg(
+def _best(pairs: DataFrame, *keys: str) -> DataFrame:
+    """The best pair per ``keys``; ties go to the smallest corporation id."""
+    return pairs.groupBy(*keys).agg(
         F.min_by(F.struct("corporation_id", "score"),
                  F.struct((-F.col("score")).alias("s"), F.col("corporation_id"))).alias("b")
-    ).select("facility_id", "b.corporation_id", "b.score")
-
+    ).select(*keys, "b.corporation_id", "b.score")
 
-def _substrings(df: DataFrame, text_col: str, *kept: str) -> DataFrame:
-    """(prefecture, part, kept columns) for each substring of up to ``PART_LENGTH`` characters."""
-    text = F.col(text_col)
-    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda at: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(PART_LENGTH), F.char_length(text) - at + 1)),
-        lambda n: F.substring(text, at, n))))
-    return df.select("prefecture", *kept, F.explode(F.array_distinct(parts)).alias("part"))
 
+def _best_by_facility(pairs: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The best of the pairs of names for each candidate facility."""
+    names = _best(pairs, "prefecture", "fname")
+    return _best(names.hint("merge").join(facility_candidates(facilities), ["prefecture", "fname"]), "facility_id")
 
-def sure_scores(fac: DataFrame, corp: DataFrame) -> DataFrame:
-    """A score that each facility's best corporation reaches for certain: ``facility_id, sure``.
 
-    The score matches the longest common part first, so a common part of k
-    characters gives at least ``2k / (la + lb)``, and the shortest name with
-    that part gives the most.  One row per part is kept of the corporations,
-    however many share it.  Names with characters that the score may take
-    for junk (200 and more characters) give no bound.
-    """
-    shortest = (_substrings(corp.where((F.col("cname") != "") & (F.char_length("cname") < 200)), "cname",
-                            "cname").groupBy("prefecture", "part").agg(F.min(F.char_length("cname")).alias("lb")))
-    parts = _substrings(fac, "fname", "facility_id", "fname").join(shortest, ["prefecture", "part"])
-    return parts.groupBy("facility_id").agg(
-        F.max(2 * F.char_length("part") / (F.char_length("fname") + F.col("lb"))).alias("sure"))
-
-
-def _keys(toks: Column, single: Column, pairs: Column) -> Column:
-    """Join keys of a name: tokens and pairs of tokens, with the place of the (second) token.
-
-    ``single`` holds the classes (``short``, ``long``) of names to be met
-    through one common token, ``pairs`` says whether to list pairs.
-    """
-    kind = "array<struct<kind:string,first:string,second:string,place:int>>"
-    name = lambda t: F.concat(t["ch"], t["occ"].cast("string"))
-    ones = F.flatten(F.transform(single, lambda k: F.transform(toks, lambda t, i: F.struct(
-        k.alias("kind"), name(t).alias("first"), F.lit("").alias("second"), (i + 1).alias("place")))))
-    twos = F.flatten(F.transform(toks, lambda t, i: F.transform(F.slice(toks, 1, i), lambda u: F.struct(
-        F.lit("pair").alias("kind"), name(u).alias("first"), name(t).alias("second"), (i + 1).alias("place")))))
-    return F.concat(ones.cast(kind), F.when(pairs, twos.cast(kind)).otherwise(F.array().cast(kind)))
+def best_links(facilities: DataFrame, corporations: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The best-scoring corporation per candidate facility, among scores of at least ``threshold``."""
+    pairs = scored_pairs(facilities, corporations, threshold)
+    return _best_by_facility(pairs.where(F.col("score") >= F.lit(threshold)), facilities)
 
 
 def possible_best_pairs(facilities: DataFrame, corporations: DataFrame) -> DataFrame:
-    """``facility_id, corporation_id, fname, cname`` of all pairs that may be a facility's best.
-
-    A pair must reach the facility's sure score, which takes an overlap of
-    ``need = ceil(sure * (la + lb) / 2)`` tokens.  Then the first
-    ``len - need + k`` tokens of both names, rarest first, have k tokens in
-    common.  Facilities that need two or more tokens meet corporations
-    through pairs of tokens, which are far more selective than single ones;
-    the others, and names too long to list their pairs, meet through one.
-    """
-    fac = facility_candidates(facilities)
-    corp = corporation_names(corporations)
-    rank = character_rank(F.col("fname"), F.col("cname"), frames=[fac, corp])
-    la, lb = F.size("ftoks"), F.size("ctoks")
-    sure = F.coalesce("sure", F.lit(0.0))
-    ft = (_ordered_tokens(fac, "facility_id", "fname", rank).withColumnRenamed("toks", "ftoks")
-          .join(sure_scores(fac, corp), "facility_id", "left").withColumn("sure", sure))
-    ct = _ordered_tokens(corp, "corporation_id", "cname", rank).withColumnRenamed("toks", "ctoks")
-    two = (la <= PAIR_LENGTH) & (F.ceil(F.col("sure") * la / (2 - F.col("sure")) - _EPS) >= 2)
-    text = lambda *kinds: F.array(*map(F.lit, kinds))
-    left = ft.select("facility_id", "prefecture", la.alias("la"), "sure", F.explode(_keys(
-        F.col("ftoks"), F.when(two, text("long")).otherwise(text("long", "short")), two)).alias("k")).select(
-        "facility_id", "prefecture", "la", "sure", "k.kind", "k.first", "k.second", F.col("k.place").alias("fplace"))
-    short = lb <= PAIR_LENGTH
-    right = ct.select("corporation_id", "prefecture", lb.alias("lb"), F.explode(_keys(
-        F.col("ctoks"), F.when(short, text("short")).otherwise(text("long")), short)).alias("k")).select(
-        "corporation_id", "prefecture", "lb", "k.kind", "k.first", "k.second", F.col("k.place").alias("cplace"))
-    need = F.greatest(F.ceil(F.col("sure") * (F.col("la") + F.col("lb")) / 2 - _EPS), F.lit(1))
-    common = F.when(F.col("kind") == "pair", 2).otherwise(1)
-    met = (left.join(right, ["prefecture", "kind", "first", "second"])
-           .where((F.col("fplace") <= F.col("la") - need + common) & (F.col("cplace") <= F.col("lb") - need + common))
-           .select("facility_id", "corporation_id").distinct())
-    overlap = F.size(F.array_intersect("ftoks", "ctoks"))
-    return (met.join(ft.select("facility_id", "fname", "ftoks", "sure"), "facility_id")
-            .join(ct.select("corporation_id", "cname", "ctoks"), "corporation_id")
-            .where(2 * overlap >= F.col("sure") * (la + lb) - _EPS)
-            .select("facility_id", "corporation_id", "fname", "cname"))
+    """The best pair of each facility name within each page of corporation names, with its score."""
+    return _compare(facility_candidates(facilities), corporation_names(corporations), _best_of_page)
 
 
 def best_match(facilities: DataFrame, corporations: DataFrame) -> DataFrame:
     """The best-scoring corporation per candidate facility, any score above 0."""
-    pairs = possible_best_pairs(facilities, corporations)
-    return _best(pairs.select("facility_id", "corporation_id",
-                              ratcliff_obershelp(F.col("fname"), F.col("cname")).alias("score"))
-                 .where(F.col("score") > 0))
+    return _best_by_facility(possible_best_pairs(facilities, corporations), facilities)
 
 
 def link_facilities(facilities: DataFrame, links: DataFrame, as_of) -> DataFrame:
@@ -290,5 +298,5 @@ def unmatched_summary(facilities: DataFrame) -> DataFrame:
 
 
 def prefix_length(length: int, t: float) -> int:
-    """Tokens of a name of ``length`` that enter the candidate join at ``t``."""
+    """Leading tokens, in any fixed order, of which a name of ``length`` shares one with each partner scoring ``t``."""
     return length - max(math.ceil(length * t / (2.0 - t) - _EPS), 1) + 1

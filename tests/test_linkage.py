@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from difflib import SequenceMatcher
 
 import pytest
@@ -92,6 +93,24 @@ def test_best_match_scores_few_pairs(spark, sf_mid):
     assert ops.possible_best_pairs(t.facilities, t.corporations).count() < min(2 * facilities.count(), everything / 10)
 
 
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_best_match_sends_no_names_to_the_driver(spark, sf_mid):
+    """Only the number of pages of each prefecture is broadcast."""
+    t = Tables(spark, sf_mid)
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\]", _plan(ops.best_match(t.facilities, t.corporations)))
+    assert {re.sub(r"#\d+", "", keys) for keys in joins} == {"prefecture"}
+
+
+def test_best_match_across_pages(spark, monkeypatch):
+    """Made-up names: the best of a prefecture is found when its names fill many pages, ties included."""
+    monkeypatch.setattr(ops, "FACILITY_PAGE", 7)
+    monkeypatch.setattr(ops, "CORPORATION_PAGE", 5)
+    test_best_match_of_odd_names(spark)
+
+
 def test_score_examples(spark):
     df = spark.createDataFrame([("さくら福祉会", "さくら福祉協会"), ("さくら福祉会", "社会福祉法人さくら福祉会"),
                                 ("福祉法人c", "福祉法人a"), ("tide", "diet"), ("diet", "tide")], "a string, b string")
