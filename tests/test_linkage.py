@@ -111,6 +111,35 @@ def test_best_match_across_pages(spark, monkeypatch):
     test_best_match_of_odd_names(spark)
 
 
+def test_candidates_move_names_not_characters(spark, sf_mid):
+    """No row per character of a name is made, so what is shuffled grows with the names."""
+    t = Tables(spark, sf_mid)
+    assert "Generate" not in _plan(ops.match_candidates(t.facilities, t.corporations))
+
+
+def test_candidates_across_pages(spark, monkeypatch, sf_small):
+    """Repeated names give a row for each corporation, on whichever pages the names lie."""
+    t = Tables(spark, sf_small)
+    # made-up second corporations with the names of the first
+    corporations = t.corporations.unionByName(t.corporations.withColumn("corporation_id", F.concat(F.lit("x"), "corporation_id")))
+    once = {tuple(r) for r in ops.match_candidates(t.facilities, t.corporations, 0.5).collect()}
+    monkeypatch.setattr(ops, "FACILITY_PAGE", 2)
+    monkeypatch.setattr(ops, "CORPORATION_PAGE", 2)
+    got = [tuple(r) for r in ops.match_candidates(t.facilities, corporations, 0.5).collect()]
+    assert once and sorted(got) == sorted(once | {(f, "x" + c, s) for f, c, s in once})
+
+
+def test_links_take_one_corporation_of_a_name(spark):
+    """Made-up copies of a corporation do not multiply the pairs that a link is chosen from."""
+    facilities = spark.createDataFrame([("f1", "A", "さくら福祉会", "unmatched"), ("f2", "A", "さくら福祉会", "unmatched")],
+                                       "facility_id string, prefecture string, name string, match_status string")
+    corporations = spark.createDataFrame([(f"c{i:02}", "A", "さくら福祉会") for i in range(50)],
+                                         "corporation_id string, prefecture string, name string")
+    assert ops.scored_pairs(facilities, corporations, 0.8).count() == 1
+    got = sorted(tuple(r) for r in ops.best_links(facilities, corporations, 0.8).collect())
+    assert got == [("f1", "c00", 1.0), ("f2", "c00", 1.0)]
+
+
 def test_score_examples(spark):
     df = spark.createDataFrame([("さくら福祉会", "さくら福祉協会"), ("さくら福祉会", "社会福祉法人さくら福祉会"),
                                 ("福祉法人c", "福祉法人a"), ("tide", "diet"), ("diet", "tide")], "a string, b string")
