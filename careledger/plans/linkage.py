@@ -50,7 +50,7 @@ def facility_linkage(spark: SparkSession, root: str, threshold: float = 0.8, as_
     out = (out_dir or run_dir(spark, "facility_linkage")).rstrip("/")
     t = Tables(spark, root)
     links_path = f"{out}/links.parquet"
-    write_table(ops._best(ops.match_candidates(t.facilities, t.corporations, threshold)), links_path)
+    write_table(ops.best_links(t.facilities, t.corporations, threshold), links_path)
     links = spark.read.parquet(links_path)
     fac_path = f"{out}/facilities.parquet"
     write_table(ops.link_facilities(t.facilities, links, as_of), fac_path, sort_within=["facility_id"])
