@@ -10,7 +10,6 @@ header binds them by name.
 from __future__ import annotations
 
 import gzip
-import io
 import struct
 import zipfile
 from collections.abc import Iterator
@@ -40,30 +39,33 @@ REGISTRY_HEADERS = {
 GZIP_START = b"\x1f\x8b\x08" + bytes(7)
 
 
-def _as_gzip(archive: zipfile.ZipFile, member: zipfile.ZipInfo, data: bytes) -> bytes:
+def _as_gzip(archive: zipfile.ZipFile, member: zipfile.ZipInfo, data: memoryview) -> bytes:
     """A member as a gzip file; what is deflated already is copied."""
     if member.compress_type != zipfile.ZIP_DEFLATED or member.flag_bits & 1:
         return gzip.compress(archive.read(member), 1)
     # the header in front of the data is 30 bytes, a name and an extra field long
     start = member.header_offset + 30 + sum(struct.unpack_from("<HH", data, member.header_offset + 26))
-    return GZIP_START + data[start:start + member.compress_size] + struct.pack("<II", member.CRC, member.file_size % 2**32)
+    return b"".join((GZIP_START, data[start:start + member.compress_size],
+                     struct.pack("<II", member.CRC, member.file_size % 2**32)))
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
-            name, data = path.as_py().rsplit("/", 1)[-1], content.as_py()
-            with zipfile.ZipFile(io.BytesIO(data)) as archive:
+            # the archive is read where it lies, not copied
+            name, data = path.as_py().rsplit("/", 1)[-1], content.as_buffer()
+            with zipfile.ZipFile(pa.BufferReader(data)) as archive:
                 for member in archive.infolist():
                     if member.filename.endswith(".csv"):
                         yield pa.RecordBatch.from_pydict({
-                            "archive": [name], "member": [member.filename], "packed": [_as_gzip(archive, member, data)]})
+                            "archive": [name], "member": [member.filename], "packed": [_as_gzip(archive, member, memoryview(data))]})
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
-            with gzip.open(io.BytesIO(row.pop("packed"))) as data:
+        labels = batch.select(["archive", "member"]).to_pylist()
+        for row, packed in zip(labels, batch["packed"], strict=True):
+            with gzip.open(pa.BufferReader(packed.as_buffer())) as data:
                 yield from record_batches(data, row)
 
 

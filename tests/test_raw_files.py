@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import os
+import random
+import tracemalloc
+import zipfile
 
+import pyarrow as pa
+
+from careledger.sources import archives
 from careledger.sources.archives import REGISTRY_HEADERS
 from careledger.sources.raw_files import MISSING_TOKENS, read_csv_records, read_csv_strings, rows_from_records
 
@@ -60,3 +68,20 @@ def test_folder_names_with_spaces_and_addresses(spark, scratch_dir):
     for path in (os.path.dirname(folder), f"file:{os.path.dirname(folder)}/", f"file://{os.path.dirname(folder)}"):
         rows = read_csv_records(spark, path).collect()
         assert sorted((r.source_file, r.row_no, r.record["a"]) for r in rows) == [("é/b c.csv", 1, "1"), ("é/b c.csv", 2, "2")]
+
+
+def test_archive_is_not_copied():
+    """Parting an archive takes memory for its CSV members only, whatever else it holds."""
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a.csv", "x\n1\n")
+        # made-up contents that do not compress
+        archive.writestr("b.bin", random.Random(1).randbytes(8_000_000))
+    batch = pa.RecordBatch.from_pydict({"path": ["/z/r.zip"], "content": [packed.getvalue()]})
+    del packed
+    tracemalloc.start()
+    members = [row for part in archives._members(iter([batch])) for row in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(m["member"], gzip.decompress(m["packed"])) for m in members] == [("a.csv", b"x\n1\n")]
+    assert peak < 4_000_000
